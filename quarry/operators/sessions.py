@@ -43,13 +43,14 @@ def sessionize(
     )
     rows = rows.withColumn("_slice", F.floor(F.col("_t") / F.lit(int(slice_seconds) * 1_000_000)))
 
+    # Frames are RANGE frames over the time value, so rows with equal times
+    # always share a fragment whatever order the sort leaves them in.
     in_slice = Window.partitionBy("_k", "_slice").orderBy("_t")
-    starts = F.when(
-        F.lag("_t").over(in_slice).isNull() | (F.col("_t") - F.lag("_t").over(in_slice) > gap_us), 1
-    ).otherwise(0)
+    prev_t = F.max("_t").over(in_slice.rangeBetween(Window.unboundedPreceding, -1))
+    starts = F.when(prev_t.isNull() | (F.col("_t") - prev_t > gap_us), 1).otherwise(0)
     fragments = (
         rows.withColumn("_new", starts)
-        .withColumn("_frag", F.sum("_new").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_frag", F.sum("_new").over(in_slice.rangeBetween(Window.unboundedPreceding, 0)))
         .groupBy("_k", "_slice", "_frag")
         .agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_n"))
     )
