@@ -1,0 +1 @@
+"""Structured Streaming jobs: file sources, checkpointed state, exactly-once sinks."""
