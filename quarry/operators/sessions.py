@@ -37,7 +37,10 @@ def sessionize(
     n_rows``.
     """
     gap_us = int(gap_seconds) * 1_000_000
-    rows = df.where(F.col(ts).isNotNull()).select(
+    # Rows with a NULL time are dropped only after the first aggregation, so
+    # a computed time column is evaluated once rather than once more for a
+    # filter pushed below it.
+    rows = df.select(
         F.col(key).alias("_k"),
         F.unix_micros(F.col(ts)).alias("_t"),
     )
@@ -53,6 +56,7 @@ def sessionize(
         .withColumn("_frag", F.sum("_new").over(in_slice.rangeBetween(Window.unboundedPreceding, 0)))
         .groupBy("_k", "_slice", "_frag")
         .agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_start").isNotNull())
     )
 
     along_key = Window.partitionBy("_k").orderBy("_start", "_end")
