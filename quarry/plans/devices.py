@@ -57,11 +57,14 @@ def hot_humid(df: DataFrame, temp: int = 30, humidity: int = 70) -> DataFrame:
 
 
 def low_battery(df: DataFrame, below: int = 8) -> DataFrame:
-    """Battery, CO2 and name of readings with battery below ``below``, lowest CO2 first."""
+    """Battery, CO2 and name of readings with battery below ``below``, lowest CO2 first.
+
+    Ties on CO2 and name are broken by battery level, so the order is total.
+    """
     return (
         df.where(F.col("battery_level") < F.lit(below))
         .select("battery_level", "c02_level", "device_name")
-        .orderBy(F.asc("c02_level"), F.asc("device_name"))
+        .orderBy(F.asc("c02_level"), F.asc("device_name"), F.asc("battery_level"))
     )
 
 
@@ -157,7 +160,7 @@ _FIELDS = ", ".join(f.name for f in SCHEMA.fields)
 HOT_HUMID_SQL = f"SELECT {_FIELDS} FROM device_readings WHERE temp > 30 AND humidity > 70"
 LOW_BATTERY_SQL = (
     "SELECT battery_level, c02_level, device_name FROM device_readings WHERE battery_level < 8 "
-    "ORDER BY c02_level, device_name"
+    "ORDER BY c02_level, device_name, battery_level"
 )
 CO2_COUNTRIES_SQL = (
     "SELECT cn, "
