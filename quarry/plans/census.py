@@ -249,7 +249,7 @@ def layouts_agree(
     files.write(census, parquet_path, "parquet")
     files.write(census, part_path, "parquet", partition_by=PARTITION_KEYS)
     copies = {
-        "text": files.read_csv(spark, text_path, schema=SCHEMA, header=True),
+        "text": files.read_csv(spark, text_path, schema=SCHEMA, header=True, null_value=files.KEEP_EMPTY_STRINGS),
         "parquet": files.read_parquet(spark, parquet_path),
         "partitioned": files.read_parquet(
             spark, part_path, schema=T.StructType([SCHEMA[c] for c in PARTITIONED_COLUMNS])

@@ -21,6 +21,12 @@ AVRO_FORMAT_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 
 Schema = T.StructType | str | None
 
+# Null marker for CSV reads that must keep quoted empty fields as ''.
+# Spark's default marker is the empty string, which turns both an unquoted
+# empty field and a quoted "" into NULL; with a marker that cannot occur in
+# text, only the unquoted empty field is NULL.
+KEEP_EMPTY_STRINGS = "\u0000"
+
 
 def read_text(spark: SparkSession, path: str, whole_text: bool = False) -> DataFrame:
     """One row per line (LF, CRLF or CR ends a line), column ``value``."""
@@ -80,6 +86,7 @@ def read_raw_delimited(
         header=True,
         sep=sep,
         encoding=encoding,
+        null_value=KEEP_EMPTY_STRINGS,
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
     )
