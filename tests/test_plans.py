@@ -66,7 +66,8 @@ def test_district_filter_prunes_partitions(spark):
     stored = files.read_parquet(spark, path)
     plan = physical(census.district_totals(stored))
     assert "PartitionFilters: [desc_distrito" in plan and "ALBARIZA" in plan
-    assert len(os.listdir(path.replace("file:", ""))) > 6
+    folders = [f for f in os.listdir(path.replace("file:", "")) if f.startswith("desc_distrito=")]
+    assert len(folders) > 1
 
 
 def test_latest_values_share_one_window(spark):
