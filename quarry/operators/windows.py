@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import broadcast_if_small
+
 
 def with_group_total(
     df: DataFrame,
@@ -15,6 +17,7 @@ def with_group_total(
     name: str,
     keep_null_keys: bool = True,
     method: str = "join",
+    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Attach to every row the bigint sum of ``measure`` over its group.
 
@@ -22,10 +25,12 @@ def with_group_total(
     kept, with NULL grouped like any other value (window semantics), or
     dropped (inner join-back semantics).
 
-    ``method="join"`` aggregates first and joins the totals back. The
-    aggregate shrinks each group to one row before any shuffle of the
-    detail rows, and the join-back can be broadcast or split by adaptive
-    execution when one group holds a large share of the rows.
+    ``method="join"`` aggregates first (partial aggregation, one small
+    shuffle) and joins the totals back. When there are at most
+    ``max_broadcast_rows`` groups the totals are broadcast, so the detail
+    rows are never shuffled; above that the join shuffles both sides and
+    adaptive execution splits a join partition that one group makes too
+    large.
     ``method="window"`` evaluates ``sum() OVER (PARTITION BY keys)``, which
     keeps each group in one task and only suits bounded groups.
     """
@@ -39,9 +44,8 @@ def with_group_total(
     if method != "join":
         raise ValueError(f"unknown method {method!r}")
     left = df.alias("_row")
-    group_totals = (
-        df.groupBy(*keys).agg(F.sum(F.col(measure).cast("bigint")).alias(name)).alias("_grp")
-    )
+    group_totals = df.groupBy(*keys).agg(F.sum(F.col(measure).cast("bigint")).alias(name))
+    group_totals = broadcast_if_small(group_totals, max_broadcast_rows)[0].alias("_grp")
     if keep_null_keys:
         cond = [F.col(f"_row.{k}").eqNullSafe(F.col(f"_grp.{k}")) for k in keys]
     else:

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.windows import with_group_total
 from quarry.plans import census
 from quarry.session import fresh_name, fresh_path
 from quarry.sources import files, tables
@@ -88,7 +89,7 @@ def test_join_back_drops_null_keys_window_keeps_them(spark):
     windowed = spark_rows(census.window_totals(clean))
     assert len(joined) == 2 and {r[-1] for r in joined} == {2}
     assert len(windowed) == 4 and {r[-1] for r in windowed} == {2}
-    window_only = census.with_group_total(clean, census.NAME_COLUMNS, "espanoleshombres", "t", method="window")
+    window_only = with_group_total(clean, census.NAME_COLUMNS, "espanoleshombres", "t", method="window")
     assert sorted(r[-1] for r in spark_rows(window_only)) == [2, 2, 2, 2]
 
 
@@ -177,3 +178,15 @@ def test_ingest_replaces_earlier_load(spark):
     assert normalise(first) == normalise(spark_rows(census.clean(raw)))
     csv_back = files.read_csv(spark, csv_path, header=True)
     assert csv_back.count() == 3
+
+
+@pytest.mark.parametrize("max_rows", [0, 1_000_000])
+def test_group_totals_same_with_or_without_broadcast(spark, max_rows):
+    raw = files.read_parquet(spark, os.path.join(ODD_DIR, "census_raw.parquet"))
+    clean = census.clean(raw)
+    for keep in (True, False):
+        joined = with_group_total(
+            clean, census.NAME_COLUMNS, "espanoleshombres", "t", keep_null_keys=keep, max_broadcast_rows=max_rows
+        )
+        windowed = with_group_total(clean, census.NAME_COLUMNS, "espanoleshombres", "t", keep_null_keys=keep, method="window")
+        assert normalise(spark_rows(joined)) == normalise(spark_rows(windowed))

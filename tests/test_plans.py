@@ -83,3 +83,8 @@ def test_aggregations_combine_before_the_shuffle(spark):
 def test_top_k_avoids_a_global_sort(spark):
     plan = physical(logs.top_hosts_job(spark, SMALL_DIR))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_small_group_totals_are_broadcast_without_shuffling_rows(spark):
+    plan = physical(census.window_totals_job(spark, SMALL_DIR))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
