@@ -141,7 +141,7 @@ def export_formats(spark: SparkSession, prepared: DataFrame, root: str) -> DataF
         if fmt == "json":
             back = files.read_json(spark, path)
         elif fmt == "csv":
-            back = files.read_csv(spark, path, header=False, inferSchema=False)
+            back = files.read_csv(spark, path, header=False, infer_types=False)
         else:
             back = files.read_avro(spark, path)
         counts.append(back.groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(fmt).alias("format"), "n_rows"))

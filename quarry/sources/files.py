@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -43,17 +43,20 @@ def read_csv(
     null_value: str | None = None,
     empty_value: str | None = None,
     encoding: str | None = None,
+    infer_types: bool = True,
     **options: str,
 ) -> DataFrame:
     """Delimited text.
 
     Without ``schema``, column types are inferred from the values (an extra
-    pass). With ``strict``, a malformed row (wrong field count, a value that
-    does not fit its column) fails the job instead of turning into NULLs.
+    pass over the input) unless ``infer_types`` is False, in which case every
+    column is a string. With ``strict``, a malformed row (wrong field count,
+    a value that does not fit its column) fails the job instead of turning
+    into NULLs.
     """
     reader = spark.read.option("header", header).option("sep", sep)
     if schema is None:
-        reader = reader.option("inferSchema", True)
+        reader = reader.option("inferSchema", infer_types)
     else:
         reader = reader.schema(schema)
     if strict:
@@ -181,7 +184,7 @@ def read_binary(spark: SparkSession, path: str, glob: str | None = None, recursi
     return reader.load(path)
 
 
-def base_name(path_col: str = "path"):
+def base_name(path_col: str = "path") -> Column:
     """Column: the last path component of a file path or URI."""
     return F.regexp_extract(F.col(path_col), r"([^/]+)$", 1)
 
