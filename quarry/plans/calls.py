@@ -118,6 +118,35 @@ def neighborhood_delays(prepared: DataFrame, year: int = 2018) -> DataFrame:
     return prepared.where(F.year("incident_date") == F.lit(year)).select("neighborhood", "response_delayed_in_mins")
 
 
+def response_by_battalion(prepared: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per battalion and incident year: dispatches, and mean, median and 90th-percentile delay.
+
+    Percentiles are approximate (each an actual delay of the group, rank
+    error at most ``n / accuracy``) and built from per-task sketches, so a
+    battalion with most of the calls never gathers its delays in one place.
+    Rows with an unreadable date form the NULL year.
+    """
+    d = F.col("response_delayed_in_mins")
+    return (
+        prepared.groupBy("battalion", F.year("incident_date").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("n_calls"),
+            F.count(d).alias("n_delays"),
+            F.avg(d.cast("double")).alias("avg_delay"),
+            F.percentile_approx(d, [0.5, 0.9], accuracy).alias("_q"),
+        )
+        .select(
+            "battalion",
+            "year",
+            "n_calls",
+            "n_delays",
+            "avg_delay",
+            F.col("_q")[0].cast("double").alias("p50_delay"),
+            F.col("_q")[1].cast("double").alias("p90_delay"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- storage jobs
 
 
@@ -206,6 +235,10 @@ def neighborhood_delays_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return neighborhood_delays(_prepared(spark, source_dir))
 
 
+def response_by_battalion_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return response_by_battalion(_prepared(spark, source_dir))
+
+
 def export_formats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return export_formats(spark, _prepared(spark, source_dir), fresh_path(spark, "calls_export"))
 

@@ -128,6 +128,26 @@ def salary_period_days(salaries: DataFrame) -> DataFrame:
     )
 
 
+def title_tenure(titles: DataFrame) -> DataFrame:
+    """Per title: periods, distinct employees, and the mean and longest days a period lasted.
+
+    Open periods are measured to the last date the table knows (the latest
+    start or closed end), found by one global aggregate whose single value
+    is used as a literal.
+    """
+    open_end = F.lit(OPEN_END).cast("date")
+    closed_end = F.when(F.col("to_date") != open_end, F.col("to_date"))
+    last = titles.agg(F.greatest(F.max("from_date"), F.max(closed_end)).alias("d")).first()["d"]
+    end = F.when(F.col("to_date") == open_end, F.lit(last).cast("date")).otherwise(F.col("to_date"))
+    days = F.datediff(end, F.col("from_date"))
+    return titles.groupBy("title").agg(
+        F.count(F.lit(1)).alias("n_periods"),
+        F.count_distinct("emp_no").alias("n_employees"),
+        F.avg(days).alias("avg_days"),
+        F.max(days).cast("int").alias("max_days"),
+    )
+
+
 def snapshot(
     spark: SparkSession,
     url: str,
@@ -163,6 +183,10 @@ def salary_period_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return salary_period_days(read_table(spark, source_dir, "salaries"))
 
 
+def title_tenure_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return title_tenure(read_table(spark, source_dir, "titles"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 HISTORY_SQL = (
@@ -191,3 +215,10 @@ DEPARTMENT_SALARIES_SQL = (
 SALARY_PERIOD_DAYS_SQL = (
     "SELECT emp_no, from_date, to_date, CAST(date_diff('day', from_date, to_date) AS INTEGER) AS n_days FROM salaries"
 )
+TITLE_TENURE_SQL = (
+    "WITH last AS (SELECT greatest(max(from_date), max(to_date) FILTER (WHERE to_date <> DATE '9999-01-01')) AS d "
+    "FROM titles), t AS (SELECT title, emp_no, date_diff('day', from_date, CASE WHEN to_date = DATE '9999-01-01' "
+    "THEN (SELECT d FROM last) ELSE to_date END) AS days FROM titles) "
+    "SELECT title, count(*) AS n_periods, count(DISTINCT emp_no) AS n_employees, avg(days)::DOUBLE AS avg_days, "
+    "max(days)::INTEGER AS max_days FROM t GROUP BY title"
+)

@@ -168,3 +168,32 @@ def test_busiest_weeks_uses_iso_weeks(spark):
     prepared = df.select(F.try_to_timestamp("call_date", F.lit("MM/dd/yyyy")).alias("incident_date"))
     got = sorted(tuple(r) for r in calls.busiest_weeks(prepared, 2018).collect())
     assert got == [(1, 2), (52, 1)]
+
+
+def test_added_reports_match_sql(spark, duck_odd):
+    from quarry.plans import logs
+
+    assert_same_rows(logs.status_by_resource_job(spark, ODD_DIR), duck_odd, logs.STATUS_BY_RESOURCE_SQL)
+    assert_same_rows(hr.title_tenure_job(spark, ODD_DIR), duck_odd, hr.TITLE_TENURE_SQL)
+
+
+def test_battalion_percentiles_are_group_values_near_the_exact_rank(spark):
+    import math
+
+    prepared = calls.prepare_job(spark, ODD_DIR)
+    got = {(r[0], r[1]): r for r in calls.response_by_battalion(prepared).collect()}
+    groups = {}
+    for r in prepared.select("battalion", F.year("incident_date"), "response_delayed_in_mins").collect():
+        groups.setdefault((r[0], r[1]), []).append(r[2])
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        delays = sorted(v for v in values if v is not None)
+        row = got[key]
+        assert row[2] == len(values) and row[3] == len(delays)
+        if not delays:
+            assert row[5] is None and row[6] is None
+            continue
+        for q, value in ((0.5, row[5]), (0.9, row[6])):
+            target = math.ceil(q * len(delays))
+            ranks = [i + 1 for i, d in enumerate(delays) if float(d) == value]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * len(delays))
