@@ -177,11 +177,11 @@ def ingest(spark: SparkSession, raw_path: str, table_path: str, csv_path: str, t
     the registered table's rows, in the cleaned column order.
     """
     raw = files.read_raw_delimited(spark, raw_path, COLUMNS, sep=";")
-    census = clean(raw)
-    files.write(census, csv_path, "csv", partition_by=PARTITION_KEYS, header=True)
-    census.hint("rebalance", *PARTITION_KEYS).write.mode("overwrite").partitionBy(*PARTITION_KEYS).format(
+    clean(raw).hint("rebalance", *PARTITION_KEYS).write.mode("overwrite").partitionBy(*PARTITION_KEYS).format(
         "parquet"
     ).option("path", table_path).saveAsTable(table)
+    # The CSV copy is written from the stored table, not by parsing the raw text again.
+    files.write(spark.table(table), csv_path, "csv", partition_by=PARTITION_KEYS, header=True)
     return spark.table(table).select(*COLUMNS)
 
 
@@ -245,9 +245,11 @@ def layouts_agree(
     Returns ``layout`` followed by the totals row, for each layout.
     """
     text_path, parquet_path, part_path = f"{root}/text", f"{root}/parquet", f"{root}/partitioned"
-    files.write(census, text_path, "csv", header=True)
     files.write(census, parquet_path, "parquet")
-    files.write(census, part_path, "parquet", partition_by=PARTITION_KEYS)
+    # The other copies are written from the Parquet copy, so the source is cleaned once.
+    stored = files.read_parquet(spark, parquet_path)
+    files.write(stored, text_path, "csv", header=True)
+    files.write(stored, part_path, "parquet", partition_by=PARTITION_KEYS)
     copies = {
         "text": files.read_csv(spark, text_path, schema=SCHEMA, header=True, null_value=files.KEEP_EMPTY_STRINGS),
         "parquet": files.read_parquet(spark, parquet_path),
