@@ -181,6 +181,10 @@ def export_formats(spark: SparkSession, prepared: DataFrame, root: str) -> DataF
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
+# Each *_job(spark, tables_dir) loads the tables it needs from
+# <tables_dir>/<table>.parquet and runs the function above of the same name
+# with its default parameters; jobs that write use fresh folders below the
+# shared checkpoint folder.
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
