@@ -190,3 +190,10 @@ def test_group_totals_same_with_or_without_broadcast(spark, max_rows):
         )
         windowed = with_group_total(clean, census.NAME_COLUMNS, "espanoleshombres", "t", keep_null_keys=keep, method="window")
         assert normalise(spark_rows(joined)) == normalise(spark_rows(windowed))
+
+
+def test_complete_age_shares_sum_to_about_100(spark):
+    rows = census.age_shares_job(spark, ODD_DIR).collect()
+    complete = [r for r in rows if r["pct_1"] is not None]
+    assert complete
+    assert all(abs(r["pct_1"] + r["pct_2"] + r["pct_3"] - 100.0) <= 0.02 for r in complete)
