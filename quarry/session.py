@@ -18,7 +18,11 @@ def shared_root(spark: SparkSession) -> str:
     When the setting is absent and Spark runs in local mode, a fresh local
     folder is created and registered; on a cluster the setting is required.
     """
-    root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    root = context.getConf().get(_CHECKPOINT_KEY, None) if context is not None else None
     if not root:
         try:
             root = spark.conf.get(_CHECKPOINT_KEY, None)
@@ -26,15 +30,17 @@ def shared_root(spark: SparkSession) -> str:
             root = None
     if root:
         return root.rstrip("/")
-    existing = spark.sparkContext.getCheckpointDir()
+    if context is None:
+        raise RuntimeError(f"{_CHECKPOINT_KEY} is not set; point it at a folder shared by all executors")
+    existing = context.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            f"{_CHECKPOINT_KEY} is not set; point it at a folder shared by all executors"
         )
     root = tempfile.mkdtemp(prefix="quarry-")
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root
 
 
