@@ -10,6 +10,29 @@ from pyspark.sql import functions as F
 from quarry.operators.joins import broadcast_if_small
 
 
+def _attach(
+    df: DataFrame,
+    per_group: DataFrame,
+    keys: list[str],
+    names: list[str],
+    keep_null_keys: bool,
+    max_broadcast_rows: int,
+) -> DataFrame:
+    """Join one-row-per-group values back onto every row of ``df``.
+
+    With at most ``max_broadcast_rows`` groups the values are broadcast and
+    the rows of ``df`` are not shuffled; otherwise both sides are shuffled
+    on the keys and adaptive execution splits a partition that a hot key
+    makes too large. NULL keys match each other when ``keep_null_keys``.
+    """
+    small = broadcast_if_small(per_group, max_broadcast_rows)[0].alias("_grp")
+    if keep_null_keys:
+        cond = [F.col(f"_row.{k}").eqNullSafe(F.col(f"_grp.{k}")) for k in keys]
+    else:
+        cond = [F.col(f"_row.{k}") == F.col(f"_grp.{k}") for k in keys]
+    return df.alias("_row").join(small, cond, "inner").select("_row.*", *[F.col(f"_grp.{n}") for n in names])
+
+
 def with_group_total(
     df: DataFrame,
     keys: Sequence[str],
@@ -43,29 +66,37 @@ def with_group_total(
         return out
     if method != "join":
         raise ValueError(f"unknown method {method!r}")
-    left = df.alias("_row")
     group_totals = df.groupBy(*keys).agg(F.sum(F.col(measure).cast("bigint")).alias(name))
-    group_totals = broadcast_if_small(group_totals, max_broadcast_rows)[0].alias("_grp")
-    if keep_null_keys:
-        cond = [F.col(f"_row.{k}").eqNullSafe(F.col(f"_grp.{k}")) for k in keys]
-    else:
-        cond = [F.col(f"_row.{k}") == F.col(f"_grp.{k}") for k in keys]
-    return left.join(group_totals, cond, "inner").select("_row.*", f"_grp.{name}")
+    return _attach(df, group_totals, keys, [name], keep_null_keys, max_broadcast_rows)
 
 
-def with_latest(df: DataFrame, key: str | Sequence[str], spec: Mapping[str, tuple[str, str]]) -> DataFrame:
+def with_latest(
+    df: DataFrame,
+    key: str | Sequence[str],
+    spec: Mapping[str, tuple[str, str]],
+    method: str = "join",
+    max_broadcast_rows: int = 1_000_000,
+) -> DataFrame:
     """Attach each entity's latest value of several columns to all its rows.
 
     ``spec`` maps an output name to ``(value_column, order_column)``: the
     value on the entity's row with the greatest order value; among rows
-    tied on that order value, the greatest value. All outputs share one
-    window partitioned by ``key`` with an unordered frame, so Spark needs
-    a single shuffle and no sort for the lot.
+    tied on that order value, the greatest value. Rows with a NULL key
+    form one entity.
+
+    ``method="join"`` finds all latest values in one aggregation (a max
+    over ``(order, value)`` pairs, combined inside each task before the
+    shuffle) and joins them back as ``with_group_total`` does, so an
+    entity with a very large share of the rows never sits in one task.
+    ``method="window"`` uses one window partitioned by the key with an
+    unordered frame: a single shuffle and no sort, for bounded entities.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys)
-    latest = {
-        name: F.max(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).over(w).getField("v")
-        for name, (value, order) in spec.items()
-    }
-    return df.withColumns(latest)
+    pairs = {name: F.struct(F.col(order).alias("o"), F.col(value).alias("v")) for name, (value, order) in spec.items()}
+    if method == "window":
+        w = Window.partitionBy(*keys)
+        return df.withColumns({name: F.max(pair).over(w).getField("v") for name, pair in pairs.items()})
+    if method != "join":
+        raise ValueError(f"unknown method {method!r}")
+    latest = df.groupBy(*keys).agg(*[F.max(pair).getField("v").alias(name) for name, pair in pairs.items()])
+    return _attach(df, latest, keys, list(spec), True, max_broadcast_rows)

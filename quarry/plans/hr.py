@@ -2,9 +2,10 @@
 
 Every period table holds ``[from_date, to_date]`` validity periods per
 employee; an open period ends on 9999-01-01, kept as an ordinary date.
-All joins but the department lookup are on ``emp_no``, so Spark shuffles
-each period table once on ``emp_no`` and the join chain, the per-employee
-windows and the employee lookup reuse that partitioning.
+All joins but the department lookup are on ``emp_no``, so when the tables
+are too large to broadcast Spark shuffles each period table once on
+``emp_no`` and the whole join chain reuses that partitioning. The current
+values are found by one aggregation per employee and joined back.
 """
 
 from __future__ import annotations

@@ -70,9 +70,18 @@ def test_district_filter_prunes_partitions(spark):
     assert len(folders) > 1
 
 
-def test_latest_values_share_one_window(spark):
+def test_latest_values_come_from_one_aggregation_broadcast_back(spark):
     plan = physical(hr.current_state_job(spark, SMALL_DIR))
-    assert plan.count("Window [") == 1
+    assert "Window [" not in plan and "BroadcastHashJoin" in plan
+    assert "hashpartitioning(emp_no" not in plan
+
+
+def test_window_form_of_latest_values_shares_one_window(spark):
+    from quarry.operators.windows import with_latest
+
+    rows = hr.history_job(spark, SMALL_DIR)
+    spec = {"s": ("salary", "from_date_salary"), "t": ("title", "from_date_title")}
+    assert physical(with_latest(rows, "emp_no", spec, method="window")).count("Window [") == 1
 
 
 def test_aggregations_combine_before_the_shuffle(spark):
