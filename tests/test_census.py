@@ -20,6 +20,7 @@ def raw_rows(spark, rows):
     return spark.createDataFrame(rows, RAW_SCHEMA)
 
 
+# Census rows below are made up for the tests.
 def row(district="NORTH", barrio="EAST", age="30", counts=("1", "2", "3", "4"), code="1"):
     return (code, district, "101", barrio, "1", "1001", "1", age, *counts)
 

@@ -91,6 +91,7 @@ def test_delay_calendar_reads_24_hour_leap_year_dates(spark):
 
 
 def test_containment_keeps_equal_periods_and_drops_crossing_ones(spark):
+    # One made-up employee with periods on both sides of the containment rule.
     d = date
     employees = spark.createDataFrame([(1, d(1960, 1, 1), "A", "B", "M", d(1990, 1, 1))], ", ".join(
         f"{c} {t}" for c, t in zip(hr.EMPLOYEE_COLUMNS, ("bigint", "date", "string", "string", "string", "date"))
