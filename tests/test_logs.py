@@ -159,3 +159,13 @@ def test_size_quantiles_rank_within_one_percent(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, s in enumerate(sizes) if s == value]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_ties_at_rank_k_pick_the_same_winner(spark):
+    rows = [("zeta", 1), ("alpha", 1), ("mid", 2), ("mid", 3)]
+    df = spark.createDataFrame(rows, "host string, n int")
+    winners = set()
+    for parts in (1, 3, 7):
+        spread = df.repartition(parts)
+        winners.add(tuple(tuple(r) for r in logs.top_hosts(spread, k=2).collect()))
+    assert winners == {(("mid", 2), ("alpha", 1))}
