@@ -25,20 +25,41 @@ def ingest(
 
 
 def hourly_status(
-    spark: SparkSession, lines_folder: str, out_path: str, checkpoint: str, glob: str | None = None
+    spark: SparkSession,
+    lines_folder: str,
+    out_path: str,
+    checkpoint: str,
+    glob: str | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
-    """Running request counts per (hour, status) while lines arrive; late lines count in their own hour.
+    """Running request counts per (hour, status) while lines arrive.
+
+    Without ``lateness`` a line counts in its own hour however late it
+    arrives: counts are kept in checkpointed state with no watermark (one
+    row per hour and status seen, growing with the time span covered, not
+    with the number of lines), and each micro-batch rewrites the complete
+    result at ``out_path``.
 
-    Counts are kept in checkpointed state with no watermark, so a line is
-    never too late. The state holds one row per hour and status seen,
-    which grows with the time span covered, not with the number of lines.
-    Each micro-batch rewrites the complete result at ``out_path``.
+    With ``lateness`` (such as ``"2 hours"``) the stream keeps a watermark
+    that far behind the newest line: state for an hour is dropped once the
+    watermark passes it, each closed hour is appended to ``out_path``
+    exactly once, and lines arriving after their hour closed are ignored.
     """
     records = parse(file_stream(spark, lines_folder, glob=glob)).where(F.col("date").isNotNull())
-    counts = records.groupBy(F.date_trunc("hour", "date").alias("window_start"), "status").agg(
-        F.count(F.lit(1)).alias("n_logs")
-    )
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(overwrite_with_batch(out_path)), checkpoint)
+    if lateness is None:
+        counts = records.groupBy(F.date_trunc("hour", "date").alias("window_start"), "status").agg(
+            F.count(F.lit(1)).alias("n_logs")
+        )
+        writer = counts.writeStream.outputMode("complete").foreachBatch(overwrite_with_batch(out_path))
+    else:
+        counts = (
+            records.withWatermark("date", lateness)
+            .groupBy(F.window("date", "1 hour").alias("w"), "status")
+            .agg(F.count(F.lit(1)).alias("n_logs"))
+            .select(F.col("w.start").alias("window_start"), "status", "n_logs")
+        )
+        writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_path)
+    run_available(writer, checkpoint)
     return spark.read.parquet(out_path)
 
 

@@ -70,3 +70,18 @@ def test_device_alerts_match_batch_counts(spark, scratch):
     ).count()
     assert normalise(spark_rows(got)) == normalise(spark_rows(want))
     assert sorted(r[2] for r in got.collect()) == [1, 1, 2]
+
+
+def test_hourly_status_with_bounded_lateness_appends_closed_hours(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    # Made-up lines: hours 10 and 11 first, then a line at 14 moves the watermark past them,
+    # then a line for hour 10 arrives too late to count.
+    _drop(spark, landing, "batch1", FIRST + SECOND)
+    log_stream.hourly_status(spark, os.path.join(landing, "*"), out, ckpt, lateness="1 hour")
+    _drop(spark, landing, "batch2", ['d - - [01/Jul/2024:14:00:00 -0400] "GET /z HTTP/1.0" 200 1'])
+    log_stream.hourly_status(spark, os.path.join(landing, "*"), out, ckpt, lateness="1 hour")
+    _drop(spark, landing, "batch3", ['e - - [01/Jul/2024:10:10:00 -0400] "GET /x HTTP/1.0" 200 1'])
+    got = log_stream.hourly_status(spark, os.path.join(landing, "*"), out, ckpt, lateness="1 hour")
+    rows = sorted((r[0].hour, r[1], r[2]) for r in got.collect())
+    assert rows == [(10, 200, 3), (10, 404, 1), (11, 200, 1)]
