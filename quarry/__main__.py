@@ -1,7 +1,7 @@
 """Run one job over a folder of tables and store its result.
 
     python -m quarry plans.census.district_totals_job /data/tables /out/district_totals
-    spark-submit --py-files quarry.zip -m quarry plans.logs.top_hosts_job /data/tables /out/hosts --format csv
+    spark-submit --py-files quarry.zip quarry/__main__.py plans.logs.top_hosts_job /data/tables /out/hosts --format csv
 
 The job is named by its module path below ``quarry`` and must be a
 ``*_job(spark, tables_dir)`` function. The result replaces ``output``.
