@@ -238,27 +238,23 @@ def layout_footprint(spark: SparkSession, census: DataFrame, path: str) -> DataF
 
 
 def layouts_agree(
-    spark: SparkSession, census: DataFrame, root: str, districts: Sequence[str] = BENCHMARK_DISTRICTS
+    spark: SparkSession, census: DataFrame, database: str, districts: Sequence[str] = BENCHMARK_DISTRICTS
 ) -> DataFrame:
-    """Run ``district_totals`` over text, Parquet and partitioned Parquet copies of the rows.
+    """Run ``district_totals`` over text, Parquet and partitioned Parquet tables of the rows.
 
+    The three tables are created in ``database`` (replacing earlier ones):
+    ``census_parquet`` first, then ``census_text`` (CSV) and
+    ``census_partitioned`` written from it, so the source is cleaned once.
     Returns ``layout`` followed by the totals row, for each layout.
     """
-    text_path, parquet_path, part_path = f"{root}/text", f"{root}/parquet", f"{root}/partitioned"
-    files.write(census, parquet_path, "parquet")
-    # The other copies are written from the Parquet copy, so the source is cleaned once.
-    stored = files.read_parquet(spark, parquet_path)
-    files.write(stored, text_path, "csv", header=True)
-    files.write(stored, part_path, "parquet", partition_by=PARTITION_KEYS)
-    copies = {
-        "text": files.read_csv(spark, text_path, schema=SCHEMA, header=True, null_value=files.KEEP_EMPTY_STRINGS),
-        "parquet": files.read_parquet(spark, parquet_path),
-        "partitioned": files.read_parquet(
-            spark, part_path, schema=T.StructType([SCHEMA[c] for c in PARTITIONED_COLUMNS])
-        ),
-    }
+    parquet_table = f"{database}.census_parquet"
+    tables.save_table(census, parquet_table)
+    stored = spark.table(parquet_table)
+    tables.save_table(stored, f"{database}.census_text", fmt="csv")
+    tables.save_table(stored, f"{database}.census_partitioned", partition_by=PARTITION_KEYS)
     out = None
-    for layout, copy in copies.items():
+    for layout in ("text", "parquet", "partitioned"):
+        copy = spark.table(f"{database}.census_{layout}")
         part = district_totals(copy, districts).select(F.lit(layout).alias("layout"), "*")
         out = part if out is None else out.unionByName(part)
     return out
@@ -345,7 +341,7 @@ def layout_footprint_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def layouts_agree_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layouts_agree(spark, _clean_from(spark, source_dir), fresh_path(spark, "census_layouts"))
+    return layouts_agree(spark, _clean_from(spark, source_dir), _job_database(spark, "census_layouts"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -198,3 +198,23 @@ def test_complete_age_shares_sum_to_about_100(spark):
     complete = [r for r in rows if r["pct_1"] is not None]
     assert complete
     assert all(abs(r["pct_1"] + r["pct_2"] + r["pct_3"] - 100.0) <= 0.02 for r in complete)
+
+
+def test_ctas_rerun_replaces_both_tables(spark):
+    raw = raw_rows(spark, [row(), row(district=None), row(counts=("", "", "", ""))])
+    database = fresh_name("t_ctas")
+    tables.create_database(spark, database, fresh_path(spark, "t_ctas"))
+    census.ctas_tables(spark, raw, database)
+    again = census.ctas_tables(spark, raw, database)
+    assert normalise(spark_rows(again)) == normalise(spark_rows(census.clean(raw)))
+    assert spark.table(f"{database}.census_text").count() == 3
+
+
+def test_layout_tables_are_registered(spark):
+    database = fresh_name("t_layouts")
+    tables.create_database(spark, database, fresh_path(spark, "t_layouts"))
+    raw = raw_rows(spark, [row(district="ALBARIZA"), row(district="ALBARIZA", barrio="WEST"), row(district="OTHER")])
+    got = spark_rows(census.layouts_agree(spark, census.clean(raw), database))
+    assert len(got) == 6
+    names = {t.name for t in spark.catalog.listTables(database)}
+    assert names == {"census_text", "census_parquet", "census_partitioned"}
