@@ -27,6 +27,9 @@ Schema = T.StructType | str | None
 # text, only the unquoted empty field is NULL.
 KEEP_EMPTY_STRINGS = "\u0000"
 
+# Largest number of rows in one file of a partitioned write.
+PARTITION_FILE_ROWS = 5_000_000
+
 
 def read_text(spark: SparkSession, path: str, whole_text: bool = False) -> DataFrame:
     """One row per line (LF, CRLF or CR ends a line), column ``value``."""
@@ -195,6 +198,7 @@ def write(
     fmt: str = "parquet",
     mode: str = "overwrite",
     partition_by: Sequence[str] | None = None,
+    max_records_per_file: int = PARTITION_FILE_ROWS,
     **options: str | bool,
 ) -> None:
     """Write ``df`` to ``path`` in ``fmt`` (parquet, json, csv, orc, avro, text).
@@ -202,13 +206,14 @@ def write(
     With ``partition_by``, rows are first clustered by the partition keys
     (a ``rebalance``: adaptive execution splits a partition holding a large
     share of the rows over several tasks), so each folder gets few files
-    and no single task writes a hot partition alone.
+    and no single task writes a hot partition alone; no file holds more
+    than ``max_records_per_file`` rows.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("maxRecordsPerFile", max_records_per_file)
     for k, v in options.items():
         writer = writer.option(k, v)
     if fmt == "avro":
