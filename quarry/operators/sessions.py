@@ -1,19 +1,20 @@
 """Gap-based sessions per key, resistant to a key that holds most of the rows.
 
-A plain ``lag() OVER (PARTITION BY key ORDER BY ts)`` puts every row of a
-key into one task. Here the work is split in two stages:
-
-1. Rows are grouped by ``(key, time slice)``; inside each slice the
-   classic gap-and-island pass turns the rows into session fragments
-   (start, end, row count). A hot key is spread over as many tasks as it
-   has slices.
-2. Fragments are chained per key in time order; a fragment starts a new
-   session only when the gap to the previous fragment's end exceeds the
-   limit. A key has at most one fragment per slice plus one per session,
-   so this stage stays small whatever the row count.
-
-The result is exactly the single-pass answer: two rows inside one slice
-are joined in stage 1 by the same rule stage 2 applies across slices.
+A plain ``lag() OVER (PARTITION BY key ORDER BY ts)`` sorts every row of a
+key inside one task. Here the work is split in two stages instead:
+
+1. Time is cut into slices no longer than the gap. Two rows of a key in the
+   same slice are at most one gap apart, so a (key, slice) cell always lies
+   inside one session, and a plain aggregation reduces each cell to its
+   first time, last time and row count. The aggregation combines rows
+   inside each task before the shuffle, so a key with a third of all rows
+   ships one small row per slice and task, and no row is sorted.
+2. The cells of each key are chained in time order: a cell starts a new
+   session only when it begins more than the gap after the latest end seen
+   so far. A key has at most one cell per slice it is active in, so this
+   stage stays small whatever the row count.
+
+The result is exactly the single-pass answer.
 """
 
 from __future__ import annotations
@@ -22,13 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessionize(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    gap_seconds: int,
-    slice_seconds: int = 300,
-) -> DataFrame:
+def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: float) -> DataFrame:
     """Split each key's rows into sessions.
 
     A session is a maximal run of rows, in ``ts`` order, where each row is
@@ -36,33 +31,22 @@ def sessionize(
     NULL ``ts`` are ignored. Returns ``key, session_start, session_end,
     n_rows``.
     """
-    gap_us = int(gap_seconds) * 1_000_000
-    # Rows with a NULL time are dropped only after the first aggregation, so
-    # a computed time column is evaluated once rather than once more for a
-    # filter pushed below it.
-    rows = df.select(
-        F.col(key).alias("_k"),
-        F.unix_micros(F.col(ts)).alias("_t"),
-    )
-    rows = rows.withColumn("_slice", F.floor(F.col("_t") / F.lit(int(slice_seconds) * 1_000_000)))
-
-    # Frames are RANGE frames over the time value, so rows with equal times
-    # always share a fragment whatever order the sort leaves them in.
-    in_slice = Window.partitionBy("_k", "_slice").orderBy("_t")
-    prev_t = F.max("_t").over(in_slice.rangeBetween(Window.unboundedPreceding, -1))
-    starts = F.when(prev_t.isNull() | (F.col("_t") - prev_t > gap_us), 1).otherwise(0)
-    fragments = (
-        rows.withColumn("_new", starts)
-        .withColumn("_frag", F.sum("_new").over(in_slice.rangeBetween(Window.unboundedPreceding, 0)))
-        .groupBy("_k", "_slice", "_frag")
+    gap_us = int(round(gap_seconds * 1_000_000))
+    slice_us = max(gap_us, 1)
+    t = F.unix_micros(F.col(ts))
+    # Exact integer floor to the slice start, also for times before 1970.
+    cells = (
+        df.select(F.col(key).alias("_k"), t.alias("_t"))
+        .groupBy("_k", (F.col("_t") - F.pmod(F.col("_t"), F.lit(slice_us))).alias("_slice"))
         .agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_n"))
         .where(F.col("_start").isNotNull())
     )
 
-    along_key = Window.partitionBy("_k").orderBy("_start", "_end")
-    prev_end = F.lag("_end").over(along_key)
+    along_key = Window.partitionBy("_k").orderBy("_start")
+    latest_end = F.max("_end").over(along_key.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(latest_end.isNull() | (F.col("_start") - latest_end > gap_us), 1).otherwise(0)
     sessions = (
-        fragments.withColumn("_new", F.when(prev_end.isNull() | (F.col("_start") - prev_end > gap_us), 1).otherwise(0))
+        cells.withColumn("_new", starts)
         .withColumn("_sid", F.sum("_new").over(along_key.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("_k", "_sid")
         .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("_n"))

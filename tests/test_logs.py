@@ -112,8 +112,8 @@ def brute_sessions(events, gap):
     return out
 
 
-@pytest.mark.parametrize("slice_seconds", [60, 300, 7200])
-def test_sessions_match_single_pass(spark, slice_seconds):
+@pytest.mark.parametrize("gap_seconds", [0, 60, 1800, 7200])
+def test_sessions_match_single_pass(spark, gap_seconds):
     rng = random.Random(7)
     base = datetime(2024, 7, 1)
     events = []
@@ -130,8 +130,8 @@ def test_sessions_match_single_pass(spark, slice_seconds):
     events += [("h0", None), ("", base), ("", base)]
     rng.shuffle(events)
     df = spark.createDataFrame(events, "host string, date timestamp")
-    got = spark_rows(sessionize(df, "host", "date", 1800, slice_seconds))
-    assert normalise(got) == normalise(brute_sessions(events, 1800))
+    got = spark_rows(sessionize(df, "host", "date", gap_seconds))
+    assert normalise(got) == normalise(brute_sessions(events, gap_seconds))
 
 
 def test_distinct_hosts_estimate_within_five_percent(spark):
