@@ -97,3 +97,20 @@ def test_top_k_avoids_a_global_sort(spark):
 def test_small_group_totals_are_broadcast_without_shuffling_rows(spark):
     plan = physical(census.window_totals_job(spark, SMALL_DIR))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize(
+    "job,pushed,read",
+    [
+        (flights.route_delays_job, "EqualTo(origin,SFO)", "struct<date:string,delay:int,origin:string,destination:string>"),
+        (devices.hot_humid_job, "GreaterThan(temp,30)", None),
+        (calls.delayed_job, "GreaterThan(delay,5.0)", "struct<row_id:string,delay:float>"),
+        (calls.zip_neighborhoods_job, "In(zipcode, [94102,94103])", "struct<zipcode:int,neighborhood:string>"),
+    ],
+)
+def test_filters_and_columns_reach_the_scan(spark, job, pushed, read):
+    plan = physical(job(spark, SMALL_DIR))
+    scan = next(line for line in plan.splitlines() if "FileScan" in line)
+    assert pushed in scan
+    if read:
+        assert f"ReadSchema: {read}" in scan
