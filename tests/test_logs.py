@@ -158,7 +158,7 @@ def test_size_quantiles_rank_within_one_percent(spark):
         for q, value in ((0.5, got[status][2]), (0.95, got[status][3])):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, s in enumerate(sizes) if s == value]
-            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
 def test_ties_at_rank_k_pick_the_same_winner(spark):

@@ -201,4 +201,4 @@ def test_battalion_percentiles_are_group_values_near_the_exact_rank(spark):
         for q, value in ((0.5, row[5]), (0.9, row[6])):
             target = math.ceil(q * len(delays))
             ranks = [i + 1 for i, d in enumerate(delays) if float(d) == value]
-            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * len(delays))
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * len(delays)
