@@ -149,6 +149,25 @@ def title_tenure(titles: DataFrame) -> DataFrame:
     )
 
 
+def store_by_employee(
+    spark: SparkSession, frames: Mapping[str, DataFrame], database: str, buckets: int = 64
+) -> dict[str, DataFrame]:
+    """Save the staff tables in ``database``, those with ``emp_no`` bucketed and sorted by it.
+
+    Tables bucketed the same way on the join key are co-located: joining
+    them on ``emp_no`` (as ``history`` does) reads matching buckets side by
+    side with no shuffle. Returns the stored tables by name.
+    """
+    stored = {}
+    for name, df in frames.items():
+        writer = df.write.mode("overwrite").format("parquet")
+        if "emp_no" in df.columns:
+            writer = writer.bucketBy(buckets, "emp_no").sortBy("emp_no")
+        writer.saveAsTable(f"{database}.{name}")
+        stored[name] = spark.table(f"{database}.{name}")
+    return stored
+
+
 def snapshot(
     spark: SparkSession,
     url: str,

@@ -114,3 +114,23 @@ def test_filters_and_columns_reach_the_scan(spark, job, pushed, read):
     assert pushed in scan
     if read:
         assert f"ReadSchema: {read}" in scan
+
+
+def test_bucketed_staff_tables_join_without_a_shuffle(spark):
+    from quarry.session import fresh_name, fresh_path
+    from quarry.sources import tables
+    from tests.support import normalise, spark_rows
+
+    database = fresh_name("t_staff")
+    tables.create_database(spark, database, fresh_path(spark, "t_staff"))
+    frames = {name: spark.read.parquet(f"{SMALL_DIR}/{name}.parquet") for name in hr.SNAPSHOT_TABLES}
+    stored = hr.store_by_employee(spark, frames, database, buckets=4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = hr.history(**stored, ordered=False)
+        plan = physical(joined)
+        assert "SortMergeJoin" in plan and "hashpartitioning(emp_no" not in plan
+        assert normalise(spark_rows(joined)) == normalise(spark_rows(hr.history(**frames, ordered=False)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
