@@ -18,19 +18,36 @@ def co2_alerts(
     checkpoint: str,
     above: int = 1400,
     glob: str | None = None,
+    lateness_ms: int | None = None,
 ) -> DataFrame:
     """Count readings with CO2 above ``above`` per country and ten-minute window as they arrive.
 
     ``window_start`` is the epoch-millisecond start of the reading's own
-    window, so a late reading still counts where it belongs; counts live in
-    checkpointed state (one row per window and country) and each
-    micro-batch rewrites the complete result at ``out_path``.
+    window. Without ``lateness_ms`` a late reading still counts where it
+    belongs: counts live in checkpointed state (one row per window and
+    country) and each micro-batch rewrites the complete result at
+    ``out_path``. With ``lateness_ms`` the stream keeps a watermark that far
+    behind the newest reading, drops state for closed windows, appends each
+    closed window once, and ignores readings that arrive after their window
+    closed.
     """
     readings = file_stream(spark, readings_folder, glob=glob)
     alerts = readings.where(F.col("c02_level") > F.lit(above))
     window_start = (F.floor(F.col("timestamp") / F.lit(WINDOW_MS)) * F.lit(WINDOW_MS)).cast("bigint")
-    counts = alerts.groupBy(window_start.alias("window_start"), "cca3").agg(F.count(F.lit(1)).alias("n_alerts"))
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(overwrite_with_batch(out_path)), checkpoint)
+    if lateness_ms is None:
+        counts = alerts.groupBy(window_start.alias("window_start"), "cca3").agg(F.count(F.lit(1)).alias("n_alerts"))
+        writer = counts.writeStream.outputMode("complete").foreachBatch(overwrite_with_batch(out_path))
+    else:
+        event_time = F.timestamp_millis(F.col("timestamp"))
+        counts = (
+            alerts.withColumn("_event", event_time)
+            .withWatermark("_event", f"{int(lateness_ms)} milliseconds")
+            .groupBy(F.window("_event", "10 minutes").alias("w"), "cca3")
+            .agg(F.count(F.lit(1)).alias("n_alerts"))
+            .select(F.unix_millis(F.col("w.start")).alias("window_start"), "cca3", "n_alerts")
+        )
+        writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_path)
+    run_available(writer, checkpoint)
     return spark.read.parquet(out_path)
 
 

@@ -85,3 +85,19 @@ def test_hourly_status_with_bounded_lateness_appends_closed_hours(spark, scratch
     got = log_stream.hourly_status(spark, os.path.join(landing, "*"), out, ckpt, lateness="1 hour")
     rows = sorted((r[0].hour, r[1], r[2]) for r in got.collect())
     assert rows == [(10, 200, 3), (10, 404, 1), (11, 200, 1)]
+
+
+def test_device_alerts_with_bounded_lateness_append_closed_windows(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    schema = "device_id bigint, c02_level bigint, cca3 string, timestamp bigint"
+    base = 1_719_792_000_000
+    os.makedirs(landing)
+    batches = [
+        [(1, 1500, "USA", base + 1), (2, 1500, "USA", base + 2), (3, 1500, "ESP", base + 700_000)],
+        [(4, 1500, "USA", base + 5_000_000)],
+        [(5, 1500, "USA", base + 3)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
+        got = device_stream.co2_alerts(spark, os.path.join(landing, "*"), out, ckpt, lateness_ms=600_000)
+    assert sorted(tuple(r) for r in got.collect()) == [(base, "USA", 2), (base + 600_000, "ESP", 1)]
