@@ -29,7 +29,10 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if context is not None and not context.getCheckpointDir():
+            context.setCheckpointDir(root)
+        return root
     if context is None:
         raise RuntimeError(f"{_CHECKPOINT_KEY} is not set; point it at a folder shared by all executors")
     existing = context.getCheckpointDir()
