@@ -141,6 +141,15 @@ def age_shares(census: DataFrame, districts: Sequence[str] = SHARE_DISTRICTS) ->
     return row_shares(pivot, women, pcts, scale=2)
 
 
+def age_pyramid(census: DataFrame, band_years: int = 5) -> DataFrame:
+    """The four counts per district and age band (``band_start`` = first age of the band).
+
+    Rows with an unreadable age form the NULL band of their district.
+    """
+    band = (F.floor(F.col("cod_edad_int") / F.lit(band_years)) * F.lit(band_years)).cast("int")
+    return totals(census.withColumn("band_start", band), ["desc_distrito", "band_start"], COUNT_COLUMNS)
+
+
 def blank_profile(raw: DataFrame) -> DataFrame:
     """Empty-string values per count column of the raw table, in one pass (header rows included)."""
     return blank_counts(raw, COUNT_COLUMNS)
@@ -295,6 +304,10 @@ def age_shares_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return age_shares(_clean_from(spark, source_dir))
 
 
+def age_pyramid_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return age_pyramid(_clean_from(spark, source_dir))
+
+
 def blank_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return blank_profile(read_table(spark, source_dir, "census_raw"))
 
@@ -408,6 +421,10 @@ AGE_SHARES_SQL = (
     f"SELECT cod_edad_int, women_1, women_2, women_3, {_PCT} FROM "
     f"(SELECT cod_edad_int, {_WOMEN} FROM ({CLEAN_SQL}) GROUP BY cod_edad_int)"
 )
+AGE_PYRAMID_SQL = (
+    f"SELECT desc_distrito, CAST(floor(cod_edad_int / 5) * 5 AS INTEGER) AS band_start, {_SUMS} "
+    f"FROM ({CLEAN_SQL}) GROUP BY ALL"
+)
 BLANK_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} = '')::BIGINT AS n_blank FROM census_raw"
     for c in COUNT_COLUMNS

@@ -123,6 +123,7 @@ def test_regex_route_agrees_with_column_route(spark):
         (census.district_totals_job, census.DISTRICT_TOTALS_SQL),
         (census.district_stats_job, census.DISTRICT_STATS_SQL),
         (census.age_shares_job, census.AGE_SHARES_SQL),
+        (census.age_pyramid_job, census.AGE_PYRAMID_SQL),
         (census.blank_profile_job, census.BLANK_PROFILE_SQL),
         (census.join_totals_job, census.JOIN_TOTALS_SQL),
         (census.window_totals_job, census.WINDOW_TOTALS_SQL),
