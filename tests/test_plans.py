@@ -134,3 +134,15 @@ def test_bucketed_staff_tables_join_without_a_shuffle(spark):
         assert normalise(spark_rows(joined)) == normalise(spark_rows(hr.history(**frames, ordered=False)))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_stored_log_records_prune_by_day(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.session import fresh_path
+
+    path = fresh_path(spark, "t_records")
+    logs.ingest(spark, spark.read.parquet(f"{SMALL_DIR}/access_log.parquet"), path)
+    stored = spark.read.parquet(path)
+    plan = physical(stored.where(F.col("day") == F.lit("2024-07-04").cast("date")).groupBy("status").count())
+    assert "PartitionFilters: [isnotnull(day" in plan
