@@ -173,7 +173,8 @@ def export_formats(spark: SparkSession, prepared: DataFrame, root: str) -> DataF
             back = files.read_csv(spark, path, header=False, infer_types=False)
         else:
             back = files.read_avro(spark, path)
-        counts.append(back.groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(fmt).alias("format"), "n_rows"))
+        n_rows = back.groupBy().agg(F.count(F.lit(1)).alias("n_rows"))
+        counts.append(n_rows.select(F.lit(fmt).alias("format"), "n_rows"))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -59,7 +59,9 @@ def summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
 COUNTS_SQL = (
     "SELECT state, color, count(count) AS total FROM candy_tally GROUP BY ALL ORDER BY total DESC, state, color"
 )
-MAXIMA_SQL = "SELECT state, color, max(count) AS max_count FROM candy_tally GROUP BY ALL ORDER BY max_count, state, color"
+MAXIMA_SQL = (
+    "SELECT state, color, max(count) AS max_count FROM candy_tally GROUP BY ALL ORDER BY max_count, state, color"
+)
 SUMMARY_SQL = (
     "SELECT state, color, max(count) AS max_count, min(count) AS min_count, avg(count) AS avg_count, "
     "count(count) AS total FROM candy_tally GROUP BY ALL ORDER BY avg_count DESC, state, color"

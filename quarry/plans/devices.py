@@ -86,7 +86,9 @@ def country_climate(df: DataFrame, temp: int = 25, humidity: int = 75) -> DataFr
     """Country means of CO2, temperature and humidity over hot and very humid readings."""
     rows = df.where((F.col("temp") > F.lit(temp)) & (F.col("humidity") > F.lit(humidity)))
     means = rows.groupBy("cn").agg(
-        F.avg("c02_level").alias("avg_c02_level"), F.avg("temp").alias("avg_temp"), F.avg("humidity").alias("avg_humidity")
+        F.avg("c02_level").alias("avg_c02_level"),
+        F.avg("temp").alias("avg_temp"),
+        F.avg("humidity").alias("avg_humidity"),
     )
     return means.orderBy(F.desc("avg_c02_level"), F.desc("avg_temp"), F.desc("avg_humidity"))
 

@@ -73,8 +73,10 @@ def history(
     dept = _periods(dept_emp, "dept", "dept_no")
     title = _periods(titles, "title", "title")
     salary = _periods(salaries, "salary", "salary")
-    rows = join_contained(dept, title, ["emp_no"], ("from_date_dept", "to_date_dept"), ("from_date_title", "to_date_title"))
-    rows = join_contained(rows, salary, ["emp_no"], ("from_date_title", "to_date_title"), ("from_date_salary", "to_date_salary"))
+    dept_period, title_period = ("from_date_dept", "to_date_dept"), ("from_date_title", "to_date_title")
+    salary_period = ("from_date_salary", "to_date_salary")
+    rows = join_contained(dept, title, ["emp_no"], dept_period, title_period)
+    rows = join_contained(rows, salary, ["emp_no"], title_period, salary_period)
     rows = rows.join(employees.select(*EMPLOYEE_COLUMNS), "emp_no")
     rows = rows.join(departments.select("dept_no", "dept_name"), "dept_no")
     out = rows.select(*HISTORY_COLUMNS)
@@ -218,7 +220,8 @@ HISTORY_SQL = (
     "de.from_date AS from_date_dept, de.to_date AS to_date_dept, de.dept_no, d.dept_name, "
     "t.title, t.from_date AS from_date_title, t.to_date AS to_date_title, "
     "s.salary, s.from_date AS from_date_salary, s.to_date AS to_date_salary "
-    "FROM dept_emp de JOIN titles t ON t.emp_no = de.emp_no AND t.from_date >= de.from_date AND t.to_date <= de.to_date "
+    "FROM dept_emp de JOIN titles t ON t.emp_no = de.emp_no "
+    "AND t.from_date >= de.from_date AND t.to_date <= de.to_date "
     "JOIN salaries s ON s.emp_no = t.emp_no AND s.from_date >= t.from_date AND s.to_date <= t.to_date "
     "JOIN employees e ON e.emp_no = de.emp_no JOIN departments d ON d.dept_no = de.dept_no "
     "ORDER BY e.emp_no, from_date_salary"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.logs import parse
+from quarry.plans.logs import PARSE_SQL, parse
 from quarry.session import fresh_path
 from quarry.streaming.runner import file_stream, overwrite_with_batch, run_available
 
@@ -76,9 +76,6 @@ def hourly_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 HOURLY_STATUS_SQL = (
-    "SELECT date_trunc('hour', date) AS window_start, status, count(*) AS n_logs FROM ("
-    "SELECT try_strptime(nullif(regexp_extract(value, '^.*\\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2})', 1), ''), "
-    "'%d/%b/%Y:%H:%M:%S') AS date, "
-    "TRY_CAST(nullif(regexp_extract(value, '^.*\"\\s([0-9]{3})\\s', 1), '') AS INTEGER) AS status FROM access_log) "
-    "WHERE date IS NOT NULL GROUP BY ALL"
+    "SELECT date_trunc('hour', date) AS window_start, status, count(*) AS n_logs "
+    f"FROM ({PARSE_SQL}) WHERE date IS NOT NULL GROUP BY ALL"
 )
