@@ -29,6 +29,7 @@ def resolve(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the command line, run the named job and write its result."""
     parser = argparse.ArgumentParser(prog="python -m quarry", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="job path, such as plans.census.district_totals_job")
     parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")

@@ -157,6 +157,7 @@ def warm_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_from_json(spark: SparkSession, json_path: str) -> DataFrame:
+    """``ingest`` into a fresh folder below the shared root."""
     return ingest(spark, json_path, fresh_path(spark, "devices"))
 
 

@@ -145,6 +145,7 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema = None) -> DataF
 
 
 def read_orc(spark: SparkSession, path: str) -> DataFrame:
+    """ORC files; the schema comes from the files."""
     return spark.read.orc(path)
 
 
