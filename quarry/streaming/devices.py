@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.plans.devices import SCHEMA
 from quarry.session import fresh_path
-from quarry.streaming.runner import file_stream, overwrite_with_batch, run_available
+from quarry.streaming.runner import file_stream, overwrite_with_batch, read_result, run_available
 
 WINDOW_MS = 600_000
 
@@ -31,7 +32,7 @@ def co2_alerts(
     closed window once, and ignores readings that arrive after their window
     closed.
     """
-    readings = file_stream(spark, readings_folder, glob=glob)
+    readings = file_stream(spark, readings_folder, glob=glob, schema=SCHEMA)
     alerts = readings.where(F.col("c02_level") > F.lit(above))
     window_start = (F.floor(F.col("timestamp") / F.lit(WINDOW_MS)) * F.lit(WINDOW_MS)).cast("bigint")
     if lateness_ms is None:
@@ -48,7 +49,7 @@ def co2_alerts(
         )
         writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_path)
     run_available(writer, checkpoint)
-    return spark.read.parquet(out_path)
+    return read_result(spark, out_path, counts.schema)
 
 
 def co2_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:

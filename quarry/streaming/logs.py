@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from quarry.plans.logs import PARSE_SQL, parse
 from quarry.session import fresh_path
-from quarry.streaming.runner import file_stream, overwrite_with_batch, run_available
+from quarry.streaming.runner import file_stream, overwrite_with_batch, read_result, run_available
+
+# Raw log lines: one text column.
+LINE_SCHEMA = "value STRING"
 
 
 def ingest(
@@ -19,9 +22,9 @@ def ingest(
     so a restart from ``checkpoint`` neither loses nor duplicates a line.
     Returns the table's rows.
     """
-    records = parse(file_stream(spark, lines_folder, glob=glob))
+    records = parse(file_stream(spark, lines_folder, glob=glob, schema=LINE_SCHEMA))
     run_available(records.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
-    return spark.read.parquet(out_path)
+    return read_result(spark, out_path, records.schema)
 
 
 def hourly_status(
@@ -45,7 +48,7 @@ def hourly_status(
     watermark passes it, each closed hour is appended to ``out_path``
     exactly once, and lines arriving after their hour closed are ignored.
     """
-    records = parse(file_stream(spark, lines_folder, glob=glob)).where(F.col("date").isNotNull())
+    records = parse(file_stream(spark, lines_folder, glob=glob, schema=LINE_SCHEMA)).where(F.col("date").isNotNull())
     if lateness is None:
         counts = records.groupBy(F.date_trunc("hour", "date").alias("window_start"), "status").agg(
             F.count(F.lit(1)).alias("n_logs")
@@ -60,7 +63,7 @@ def hourly_status(
         )
         writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_path)
     run_available(writer, checkpoint)
-    return spark.read.parquet(out_path)
+    return read_result(spark, out_path, counts.schema)
 
 
 def ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:

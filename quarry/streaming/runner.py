@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 
 def file_stream(
@@ -14,19 +16,24 @@ def file_stream(
     fmt: str = "parquet",
     glob: str | None = None,
     max_files_per_trigger: int = 64,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """A stream of the rows of files arriving in ``folder`` (only names matching ``glob``).
 
-    The schema is taken from the files already there. Each micro-batch
-    reads at most ``max_files_per_trigger`` new files, which bounds its
-    size however much has piled up.
+    With no ``schema`` it is taken from the files already there, so the
+    folder must not be empty. Each micro-batch reads at most
+    ``max_files_per_trigger`` new files, which bounds its size however much
+    has piled up.
     """
-    batch = spark.read.format(fmt)
     stream = spark.readStream.format(fmt).option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
-        batch = batch.option("pathGlobFilter", glob)
         stream = stream.option("pathGlobFilter", glob)
-    return stream.schema(batch.load(folder).schema).load(folder)
+    if schema is None:
+        batch = spark.read.format(fmt)
+        if glob:
+            batch = batch.option("pathGlobFilter", glob)
+        schema = batch.load(folder).schema
+    return stream.schema(schema).load(folder)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
@@ -45,6 +52,14 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
         raise query.exception()
 
 
+def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows a stream has written to ``path``; empty when it has written nothing yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def overwrite_with_batch(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink that replaces ``path`` with each complete result."""
 

@@ -101,3 +101,21 @@ def test_device_alerts_with_bounded_lateness_append_closed_windows(spark, scratc
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
         got = device_stream.co2_alerts(spark, os.path.join(landing, "*"), out, ckpt, lateness_ms=600_000)
     assert sorted(tuple(r) for r in got.collect()) == [(base, "USA", 2), (base + 600_000, "ESP", 1)]
+
+
+def test_log_ingest_starts_on_an_empty_landing_folder(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    pattern = os.path.join(landing, "*")
+    assert log_stream.ingest(spark, pattern, out, ckpt).count() == 0
+    _drop(spark, landing, "batch1", FIRST)
+    assert log_stream.ingest(spark, pattern, out, ckpt).count() == 3
+
+
+def test_counters_on_an_empty_landing_folder_return_no_rows(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    hourly = log_stream.hourly_status(spark, landing, os.path.join(scratch, "h"), os.path.join(scratch, "hc"))
+    alerts = device_stream.co2_alerts(spark, landing, os.path.join(scratch, "a"), os.path.join(scratch, "ac"))
+    assert hourly.count() == 0 and hourly.columns == ["window_start", "status", "n_logs"]
+    assert alerts.count() == 0 and alerts.columns == ["window_start", "cca3", "n_alerts"]
