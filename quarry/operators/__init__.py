@@ -11,7 +11,7 @@ from quarry.operators.aggregates import (
     totals,
 )
 from quarry.operators.buckets import bucket
-from quarry.operators.joins import join_contained
+from quarry.operators.joins import broadcast_if_small, join_contained
 from quarry.operators.ordering import top
 from quarry.operators.records import check_schema, conform, filter_map
 from quarry.operators.sessions import sessionize
@@ -20,6 +20,7 @@ from quarry.operators.windows import with_group_total, with_latest
 __all__ = [
     "average_all",
     "blank_counts",
+    "broadcast_if_small",
     "bucket",
     "check_schema",
     "conform",
