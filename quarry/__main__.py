@@ -38,6 +38,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = SparkSession.builder.appName(f"quarry {args.job}").getOrCreate()
+    try:
+        spark.sparkContext.setJobDescription(f"quarry {args.job} -> {args.output}")
+    except Exception:
+        pass
     writer = job(spark, args.tables_dir).write.mode("overwrite").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", True)
