@@ -1,0 +1,37 @@
+"""Connected components of a graph whose links lie in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarry.llm.common import stored
+
+
+def _hang(links: DataFrame) -> DataFrame:
+    """Link every node of ``links`` (a, b) to the least node that its a-side node is linked to."""
+    least = links.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+    return links.join(least, "a")
+
+
+def components(links: DataFrame) -> DataFrame:
+    """For links between the nodes ``a`` and ``b``: a row (node, root) for every node that isn't its component's least.
+
+    Alternates two steps until nothing changes: hang each node's larger
+    neighbours on the least of its neighbours, then each node and its smaller
+    neighbours. Every round is written to the shared folder. The number of
+    links never grows, and no group of neighbours is gathered in one row.
+    """
+    links = stored(links.filter("a != b").select("a", "b").distinct(), "links")
+    state = None
+    while True:
+        both = links.union(links.select("b", "a"))
+        large = _hang(both).filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a != b").distinct()
+        down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        hung = _hang(down)
+        small = hung.select("a", "low").union(hung.select("b", "low")).toDF("a", "b").filter("a != b").distinct()
+        links = stored(small, "links")
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == state:
+            return links.toDF("node", "root")
+        state = now
