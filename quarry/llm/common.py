@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -47,3 +48,38 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_path(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class WordRecords(dict):
+    """Words and a numpy record for each, made when a word is first seen and then remembered.
+
+    ``make`` returns the record as bytes of ``dtype``, or nothing for words to
+    leave out. Once about 150 MB are filled, a worker starts afresh.
+    """
+
+    def __init__(self, make: Callable[[bytes | str], bytes], dtype: np.dtype | list):
+        super().__init__()
+        self.make, self.dtype = make, np.dtype(dtype)
+        self.room = 150_000_000 // (200 + self.dtype.itemsize)
+
+    def __missing__(self, word: bytes | str) -> bytes:
+        if len(self) >= self.room:
+            self.clear()
+        record = self.make(word)
+        if len(word) < 100:
+            self[word] = record
+        return record
+
+    def of(self, words: list[bytes] | list[str]) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), self.dtype)
+
+
+_kept: dict[str, object] = {}
+
+
+def per_worker(name: str, make: Callable[[], object]) -> object:
+    """What ``make`` returned the first time this Python worker asked for ``name``; only the latest name is kept."""
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
