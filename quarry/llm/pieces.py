@@ -36,7 +36,7 @@ from quarry.session import read_table
 
 SPACE = "▁"
 #: Words whose pieces a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 #: Token ids in one Arrow batch that a task hands on.
 BATCH_IDS = 4_000_000
 
@@ -61,6 +61,7 @@ class Vocabulary(dict):
         self.unigram = unigram
         self.unknown = min(self.scores.values()) - 10
         self.longest = max(map(len, self.ids))
+        self.ends: dict[str, str] = {}
         self.steps: dict[tuple[str | None, str], float | None] = {}
         self.raw = [bytes([int(names[i][3:5], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else names[i].replace(SPACE, " ").encode() for i in size]
         long = [piece for piece in self.ids if len(piece) > 1]
@@ -73,11 +74,31 @@ class Vocabulary(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self.numbered(self.path(word, len(word), None))
-        if len(word) < 100:
-            self[word] = ids
+        if self.unigram or len(word) > 100:
+            return self.numbered(self.path(word, len(word), None))
+        rest, pieces = word, []
+        while rest:
+            pieces.append(self.last(rest))
+            rest = rest[: -len(pieces[-1])]
+        ids = self[word] = self.numbered(pieces[::-1])
         return ids
 
+    def last(self, text: str) -> str:
+        """The last piece of a text in a byte-pair model, remembered since many words begin alike."""
+        if text in self.ends:
+            return self.ends[text]
+        ids, steps = self.ids, self.steps
+        for j in range(max(0, len(text) - self.longest), len(text)):
+            piece = text[j:]
+            if piece in ids or j == len(text) - 1:
+                key = (self.last(text[:j]) if j else None), piece
+                if (steps[key] if key in steps else self.step(*key)) is not None:
+                    break
+        if len(self.ends) >= REMEMBERED:
+            self.ends.clear()
+        self.ends[text] = piece
+        return piece
+
     def numbered(self, pieces: list[str]) -> bytes:
         """The ids of pieces; a character outside the vocabulary becomes its bytes or the unknown id."""
         ids: list[int] = []
