@@ -11,9 +11,6 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from quarry.session import fresh_path
 
-#: ASCII white space; everything between it is a word.
-BLANKS = " \t\n\x0b\x0c\r"
-
 
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores put before it until ``df`` has no such column (case ignored)."""

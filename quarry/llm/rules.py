@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import BLANKS, let
+from quarry.llm.common import let
 from quarry.session import read_table
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -24,7 +24,7 @@ LIMITS = (
     ("symbols_per_word", None, 0.3),
     ("stop_word_share", 0.01, None),
     ("duplicate_line_share", None, 0.5),
-    ("shouted_share", None, 0.6),
+    ("capital_share", None, 0.45),
 )
 
 
@@ -35,7 +35,7 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(found: Column) -> Column:
         ordered = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        twice = lambda a: F.filter(F.transform(positions(F.size(a)), lambda i: F.when((a["h"][i] == F.get(a["h"], i - 1)) | (a["h"][i] == F.get(a["h"], i + 1)), a["i"][i])), lambda x: x.isNotNull())
+        twice = lambda a: F.filter(F.transform(positions(F.size(a)), lambda i: F.when((a[i]["h"] == F.get(a, i - 1)["h"]) | (a[i]["h"] == F.get(a, i + 1)["h"]), a[i]["i"])), lambda x: x.isNotNull())
         start = F.struct(F.lit(-WINDOW).alias("at"), F.lit(0).alias("n"))
         add = lambda s, i: F.struct(i.alias("at"), (s["n"] + F.least(F.lit(WINDOW), i - s["at"])).alias("n"))
         return F.aggregate(F.sort_array(let(ordered, twice)), start, add, lambda s: s["n"])
@@ -47,18 +47,17 @@ def _repeated_words(words: Column) -> Column:
 def measures(text: Column) -> Column:
     """Counts of a text as a struct of longs; null is measured like an empty text."""
     text = F.coalesce(text, F.lit(""))
-    without = lambda signs: F.length(F.translate(text, signs, ""))
     repeated = lambda lines: F.size(lines) - F.size(F.array_distinct(lines))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     counts = lambda words: {
         "n_words": F.size(words),
-        "word_chars": without(BLANKS),
-        "n_symbols": F.length(text) - without(SYMBOLS),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
         "n_lines": F.size(lines),
         "n_dup_lines": let(lines, repeated),
         "n_repeat_words": _repeated_words(words),
         "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
-        "n_shouted": F.size(F.filter(words, lambda w: w.rlike(r"^\P{Ll}*\p{Lu}\P{Ll}*\p{Lu}\P{Ll}*$"))),
+        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
     }
     words = F.array_remove(F.split(text, SPACE + "+"), "")
     return let(words, lambda w: F.struct(*(c.cast("long").alias(n) for n, c in counts(w).items())))
@@ -79,7 +78,7 @@ def judge(docs: DataFrame, text: str = "text", limits: tuple = LIMITS, to: str =
             "symbols_per_word": per_word("n_symbols"),
             "stop_word_share": per_word("n_stop_words"),
             "duplicate_line_share": m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1)),
-            "shouted_share": per_word("n_shouted"),
+            "capital_share": m["n_capitals"] / F.greatest(m["word_chars"], F.lit(1)),
         }
         outside = lambda r, low, high: (F.lit(False) if low is None else r < low) | (F.lit(False) if high is None else r > high)
         broken = F.array_compact(F.array(*(F.when(outside(ratios[n], low, high), n) for n, low, high in limits)))

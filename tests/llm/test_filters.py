@@ -34,7 +34,7 @@ def test_limits(spark):
     texts = [clean, clean.upper(), " ".join(w + "***" for w in clean.split()), re.sub("[a-z]+", "zzqx", clean) + " b c d"]
     docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
     broken = {r.doc_id: r.quality.broken for r in rules.judge(docs).collect()}
-    assert broken[0] == [] and "shouted_share" in broken[1] and "symbols_per_word" in broken[2] and "stop_word_share" in broken[3]
+    assert broken[0] == [] and "capital_share" in broken[1] and "symbols_per_word" in broken[2] and "stop_word_share" in broken[3]
 
 
 def test_chats_that_begin_longer_ones_are_dropped(spark):
