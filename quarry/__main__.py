@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     args = parser.parse_args(argv)
     job = resolve(args.job)
-    spark = SparkSession.builder.appName(f"quarry {args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"quarry {args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
     try:
         spark.sparkContext.setJobDescription(f"quarry {args.job} -> {args.output}")
     except Exception:

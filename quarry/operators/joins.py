@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import shared_root
-
 
 def join_contained(
     outer: DataFrame,
@@ -31,21 +29,3 @@ def join_contained(
     cond.append(F.col(f"_inner.{inner_period[1]}") <= F.col(f"_outer.{outer_period[1]}"))
     inner_cols = [F.col(f"_inner.{c}") for c in inner.columns if c not in keys]
     return o.join(i, cond, "inner").select("_outer.*", *inner_cols)
-
-
-def broadcast_if_small(small: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Materialise ``small`` and mark it for broadcast if it has at most ``max_rows`` rows.
-
-    The rows are checkpointed to the shared checkpoint folder, which both
-    fixes their size before the join is planned and cuts their lineage, so a
-    lost executor never forces the upstream aggregation to rerun. Without
-    this check Spark must plan a shuffle join (an aggregate's size is
-    unknown until it runs) and would shuffle the large side in full. Above
-    the bound the checkpointed rows are returned unmarked and Spark joins
-    them by shuffling both sides.
-    """
-    shared_root(small.sparkSession)
-    stored = small.checkpoint(eager=True)
-    if stored.count() <= max_rows:
-        return F.broadcast(stored), True
-    return stored, False

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
+from quarry.session import fresh_path
 
 
 def _attach(
@@ -16,16 +16,18 @@ def _attach(
     keys: list[str],
     names: list[str],
     keep_null_keys: bool,
-    max_broadcast_rows: int,
 ) -> DataFrame:
     """Join one-row-per-group values back onto every row of ``df``.
 
-    With at most ``max_broadcast_rows`` groups the values are broadcast and
-    the rows of ``df`` are not shuffled; otherwise both sides are shuffled
-    on the keys and adaptive execution splits a partition that a hot key
-    makes too large. NULL keys match each other when ``keep_null_keys``.
+    The values are written to the shared folder first, so that Spark plans
+    the join by their size in bytes: small ones are broadcast and the rows
+    of ``df`` not shuffled; for large ones both sides are shuffled on the
+    keys and adaptive execution splits a partition that a hot key makes too
+    large. NULL keys match each other when ``keep_null_keys``.
     """
-    small = broadcast_if_small(per_group, max_broadcast_rows)[0].alias("_grp")
+    path = fresh_path(df.sparkSession, "group_values")
+    per_group.write.parquet(path)
+    small = df.sparkSession.read.schema(per_group.schema).parquet(path).alias("_grp")
     if keep_null_keys:
         cond = [F.col(f"_row.{k}").eqNullSafe(F.col(f"_grp.{k}")) for k in keys]
     else:
@@ -40,7 +42,6 @@ def with_group_total(
     name: str,
     keep_null_keys: bool = True,
     method: str = "join",
-    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Attach to every row the bigint sum of ``measure`` over its group.
 
@@ -49,11 +50,8 @@ def with_group_total(
     dropped (inner join-back semantics).
 
     ``method="join"`` aggregates first (partial aggregation, one small
-    shuffle) and joins the totals back. When there are at most
-    ``max_broadcast_rows`` groups the totals are broadcast, so the detail
-    rows are never shuffled; above that the join shuffles both sides and
-    adaptive execution splits a join partition that one group makes too
-    large.
+    shuffle) and joins the totals back, by broadcast or by shuffling as
+    their size in bytes suggests.
     ``method="window"`` evaluates ``sum() OVER (PARTITION BY keys)``, which
     keeps each group in one task and only suits bounded groups.
     """
@@ -67,7 +65,7 @@ def with_group_total(
     if method != "join":
         raise ValueError(f"unknown method {method!r}")
     group_totals = df.groupBy(*keys).agg(F.sum(F.col(measure).cast("bigint")).alias(name))
-    return _attach(df, group_totals, keys, [name], keep_null_keys, max_broadcast_rows)
+    return _attach(df, group_totals, keys, [name], keep_null_keys)
 
 
 def with_latest(
@@ -75,7 +73,6 @@ def with_latest(
     key: str | Sequence[str],
     spec: Mapping[str, tuple[str, str]],
     method: str = "join",
-    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Attach each entity's latest value of several columns to all its rows.
 
@@ -99,4 +96,4 @@ def with_latest(
     if method != "join":
         raise ValueError(f"unknown method {method!r}")
     latest = df.groupBy(*keys).agg(*[F.max(pair).getField("v").alias(name) for name, pair in pairs.items()])
-    return _attach(df, latest, keys, list(spec), True, max_broadcast_rows)
+    return _attach(df, latest, keys, list(spec), True)

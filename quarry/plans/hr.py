@@ -70,7 +70,9 @@ def history(
     dropped. Rows without a matching employee or department drop out.
     Sorted by employee and salary start unless ``ordered`` is False.
     """
-    dept = _periods(dept_emp, "dept", "dept_no")
+    # The departments are a short fixed list; joining them first keeps a large department's history from being shuffled.
+    names = F.broadcast(departments.select("dept_no", "dept_name"))
+    dept = _periods(dept_emp, "dept", "dept_no").join(names, "dept_no")
     title = _periods(titles, "title", "title")
     salary = _periods(salaries, "salary", "salary")
     dept_period, title_period = ("from_date_dept", "to_date_dept"), ("from_date_title", "to_date_title")
@@ -78,7 +80,6 @@ def history(
     rows = join_contained(dept, title, ["emp_no"], dept_period, title_period)
     rows = join_contained(rows, salary, ["emp_no"], title_period, salary_period)
     rows = rows.join(employees.select(*EMPLOYEE_COLUMNS), "emp_no")
-    rows = rows.join(departments.select("dept_no", "dept_name"), "dept_no")
     out = rows.select(*HISTORY_COLUMNS)
     return out.orderBy("emp_no", "from_date_salary") if ordered else out
 
@@ -97,6 +98,7 @@ def with_current(history_rows: DataFrame) -> DataFrame:
             "current_title": ("title", "from_date_title"),
             "current_dept_name": ("dept_name", "from_date_dept"),
         },
+        method="window",  # an employee has few rows, and the history is computed once
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.sources import files, tables
+from quarry.sources import tables
 
 # Declared columns of the numbers files (header-less CSV).
 SCHEMA = "n1 INT, n2 INT, n3 INT"
@@ -15,12 +15,13 @@ def external_refresh(spark: SparkSession, table_folder: str, new_files: str, tab
 
     Declares ``table`` over the files already in ``table_folder``, appends
     the files at ``new_files`` to it (they stay where they are), refreshes
-    it so every file shows, then drops the table. Dropping an external
-    table keeps its files, so the returned rows are read straight from the
-    folder the table covered.
+    it so every file shows, and returns its rows. The name is dropped again;
+    an external table keeps its files, so the rows stay readable.
     """
     tables.external_table(spark, table, table_folder, SCHEMA, "csv", header=False)
     tables.load_into(spark, table, new_files, "csv", header=False)
     tables.refresh(spark, table)
+    rows = spark.table(table)
+    rows.schema  # resolves the table's files before its name is gone
     tables.drop_table(spark, table)
-    return files.read_csv(spark, table_folder, schema=SCHEMA, header=False)
+    return rows

@@ -60,20 +60,3 @@ def fresh_name(label: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Load table ``name`` stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy per-row work, when the input is narrow.
-
-    A small file with few row groups scans as one or two partitions,
-    leaving most cores idle during parsing. If the plan has fewer
-    partitions than the default parallelism, rows are dealt round-robin
-    to that many partitions; a large input (more splits than cores) is
-    returned untouched, so no shuffle is added where it is not needed.
-    """
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if partitions < target else df

@@ -55,7 +55,8 @@ def read_csv(
     pass over the input) unless ``infer_types`` is False, in which case every
     column is a string. With ``strict``, a malformed row (wrong field count,
     a value that does not fit its column) fails the job instead of turning
-    into NULLs.
+    into NULLs: a wrong field count whichever columns are used, a value when its
+    column is. A header whose names differ from the schema's fails, too.
     """
     reader = spark.read.option("header", header).option("sep", sep)
     if schema is None:
@@ -63,7 +64,8 @@ def read_csv(
     else:
         reader = reader.schema(schema)
     if strict:
-        reader = reader.option("mode", "FAILFAST")
+        # Without the other two, fields are only counted up to the last column in use, and a header's names not checked.
+        reader = reader.option("mode", "FAILFAST").option("columnPruning", False).option("enforceSchema", False)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     if empty_value is not None:
@@ -134,7 +136,8 @@ def read_json(spark: SparkSession, path: str, schema: Schema = None, strict: boo
     if schema is not None:
         reader = reader.schema(schema)
     if strict:
-        reader = reader.option("mode", "FAILFAST")
+        # Without the other two, fields are only counted up to the last column in use, and a header's names not checked.
+        reader = reader.option("mode", "FAILFAST").option("columnPruning", False).option("enforceSchema", False)
     return reader.json(path)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.devices import SCHEMA
 from quarry.session import fresh_path
-from quarry.streaming.runner import file_stream, overwrite_with_batch, read_result, run_available
+from quarry.streaming.runner import file_stream, overwrite_with_batch, read_result, run_available, table_folder
 
 WINDOW_MS = 600_000
 
@@ -55,10 +55,9 @@ def co2_alerts(
 def co2_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return co2_alerts(
         spark,
-        source_dir,
+        table_folder(source_dir, "device_readings"),
         fresh_path(spark, "device_alerts"),
         fresh_path(spark, "device_alerts_ckpt"),
-        glob="device_readings.parquet",
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.logs import PARSE_SQL, parse
 from quarry.session import fresh_path
-from quarry.streaming.runner import file_stream, overwrite_with_batch, read_result, run_available
+from quarry.streaming.runner import file_stream, overwrite_with_batch, read_result, run_available, table_folder
 
 # Raw log lines: one text column.
 LINE_SCHEMA = "value STRING"
@@ -68,13 +68,13 @@ def hourly_status(
 
 def ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest(
-        spark, source_dir, fresh_path(spark, "logs_stream"), fresh_path(spark, "logs_stream_ckpt"), "access_log.parquet"
+        spark, table_folder(source_dir, "access_log"), fresh_path(spark, "logs_stream"), fresh_path(spark, "logs_stream_ckpt")
     )
 
 
 def hourly_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return hourly_status(
-        spark, source_dir, fresh_path(spark, "logs_hourly"), fresh_path(spark, "logs_hourly_ckpt"), "access_log.parquet"
+        spark, table_folder(source_dir, "access_log"), fresh_path(spark, "logs_hourly"), fresh_path(spark, "logs_hourly_ckpt")
     )
 
 

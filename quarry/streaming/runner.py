@@ -56,10 +56,21 @@ def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """The rows a stream has written to ``path``; empty when it has written nothing yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
+def table_folder(tables_dir: str, name: str) -> str:
+    """A path for ``file_stream`` that leads to table ``name``, whether it is stored as one file or as a folder of them.
+
+    A stream's source must be a folder or a pattern; the brackets make a
+    pattern that only this table's path matches.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def overwrite_with_batch(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink that replaces ``path`` with each complete result."""
 

@@ -182,13 +182,12 @@ def test_ingest_replaces_earlier_load(spark):
     assert csv_back.count() == 3
 
 
-@pytest.mark.parametrize("max_rows", [0, 1_000_000])
-def test_group_totals_same_with_or_without_broadcast(spark, max_rows):
+def test_group_totals_join_equals_window_on_odd_rows(spark):
     raw = files.read_parquet(spark, os.path.join(ODD_DIR, "census_raw.parquet"))
     clean = census.clean(raw)
     for keep in (True, False):
         joined = with_group_total(
-            clean, census.NAME_COLUMNS, "espanoleshombres", "t", keep_null_keys=keep, max_broadcast_rows=max_rows
+            clean, census.NAME_COLUMNS, "espanoleshombres", "t", keep_null_keys=keep
         )
         windowed = with_group_total(clean, census.NAME_COLUMNS, "espanoleshombres", "t", keep_null_keys=keep, method="window")
         assert normalise(spark_rows(joined)) == normalise(spark_rows(windowed))

@@ -70,10 +70,10 @@ def test_district_filter_prunes_partitions(spark):
     assert len(folders) > 1
 
 
-def test_latest_values_come_from_one_aggregation_broadcast_back(spark):
+def test_latest_values_come_from_one_window_over_one_history(spark):
     plan = physical(hr.current_state_job(spark, SMALL_DIR))
-    assert "Window [" not in plan and "BroadcastHashJoin" in plan
-    assert "hashpartitioning(emp_no" not in plan
+    assert plan.count("Window [") == 1 and plan.count("salaries.parquet") <= 1
+    assert plan.count("hashpartitioning(emp_no") <= 1
 
 
 def test_window_form_of_latest_values_shares_one_window(spark):

@@ -122,11 +122,10 @@ def test_latest_value_ties_take_greatest(spark):
 
     df = spark.createDataFrame([(1, 5, 10), (1, 7, 10), (1, 9, 3), (2, None, 1), (None, 4, 1), (None, 3, 2)], "k int, v int, o int")
     for method in ("join", "window"):
-        for bound in (0, 100):
-            out = with_latest(df, "k", {"latest": ("v", "o")}, method=method, max_broadcast_rows=bound)
-            assert out.columns == ["k", "v", "o", "latest"]
-            got = sorted(((r[0], r[3]) for r in out.collect()), key=str)
-            assert got == sorted([(1, 7)] * 3 + [(2, None)] + [(None, 3)] * 2, key=str)
+        out = with_latest(df, "k", {"latest": ("v", "o")}, method=method)
+        assert out.columns == ["k", "v", "o", "latest"]
+        got = sorted(((r[0], r[3]) for r in out.collect()), key=str)
+        assert got == sorted([(1, 7)] * 3 + [(2, None)] + [(None, 3)] * 2, key=str)
 
 
 def test_salary_days_to_open_end(spark):

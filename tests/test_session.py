@@ -1,8 +1,8 @@
-"""Session helpers: the shared folder, fresh names, and spreading narrow inputs."""
+"""Session helpers: the shared folder, and fresh names."""
 
 from __future__ import annotations
 
-from quarry.session import fresh_name, fresh_path, shared_root, spread
+from quarry.session import fresh_name, fresh_path, shared_root
 
 
 def test_shared_root_comes_from_the_session(spark):
@@ -12,13 +12,3 @@ def test_shared_root_comes_from_the_session(spark):
     first, second = fresh_path(spark, "x"), fresh_path(spark, "x")
     assert first != second and first.startswith(root + "/x-")
     assert fresh_name("t") != fresh_name("t")
-
-
-def test_spread_only_widens_narrow_inputs(spark):
-    parallelism = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    widened = spread(narrow)
-    assert widened.rdd.getNumPartitions() == parallelism
-    assert sorted(r[0] for r in widened.collect()) == list(range(100))
-    wide = spark.range(0, 100, numPartitions=parallelism + 2)
-    assert spread(wide) is wide
