@@ -66,22 +66,28 @@ class Vocabulary(dict):
         self.raw = [bytes([int(names[i][3:5], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else names[i].replace(SPACE, " ").encode() for i in size]
         long = [piece for piece in self.ids if len(piece) > 1]
         if any(SPACE in piece.lstrip(SPACE) for piece in long):
-            self.words = re.compile(r"(?s).+")
+            self.words, self.after_space = re.compile(r"(?s).+"), None
         else:
             alone = "".join(c for c in "\n\t\r" if not any(c in piece for piece in long))
+            self.after_space = AfterSpace(self)
             self.words = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + f"|[{alone}]" * bool(alone))
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
+        ids = self.word_ids(word)
+        if len(word) < 100:
+            self[word] = ids
+        return ids
+
+    def word_ids(self, word: str) -> bytes:
         if self.unigram or len(word) > 100:
             return self.numbered(self.path(word, len(word), None))
         rest, pieces = word, []
         while rest:
             pieces.append(self.last(rest))
             rest = rest[: -len(pieces[-1])]
-        ids = self[word] = self.numbered(pieces[::-1])
-        return ids
+        return self.numbered(pieces[::-1])
 
     def last(self, text: str) -> str:
         """The last piece of a text in a byte-pair model, remembered since many words begin alike."""
@@ -158,7 +164,10 @@ class Vocabulary(dict):
         return pieces[::-1]
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self.words.findall(self.model.normalize(text)))), np.int32)
+        text = self.model.normalize(text)
+        if self.after_space is not None and text.startswith(SPACE) and 2 * SPACE not in text:
+            return np.frombuffer(b"".join(map(self.after_space.__getitem__, text[1:].split(SPACE))), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, self.words.findall(text))), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
@@ -219,6 +228,22 @@ class Vocabulary(dict):
         return ids + self.numbered([text[stop : last + leave[1]]] if leave[1] > leave[0] else [])
 
 
+class AfterSpace(dict):
+    """From what stands between two single spaces to its ids; splitting at spaces is faster than matching words."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.vocabulary = vocabulary
+
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = b"".join(map(self.vocabulary.word_ids, self.vocabulary.words.findall(SPACE + text)))
+        if len(text) < 100:
+            self[text] = ids
+        return ids
+
+
 @lru_cache(1)
 def vocabulary(model: bytes, unigram: bool) -> Vocabulary:
     """One vocabulary per Python worker, kept from task to task."""
