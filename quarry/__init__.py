@@ -8,9 +8,9 @@ The package is split by role:
 * ``quarry.plans``     -- the reports and ingestion jobs, one module per data set
 * ``quarry.streaming`` -- Structured Streaming versions of the log and device jobs
 
-Operators build lazy plans; the size-checked join-backs run one small job
-to fix the size of their per-group side first. No operator collects data to
-the Spark driver.
+Operators build lazy plans; group values that are joined back to their rows
+are written to the shared folder first. No operator collects rows to the
+Spark driver.
 """
 
 __version__ = "0.1.0"
