@@ -118,6 +118,26 @@ def neighborhood_delays(prepared: DataFrame, year: int = 2018) -> DataFrame:
     return prepared.where(F.year("incident_date") == F.lit(year)).select("neighborhood", "response_delayed_in_mins")
 
 
+def neighborhood_response(prepared: DataFrame, year: int = 2018, late_minutes: float = 5) -> DataFrame:
+    """Per neighbourhood: calls of one year, the median wait for the first unit, and the share of late ones.
+
+    A call's wait is the smallest delay among its units, so repeated rows
+    change nothing; calls without any delay are left out. Slowest first.
+    """
+    in_year = prepared.where(F.year("incident_date") == F.lit(year))
+    first_unit = in_year.groupBy("call_number", "neighborhood").agg(F.min("response_delayed_in_mins").cast("double").alias("wait"))
+    ranked = (
+        first_unit.where(F.col("wait").isNotNull())
+        .groupBy("neighborhood")
+        .agg(
+            F.count(F.lit(1)).alias("n_calls"),
+            F.median("wait").alias("median_response"),
+            F.avg((F.col("wait") > late_minutes).cast("int")).alias("late_share"),
+        )
+    )
+    return ranked.orderBy(F.desc("median_response"), F.asc_nulls_last("neighborhood"))
+
+
 def response_by_battalion(prepared: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per battalion and incident year: dispatches, and mean, median and 90th-percentile delay.
 
@@ -232,6 +252,10 @@ def years_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return years(_prepared(spark, source_dir))
 
 
+def neighborhood_response_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return neighborhood_response(_prepared(spark, source_dir))
+
+
 def busiest_weeks_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return busiest_weeks(_prepared(spark, source_dir))
 
@@ -293,3 +317,9 @@ NEIGHBORHOOD_DELAYS_SQL = (
 EXPORT_FORMATS_SQL = (
     "SELECT f.format, (SELECT count(*) FROM fire_calls) AS n_rows FROM (VALUES ('json'), ('csv'), ('avro')) f(format)"
 )
+NEIGHBORHOOD_RESPONSE_SQL = (
+    f"WITH c AS (SELECT call_number, neighborhood, min(response_delayed_in_mins)::DOUBLE AS wait FROM {_PREP} "
+    "WHERE year(incident_date) = 2018 GROUP BY call_number, neighborhood) "
+    "SELECT neighborhood, count(*) AS n_calls, median(wait) AS median_response, avg((wait > 5)::INTEGER) AS late_share "
+    "FROM c WHERE wait IS NOT NULL GROUP BY neighborhood ORDER BY median_response DESC, neighborhood NULLS LAST"
+)

@@ -11,6 +11,8 @@ The four measures are nationals (men, women) and foreigners (men, women).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,6 +157,28 @@ def blank_profile(raw: DataFrame) -> DataFrame:
     return blank_counts(raw, COUNT_COLUMNS)
 
 
+def load_issues(raw: DataFrame) -> DataFrame:
+    """The distinct raw rows that would distort totals once loaded, with what is wrong with each.
+
+    Every value is kept as it is, followed by ``n_rows`` (how often the row
+    occurs) and the flags ``is_header`` (``clean`` drops it; its values are
+    not judged), ``code_unreadable``, ``count_unreadable``, ``value_missing``
+    and ``is_repeated``.
+    """
+    lost = lambda c: F.col(c).isNotNull() & whole_number(c).isNull()
+    any_of = lambda flags: reduce(or_, flags)
+    header = F.col("is_header")
+    flags = {
+        "code_unreadable": ~header & any_of(lost(c) for c in CODE_COLUMNS),
+        "count_unreadable": ~header & any_of(lost(c) & (F.col(c) != "") for c in COUNT_COLUMNS),
+        "value_missing": ~header & any_of(F.col(c).isNull() for c in COLUMNS),
+        "is_repeated": F.col("n_rows") > 1,
+    }
+    rows = raw.groupBy(*COLUMNS).agg(F.count(F.lit(1)).alias("n_rows"))
+    flagged = rows.withColumn("is_header", _is_header(F.col("cod_distrito"))).withColumns(flags)
+    return flagged.where(header | any_of(F.col(f) for f in flags))
+
+
 def join_totals(census: DataFrame) -> DataFrame:
     """Each row with its neighbourhood's national-men total; rows with a NULL name drop out."""
     return with_group_total(census, NAME_COLUMNS, "espanoleshombres", "total_espanoleshombres", keep_null_keys=False)
@@ -324,6 +348,10 @@ def distinct_areas_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_areas(_clean_from(spark, source_dir))
 
 
+def load_issues_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_issues(read_table(spark, source_dir, "census_raw"))
+
+
 def name_lengths_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return name_lengths(_clean_from(spark, source_dir))
 
@@ -455,3 +483,12 @@ LAYOUTS_AGREE_SQL = (
     "SELECT l.layout, t.* FROM (VALUES ('text'), ('parquet'), ('partitioned')) l(layout), "
     f"({DISTRICT_TOTALS_SQL}) t"
 )
+_LOST = "({0} IS NOT NULL AND ({0} NOT SIMILAR TO ' *[+-]?[0-9]+ *' OR TRY_CAST(trim({0}) AS INTEGER) IS NULL))"
+LOAD_ISSUES_SQL = (
+    f"WITH r AS (SELECT {', '.join(COLUMNS)}, count(*) AS n_rows, "
+    "coalesce(upper(trim(cod_distrito)) = 'COD_DISTRITO', false) AS is_header FROM census_raw GROUP BY ALL), "
+    "f AS (SELECT *, NOT is_header AND (" + " OR ".join(_LOST.format(c) for c in CODE_COLUMNS) + ") AS code_unreadable, "
+    "NOT is_header AND coalesce(" + " OR ".join(f"({c} <> '' AND {_LOST.format(c)})" for c in COUNT_COLUMNS) + ", false) AS count_unreadable, "
+    "NOT is_header AND (" + " OR ".join(f"{c} IS NULL" for c in COLUMNS) + ") AS value_missing, n_rows > 1 AS is_repeated FROM r) "
+    "SELECT * FROM f WHERE is_header OR code_unreadable OR count_unreadable OR value_missing OR is_repeated"
+)

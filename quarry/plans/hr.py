@@ -126,6 +126,39 @@ def department_salaries(dept_emp: DataFrame, departments: DataFrame, salaries: D
     )
 
 
+def monthly_staff(dept_emp: DataFrame, departments: DataFrame, titles: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Headcount and payroll per department and title on the first day of every month.
+
+    A period holds its first day but not its last. The months reach from the
+    earliest to the latest start of a salary. An employee counts once per
+    department and title held on the day, each salary row of the day once.
+    """
+    first, last = salaries.agg(F.min("from_date"), F.max("from_date")).first()
+
+    def monthly(df: DataFrame, *values: str) -> DataFrame:
+        """A row for each first day of a month that lies in a row's period."""
+        month_from = lambda day: F.add_months(F.trunc(F.date_sub(day, 1), "month"), 1)
+        low = month_from(F.greatest("from_date", F.lit(first).cast("date")))
+        high = F.trunc(F.least(F.date_sub("to_date", 1), F.lit(last).cast("date")), "month")
+        months = F.when(low <= high, F.sequence(low, high, F.expr("interval 1 month")))
+        return df.select("emp_no", *values, F.explode(months).alias("month"))
+
+    dept = dept_emp.select("emp_no", "dept_no", F.col("from_date").alias("dept_from"), F.col("to_date").alias("dept_to"))
+    both = titles.join(dept, "emp_no").select(
+        "emp_no",
+        "dept_no",
+        "title",
+        F.greatest("from_date", "dept_from").alias("from_date"),
+        F.least("to_date", "dept_to").alias("to_date"),
+    )
+    roles = monthly(both, "dept_no", "title").distinct()
+    pay = monthly(salaries, "salary").groupBy("emp_no", "month").agg(F.sum("salary").alias("salary"))
+    staff = roles.join(pay, ["emp_no", "month"]).groupBy("month", "dept_no", "title")
+    counts = staff.agg(F.count(F.lit(1)).alias("n_employees"), F.sum("salary").cast("bigint").alias("payroll"))
+    named = counts.join(departments.select("dept_no", "dept_name"), "dept_no", "left")
+    return named.select("month", "dept_no", "dept_name", "title", "n_employees", "payroll")
+
+
 def salary_period_days(salaries: DataFrame) -> DataFrame:
     """Length in whole days of every salary period (open periods measured to 9999-01-01)."""
     return salaries.select(
@@ -207,6 +240,11 @@ def department_salaries_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return department_salaries(t["dept_emp"], t["departments"], t["salaries"])
 
 
+def monthly_staff_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return monthly_staff(t["dept_emp"], t["departments"], t["titles"], t["salaries"])
+
+
 def salary_period_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return salary_period_days(read_table(spark, source_dir, "salaries"))
 
@@ -251,3 +289,12 @@ TITLE_TENURE_SQL = (
     "SELECT title, count(*) AS n_periods, count(DISTINCT emp_no) AS n_employees, avg(days)::DOUBLE AS avg_days, "
     "max(days)::INTEGER AS max_days FROM t GROUP BY title"
 )
+MONTHLY_STAFF_SQL = (
+    "WITH m AS (SELECT unnest(generate_series(date_trunc('month', min(from_date))::TIMESTAMP, max(from_date)::TIMESTAMP, "
+    "INTERVAL 1 MONTH))::DATE AS month, min(from_date) AS low FROM salaries), "
+    "r AS (SELECT DISTINCT month, d.emp_no, dept_no, title FROM m JOIN dept_emp d ON d.from_date <= month AND month < d.to_date "
+    "JOIN titles t ON t.emp_no = d.emp_no AND t.from_date <= month AND month < t.to_date WHERE month >= low) "
+    "SELECT month, r.dept_no, dept_name, title, count(DISTINCT r.emp_no) AS n_employees, sum(salary)::BIGINT AS payroll "
+    "FROM r JOIN salaries s ON s.emp_no = r.emp_no AND s.from_date <= month AND month < s.to_date "
+    "LEFT JOIN departments n ON n.dept_no = r.dept_no GROUP BY ALL"
+)

@@ -10,6 +10,8 @@ from quarry.session import fresh_path
 from quarry.streaming.runner import file_stream, overwrite_with_batch, read_result, run_available, table_folder
 
 WINDOW_MS = 600_000
+# What decides between readings of one device with the same time.
+TIE_ORDER = ("c02_level", "temp", "humidity", "battery_level", "device_name")
 
 
 def co2_alerts(
@@ -52,6 +54,31 @@ def co2_alerts(
     return read_result(spark, out_path, counts.schema)
 
 
+def latest_readings(spark: SparkSession, readings_folder: str, out_path: str, checkpoint: str) -> DataFrame:
+    """Keep the latest reading of every device as readings arrive.
+
+    The state is one reading per device, so late and repeated readings change
+    nothing. Of readings with the same time, the one with the greatest CO2,
+    temperature, humidity, battery level and name wins, NULL being lowest.
+    Each micro-batch replaces the rows at ``out_path``.
+    """
+    readings = file_stream(spark, readings_folder, schema=SCHEMA)
+    # Structs compare field by field, in this order.
+    latest = readings.groupBy("device_id").agg(F.max(F.struct("timestamp", *TIE_ORDER)).alias("r"))
+    current = latest.select("device_id", *(f"r.{c}" for c in ("timestamp", "device_name", *TIE_ORDER[:-1])))
+    run_available(current.writeStream.outputMode("complete").foreachBatch(overwrite_with_batch(out_path)), checkpoint)
+    return read_result(spark, out_path, current.schema)
+
+
+def latest_readings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return latest_readings(
+        spark,
+        table_folder(source_dir, "device_readings"),
+        fresh_path(spark, "device_latest"),
+        fresh_path(spark, "device_latest_ckpt"),
+    )
+
+
 def co2_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return co2_alerts(
         spark,
@@ -65,3 +92,8 @@ CO2_ALERTS_SQL = (
     "SELECT (floor(timestamp / 600000) * 600000)::BIGINT AS window_start, cca3, count(*) AS n_alerts "
     "FROM device_readings WHERE c02_level > 1400 GROUP BY ALL"
 )
+LATEST_READINGS_SQL = (
+    "SELECT device_id, timestamp, device_name, c02_level, temp, humidity, battery_level FROM device_readings "
+    "QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY timestamp DESC NULLS LAST, c02_level DESC NULLS LAST, "
+    "temp DESC NULLS LAST, humidity DESC NULLS LAST, battery_level DESC NULLS LAST, device_name DESC NULLS LAST) = 1"
+)
