@@ -36,7 +36,7 @@ from quarry.session import read_table
 
 SPACE = "▁"
 #: Words whose pieces a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 #: Token ids in one Arrow batch that a task hands on.
 BATCH_IDS = 4_000_000
 
