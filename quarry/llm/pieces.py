@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,8 +38,10 @@ from quarry.session import read_table
 SPACE = "▁"
 #: Words whose pieces a worker remembers before it starts afresh.
 REMEMBERED = 200_000
+#: Characters by which the pieces that may begin at an offset are looked up.
+HEAD = 4
 #: Token ids in one Arrow batch that a task hands on.
-BATCH_IDS = 4_000_000
+BATCH_IDS = 1_000_000
 
 CHUNK = pa.schema([("key", pa.string()), ("no", pa.int32()), ("part", pa.string()), ("first", pa.int32()), ("last", pa.int32())])
 CELL = pa.schema([("key", pa.string()), *((n, pa.int32()) for n in ("no", "a", "b", "c", "d")), ("w", pa.float64())])
@@ -61,8 +64,15 @@ class Vocabulary(dict):
         self.unigram = unigram
         self.unknown = min(self.scores.values()) - 10
         self.longest = max(map(len, self.ids))
-        self.ends: dict[str, str] = {}
-        self.steps: dict[tuple[str | None, str], float | None] = {}
+        self.own = {piece: piece for piece in self.ids}
+        lengths: dict[str, set[int]] = {}
+        for piece in self.ids:
+            if len(piece) > HEAD:
+                lengths.setdefault(piece[:HEAD], set()).add(len(piece))
+        self.longer = {head: sorted(found, reverse=True) for head, found in lengths.items()}
+        self.heads: dict[str, tuple[list[int], list[str]]] = {}
+        self.steps: dict[str | None, dict[str, bool]] = {}
+        self.known_steps = 0
         self.raw = [bytes([int(names[i][3:5], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else names[i].replace(SPACE, " ").encode() for i in size]
         long = [piece for piece in self.ids if len(piece) > 1]
         if any(SPACE in piece.lstrip(SPACE) for piece in long):
@@ -83,31 +93,54 @@ class Vocabulary(dict):
     def word_ids(self, word: str) -> bytes:
         if self.unigram or len(word) > 100:
             return self.numbered(self.path(word, len(word), None))
-        rest, pieces = word, []
-        while rest:
-            pieces.append(self.last(rest))
-            rest = rest[: -len(pieces[-1])]
-        return self.numbered(pieces[::-1])
-
-    def last(self, text: str) -> str:
-        """The last piece of a text in a byte-pair model, remembered since many words begin alike."""
-        if text in self.ends:
-            return self.ends[text]
-        ids, steps = self.ids, self.steps
-        for j in range(max(0, len(text) - self.longest), len(text)):
-            piece = text[j:]
-            if piece in ids or j == len(text) - 1:
-                key = (self.last(text[:j]) if j else None), piece
-                if (steps[key] if key in steps else self.step(*key)) is not None:
-                    break
-        if len(self.ends) >= REMEMBERED:
-            self.ends.clear()
-        self.ends[text] = piece
-        return piece
+        return self.numbered(self.walk(word))
+
+    def starting(self, head: str) -> tuple[list[int], list[str]]:
+        """Lengths of the longer pieces that may begin like ``head``, and the pieces within it; longest first.
+
+        A character outside the vocabulary counts as a piece.
+        """
+        if len(self.heads) >= REMEMBERED // 2:
+            self.heads.clear()
+        short = [self.own[head[:n]] for n in range(len(head), 0, -1) if head[:n] in self.own]
+        self.heads[head] = found = self.longer.get(head, []), short if head[0] in self.own else [*short, head[0]]
+        return found
+
+    def walk(self, word: str) -> list[str]:
+        """The path without a forbidden step through a word of a byte-pair model.
+
+        It tries the longest piece first and goes back where none can follow.
+        Only one such path leads to any offset, so none is visited twice.
+        """
+        heads, own = self.heads, self.own
+        pieces: list[str] = []
+        closed: set[int] = set()
+        at, end, before = 0, len(word), None
+        while at < end:
+            head = word[at : at + HEAD]
+            longer, found = heads.get(head) or self.starting(head)
+            if longer:
+                found = [own[piece] for n in longer if (piece := word[at : at + n]) in own] + found
+            steps = self.steps.get(before) or {}
+            for piece in found:
+                if steps[piece] if piece in steps else self.follows(before, piece):
+                    if not closed or at + len(piece) not in closed:
+                        pieces.append(piece)
+                        at += len(piece)
+                        before = piece
+                        break
+            else:
+                closed.add(at)
+                at -= len(pieces.pop())
+                before = pieces[-1] if pieces else None
+        return pieces
 
     def numbered(self, pieces: list[str]) -> bytes:
         """The ids of pieces; a character outside the vocabulary becomes its bytes or the unknown id."""
-        ids: list[int] = []
+        try:
+            return array("i", map(self.ids.__getitem__, pieces)).tobytes()
+        except KeyError:
+            ids: list[int] = []
         for piece in pieces:
             if piece in self.ids:
                 ids.append(self.ids[piece])
@@ -115,40 +148,50 @@ class Vocabulary(dict):
                 ids += [self.bytes[b] for b in piece.encode(errors="replace")]
             elif ids[-1:] != [self.model.unk_id()]:
                 ids.append(self.model.unk_id())
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours, best score first and leftmost among equals, while a piece comes of it."""
-        parts = list(text)
-        while True:
-            found = [(self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not found:
-                return parts
-            i = -max(found)[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        parts, score, none = list(text), self.scores.get, float("-inf")
+        gains = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while gains and (best := max(gains)) > none:
+            i = gains.index(best)
+            parts[i] += parts.pop(i + 1)
+            del gains[i]
+            if i:
+                gains[i - 1] = score(parts[i - 1] + parts[i], none)
+            if i < len(gains):
+                gains[i] = score(parts[i] + parts[i + 1], none)
+        return parts
+
+    def follows(self, before: str | None, piece: str) -> bool:
+        """Whether merging ``before + piece`` in a byte-pair model ends in just these two."""
+        steps = self.steps.setdefault(before, {})
+        if piece not in steps:
+            if self.known_steps >= 2 * REMEMBERED:
+                self.steps.clear()
+                self.known_steps = 0
+            self.known_steps += 1
+            steps[piece] = self.merged((before or "") + piece) == [x for x in (before, piece) if x is not None]
+        return steps[piece]
 
     def step(self, before: str | None, piece: str) -> float | None:
         """The weight of reading ``piece`` after ``before`` (None: at a border no piece reaches over); None is minus infinity."""
         if self.unigram:
             return self.scores.get(piece, self.unknown)
-        key = before, piece
-        if key not in self.steps:
-            if len(self.steps) >= REMEMBERED:
-                self.steps.clear()
-            self.steps[key] = 0.0 if self.merged((before or "") + piece) == [x for x in key if x is not None] else None
-        return self.steps[key]
+        return 0.0 if self.follows(before, piece) else None
 
     def scan(self, text: str, end: int, before: str | None) -> tuple[list[float | None], list[int]]:
         """For every offset up to ``end``: the weight of the best path to it, and where its last piece begins."""
         best: list[float | None] = [0.0] + [None] * end
         begin, read = [0] * (end + 1), [before] * (end + 1)
-        ids, steps, longest = self.ids, self.steps, self.longest
+        ids, longest = self.ids, self.longest
         for i in range(1, end + 1):
             for j in range(i - longest if i > longest else 0, i):
                 piece = text[j:i]
                 if (piece not in ids and i - j > 1) or best[j] is None:
                     continue
-                weight = steps[key] if (key := (read[j], piece)) in steps else self.step(*key)
+                weight = self.step(read[j], piece)
                 if weight is not None and (best[i] is None or best[j] + weight > best[i]):
                     best[i], begin[i], read[i] = best[j] + weight, j, piece
                     if not self.unigram:  # no other piece can follow without a forbidden step
@@ -229,17 +272,29 @@ class Vocabulary(dict):
 
 
 class AfterSpace(dict):
-    """From what stands between two single spaces to its ids; splitting at spaces is faster than matching words."""
+    """From what stands between two single spaces to its ids; splitting at spaces is faster than matching words.
+
+    The words of the last while are remembered: once half the room is filled,
+    only those that come again are taken over.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = b"".join(map(self.vocabulary.word_ids, self.vocabulary.words.findall(SPACE + text)))
+        ids = self.older.get(text)
+        if ids is None:
+            if not text.isprintable():  # line breaks and tabs may be words of their own
+                first, *rest = self.vocabulary.words.findall(SPACE + text)
+                if rest:
+                    return b"".join([self[first[1:]], *map(self.vocabulary.__getitem__, rest)])
+            ids = self.vocabulary.word_ids(SPACE + text)
         if len(text) < 100:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
+                self.clear()
             self[text] = ids
         return ids
 

@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from quarry.llm import pieces
 
-ODD = ["", " ", "a  b", " a\n\n b\t", "日本語é\x00𝒳", "▁x ▁", "<s>", "x" * 300, "ab" * 400, "   lead   trail   ", "a" + " " * 200 + "b", None, "the same", "the same"]
+ODD = ["", " ", "a  b", " a\n\n b\t", "日本語é\x00𝒳", "▁x ▁", "<s>", "x" * 300, "x\u2028y \x85z", "ab" * 400, "   lead   trail   ", "a" + " " * 200 + "b", None, "the same", "the same"]
 
 
 @pytest.fixture(scope="module")
