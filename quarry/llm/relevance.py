@@ -1,130 +1,215 @@
 """Scores documents by how much better a target model predicts them than a background model.
 
-Both are word-pair models over one vocabulary, the most frequent words of all
-documents. The background model counts every document, the target model a
-sample of good ones. A document's score is the mean difference of the two
-losses per word: the lower, the more it resembles the target.
+Both are word-pair models over one vocabulary, all words that occur often
+enough. The background model counts every document, the target model every
+good one. A document's score is the mean difference of the two losses per
+word: the lower, the more it resembles the target.
+
+Vocabulary and pair counts grow with the documents, so no process holds them
+whole. Documents are packed into chunks. A chunk sends each of its words, and
+later of its word pairs, once to the task that adds up this range of hashes,
+and gets back the totals over all documents. However common a word or pair is,
+a task sees it at most once per chunk.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from xxhash import xxh64_intdigest
 
+from quarry.llm.common import stored
 from quarry.session import read_table
 
-#: Ids of words outside the vocabulary and of a text's start.
-OTHER, START = 0, 1
-#: Words or word pairs that a task gathers before it hands on their counts.
-GATHERED = 2_000_000
+#: What stands for words outside the vocabulary and for a text's start, among the hashes of words.
+OTHER, START = np.uint64(0), np.uint64(1)
+#: Words of a chunk, and of all documents for each range of hashes; there are at least so many ranges.
+CHUNK, RANGE, RANGES = 500_000, 4_000_000, 256
+TOTALS = "chunk long, range int, totals binary"
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode(errors="replace").lower().split()
+def _bytes(values: np.ndarray) -> bytes:
+    """The numbers in compressed form: their first bytes, then their second ones and so on."""
+    values = np.ascontiguousarray(values).ravel()
+    data = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def _pairs(text: str | None, ids: dict[bytes, int]) -> np.ndarray:
-    """A number for each word with the one before it."""
-    found = np.array([START, *(ids.get(w, OTHER) for w in _words(text))], np.int64)
-    return found[:-1] * (len(ids) + 2) + found[1:]
+def _numbers(data: bytes, kind: type = np.int64) -> np.ndarray:
+    whole = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(whole, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def vocabulary(docs: DataFrame, text: str = "text", size: int = 2046) -> dict[bytes, int]:
-    """The ``size`` most frequent words (A-Z in lower case) over all documents, numbered from 2 on."""
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, which are smaller numbers."""
+    return _bytes(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_numbers(data, np.uint64), dtype=np.uint64)
+
+
+def _pack(docs: DataFrame) -> DataFrame:
+    """Chunks of the rows (id, text, good): the sorted hashes of their words, and every text as places among these."""
+    kind = ArrayType(docs.schema["id"].dataType)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, ids, good, texts, held = defaultdict(count().__next__), [], [], [], 0
+
+        def out() -> pa.RecordBatch:
+            words, place = np.unique(np.fromiter(map(xxh64_intdigest, codes), np.uint64, len(codes)), return_inverse=True)
+            lengths, flags = np.array([*map(len, texts)], np.int64), np.array(good, bool)
+            whole = pa.concat_arrays(ids)
+            n = [len(flags), lengths.sum(), lengths[flags].sum(), (lengths > 0).sum(), (lengths[flags] > 0).sum()]
+            columns = [pa.ListArray.from_arrays([0, len(whole)], whole), *([x] for x in (_bytes(flags), _bytes(lengths), _steps(words), _bytes(place.astype(np.int32)[np.concatenate(texts)])))]
+            return pa.RecordBatch.from_arrays([columns[0], *(pa.array(c, pa.binary()) for c in columns[1:]), *(pa.array([int(x)], pa.int64()) for x in n[1:])], names)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-        out = lambda: pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
         for batch in batches:
-            for value in batch.column(0):
-                found.update(_words(value.as_py()))
-                if len(found) >= GATHERED // 4:
+            start = 0
+            for i, (value, flag) in enumerate(zip(batch.column(1), batch.column(2).to_pylist()), 1):
+                words = (value.as_py() or "").encode(errors="replace").lower().split()
+                texts.append(np.fromiter(map(codes.__getitem__, words), np.int32, len(words)))
+                good.append(flag)
+                held += len(words) + 1
+                if held >= CHUNK or i == batch.num_rows:
+                    ids.append(batch.column(0).slice(start, i - start))
+                    start = i
+                if held >= CHUNK:
                     yield out()
-                    found.clear()
-        yield out()
+                    codes, held = defaultdict(count().__next__), 0
+                    for kept in (ids, good, texts):
+                        kept.clear()
+        if texts:
+            yield out()
 
-    counts = docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size).select("word").collect()
-    return {bytes(r.word): i for i, r in enumerate(top, 2)}
+    names = ["ids", "good", "lengths", "words", "places", "n_all", "n_target", "starts_all", "starts_target"]
+    schema = StructType([StructField("ids", kind)])
+    for name in names[1:]:
+        schema.add(name, "binary" if name in names[:5] else "long")
+    return docs.mapInArrow(pack, schema).withColumn("chunk", F.monotonically_increasing_id())
 
 
-def losses(docs: DataFrame, target: np.ndarray, ids: dict[bytes, int], doc_id: str = "doc_id", text: str = "text", weight: float = 20.0) -> np.ndarray:
-    """The loss of every word after every other, in the target and in the background model.
+def _totals(chunks: DataFrame, count: object, ranges: int, least: int = 1) -> DataFrame:
+    """For each chunk and range of hashes, the totals of the chunk's own keys over all chunks, in the order of the keys.
 
-    ``target`` holds the ids of the target's documents. A pair's probability is
-    smoothed with that of its second word, which counts for ``weight`` observations.
+    ``count`` turns a row of ``chunks`` into sorted keys and rows of counts.
+    Keys with a first total below ``least`` get zeros. A row without a chunk
+    holds for each range how many keys are left, and the sums of the others.
     """
-    size = len(ids) + 2
-    sent = docs.sparkSession.sparkContext.broadcast((np.sort(target), ids))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, ids = sent.value
-        found: list[list[np.ndarray]] = [[], []]
-        held = 0
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {n: c[i].as_py() for n, c in zip(batch.schema.names, batch.columns) if n != "ids"}
+                keys, counts = count(row)
+                cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
+                found = [(row["chunk"], r, _steps(keys[a:b]), _bytes(counts[:, a:b])) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], ["chunk", "range", "keys", "counts"])
 
-        def out() -> Iterator[pa.RecordBatch]:
-            for good, parts in enumerate(found):
-                pair, n = np.unique(np.concatenate([*parts, np.empty(0, np.int64)]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n * good), pa.array(n)], ["pair", "target", "all"])
-                parts.clear()
+    def add(table: pa.Table) -> pa.Table:
+        parts = [_keys(k) for k in table["keys"].to_pylist()]
+        keys, place = np.unique(np.concatenate(parts), return_inverse=True)
+        counts = np.concatenate([_numbers(c).reshape(-1, len(k)) for c, k in zip(table["counts"].to_pylist(), parts)], axis=1)
+        sums = np.stack([np.bincount(place, c, len(keys)) for c in counts]).astype(np.int64)
+        rare = sums[0] < least
+        left = np.array([(~rare).sum(), *sums[:, rare].sum(1)])
+        sums[:, rare] = 0
+        ends = np.cumsum([len(k) for k in parts])
+        out = [_bytes(sums[:, place[e - len(k) : e]]) for e, k in zip(ends, parts)]
+        return pa.table({"chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()), "range": pa.array([table["range"][0].as_py()] * (len(out) + 1), pa.int32()), "totals": pa.array([*out, _bytes(left)], pa.binary())})
 
-        for batch in batches:
-            for i, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                at = 0 if i is None or not len(wanted) else int(np.searchsorted(wanted, i))
-                good = i is not None and at < len(wanted) and int(wanted[at]) == i
-                found[good].append(_pairs(value.as_py(), ids))
-                held += len(found[good][-1])
-                if held >= GATHERED:
-                    yield from out()
-                    held = 0
-        yield from out()
-
-    pairs = docs.select(doc_id, text).mapInArrow(count, "pair long, target long, all long").groupBy("pair").agg(F.sum("target").alias("target"), F.sum("all").alias("all"))
-    table = pairs.select(F.col("pair").cast("int"), F.col("target").cast("float"), F.col("all").cast("float")).toArrow()  # at most size ** 2 rows
-    tables = []
-    for name in ("target", "all"):
-        n = np.zeros(size * size, np.float32)
-        n[table["pair"].to_numpy()] = table[name].to_numpy()
-        n = n.reshape(size, size)
-        single = (n.sum(0) + 1) / (n.sum() + size)
-        tables.append(-np.log((n + weight * single) / (n.sum(1, keepdims=True) + weight)).ravel())
-    return np.stack(tables).astype(np.float32)
-
-
-def score(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str = "text", target_docs: int = 50_000, words: int = 2046) -> DataFrame:
+    return chunks.mapInArrow(deal, "chunk long, range int, keys binary, counts binary").groupBy("range").applyInArrow(add, TOTALS)
+
+
+def _by_chunk(totals: DataFrame, name: str) -> DataFrame:
+    return totals.filter("chunk is not null").groupBy("chunk").agg(F.transform(F.array_sort(F.collect_list(F.struct("range", "totals"))), lambda x: x["totals"]).alias(name))
+
+
+def _joined(parts: list[bytes], rows: int) -> np.ndarray:
+    return np.concatenate([_numbers(p).reshape(rows, -1) for p in parts], axis=1)
+
+
+def _sides(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lengths of a chunk's texts, then for each word its place and that of the word before it; a text's start is the place after the last."""
+    lengths, second = _numbers(row["lengths"]), _numbers(row["places"], np.int32)
+    first = np.roll(second, 1)
+    first[(np.cumsum(lengths) - lengths)[lengths > 0]] = int.from_bytes(row["words"][:8], "little") // 8
+    return lengths, first, second
+
+
+def _count_words(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """How often each word follows and is followed, in all texts and in the good ones."""
+    lengths, first, second = _sides(row)
+    words, good = _keys(row["words"]), np.repeat(_numbers(row["good"], bool), lengths)
+    return words, np.stack([np.bincount(x, minlength=len(words) + 1)[:-1] for x in (second, second[good], first, first[good])])
+
+
+def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys of a chunk's word pairs, the place of each word's pair among them, and the words' totals."""
+    _, first, second = _sides(row)
+    totals = _joined(row["word_totals"], 4) if row["word_totals"] else np.zeros((4, 0), np.int64)
+    named = np.append(np.where(totals[0] > 0, _keys(row["words"]), OTHER), START)
+    keys, place = np.unique((named[first] * np.uint64(0x9E3779B97F4A7C15) + named[second]) * np.uint64(0xD6E8FEB86659FD93), return_inverse=True)
+    return keys, place, totals
+
+
+def _count_pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    keys, place, _ = _pairs(row)
+    good = np.repeat(_numbers(row["good"], bool), _numbers(row["lengths"]))
+    return keys, np.stack([np.bincount(x, minlength=len(keys)) for x in (place, place[good])])
+
+
+def score(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str = "text", least: int = 5, weight: float = 20.0) -> DataFrame:
     """A row (doc_id, n_words, target_loss, background_loss, difference) for each row of ``docs``.
 
-    ``target`` has the column ``doc_id``; about ``target_docs`` of its ids,
-    drawn at random, make up the target. The vocabulary of ``words`` words
-    bounds both models, whatever the number of documents. Losses are means per
-    word; a text without a word, null ones included, has none (null).
+    ``target`` has the column ``doc_id``; all documents with one of its ids make
+    up the target. Words (A-Z in lower case) that occur fewer than ``least``
+    times in all documents count as one. A pair's probability is smoothed with
+    that of its second word, which counts for ``weight`` observations. Losses
+    are means per word; a text without a word, null ones included, has none (null).
+    The target's ids are broadcast, so that no text is shuffled.
     """
-    chosen = target.select(F.col(doc_id).cast("long").alias("id")).dropna().distinct()
-    share = min(1.0, target_docs / max(1, chosen.count()))
-    ids = vocabulary(docs, text, words)
-    drawn = chosen.filter(F.rand(11) < share).toArrow()["id"].to_numpy()
-    sent = docs.sparkSession.sparkContext.broadcast((losses(docs, drawn, ids, doc_id, text), ids))
+    good = target.select(F.col(doc_id).alias("good")).dropna().distinct()
+    flagged = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(good), F.col("id") == F.col("good"), "left")
+    chunks = stored(_pack(flagged.select("id", "text", F.col("good").isNotNull().alias("good"))), "chunks")
+    sizes = chunks.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n_all", "n_target", "starts_all", "starts_target"))).first()
+    ranges = max(RANGES, sizes[0] // RANGE)
+    chunks = chunks.drop("n_all", "n_target", "starts_all", "starts_target")
+    words = stored(_totals(chunks.drop("ids"), _count_words, ranges, least), "words")
+    left = np.sum([np.zeros(5, np.int64), *(_numbers(r.totals) for r in words.filter("chunk is null").select("totals").collect())], axis=0)
+    # Both uses take all columns of this, so that Spark shuffles it only once.
+    coded = chunks.join(_by_chunk(words, "word_totals"), "chunk", "left")
+    pairs = _by_chunk(_totals(coded, _count_pairs, ranges), "pair_totals")
     names = ("target_loss", "background_loss", "difference")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, ids = sent.value
         for batch in batches:
-            found = []
-            for value in batch.column(1):
-                pairs = _pairs(value.as_py(), ids)
-                a, b = (tables[:, pairs].mean(1, dtype=float).tolist()) if len(pairs) else (None, None)
-                found.append((len(pairs), a, b, None if a is None else a - b))
-            columns = [pa.array(c, k) for c, k in zip(zip(*found), (pa.int64(), *[pa.float64()] * 3))] if found else [pa.array([], pa.int64()), *[pa.array([], pa.float64())] * 3]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [doc_id, "n_words", *names])
+            for i in range(batch.num_rows):
+                row = {n: c[i].as_py() for n, c in zip(batch.schema.names, batch.columns) if n != "ids"}
+                lengths, first, second = _sides(row)
+                _, place, totals = _pairs(row)
+                totals = np.where(totals[0] > 0, totals, left[1:, None])
+                both = _joined(row["pair_totals"], 2) if row["pair_totals"] else np.zeros((2, 0), np.int64)
+                text, n = np.repeat(np.arange(len(lengths)), lengths), np.maximum(lengths, 1)
+                means = []
+                for k in (1, 0):
+                    single = (totals[k] + 1) / (sizes[k] + left[0] + 2)
+                    before = np.append(totals[2 + k], sizes[2 + k])
+                    loss = -np.log((both[k][place] + weight * single[second]) / (before[first] + weight))
+                    means.append(np.bincount(text, loss, len(lengths)) / n)
+                columns = [pa.array(m, mask=lengths == 0) for m in (*means, means[0] - means[1])]
+                yield pa.RecordBatch.from_arrays([batch.column("ids")[i].values, pa.array(lengths), *columns], [doc_id, "n_words", *names])
 
     schema = StructType([docs.schema[doc_id], StructField("n_words", LongType()), *(StructField(n, DoubleType()) for n in names)])
-    return docs.select(doc_id, text).mapInArrow(judge, schema)
+    return coded.join(pairs, "chunk", "left").mapInArrow(judge, schema)
 
 
 def relevance_job(spark: SparkSession, tables_dir: str) -> DataFrame:

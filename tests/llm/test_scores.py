@@ -30,7 +30,7 @@ def test_quality_of_odd_rows(spark):
 def test_losses_equal_a_plain_version(spark):
     texts = {1: "a b a b c", 2: "A b\tb rare", 3: None, 4: "", 5: "c c c a", 6: "a b"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = {r.doc_id: r for r in relevance.score(docs, docs.filter("doc_id in (1, 6)").select("doc_id"), words=3).collect()}
+    found = {r.doc_id: r for r in relevance.score(docs, docs.filter("doc_id in (1, 6)").select("doc_id"), least=2).collect()}
     seen = {i: ["^", *(w if w in "abc" else "?" for w in (t or "").lower().split())] for i, t in texts.items()}
 
     def loss(model, i):
@@ -47,6 +47,16 @@ def test_losses_equal_a_plain_version(spark):
     assert found[6].difference < found[5].difference
 
 
+def test_models_grow_with_the_documents(spark, monkeypatch):
+    """3,000 words that occur twice each all count for themselves, also when the documents fill many chunks."""
+    monkeypatch.setattr(relevance, "CHUNK", 500)
+    texts = [(i, " ".join(f"w{k}" for k in range(10 * i, 10 * i + 10))) for i in range(300)]
+    docs = spark.createDataFrame([*texts, *((i + 300, t) for i, t in texts)], "doc_id long, text string")
+    found = {r.doc_id: r for r in relevance.score(docs, docs.filter("doc_id < 150").select("doc_id"), least=2).collect()}
+    assert len(found) == 600 and all(r.n_words == 10 for r in found.values())
+    assert max(found[i].difference for i in range(300, 450)) < min(found[i].difference for i in range(450, 600))
+
+
 def test_relevance_of_odd_rows(spark):
     rows = spark.createDataFrame([(None, "a b"), (1, "a"), (1, "a")], "doc_id long, text string")
     assert relevance.score(rows, rows.limit(0)).count() == 3
