@@ -39,7 +39,11 @@ DIGIT = re.compile("[0-9]")
 #: High-recall patterns; all repeats are bounded, so that no text takes quadratic time.
 SPELT = re.compile(r"[\w.%+-]{1,64} ?(?:@|[\[(]at[\])]| at ) ?[\w-]{1,63}(?: ?(?:\.|[\[(]dot[\])]| dot ) ?[\w-]{1,63}){1,4}", re.ASCII | re.IGNORECASE)
 SPELT_SIGN = re.compile(r"@|[\[(]at[\])]|\bat [\w-]+ dot ", re.ASCII | re.IGNORECASE)
-NUMBER = re.compile(r"(?<![0-9])[+(]?[0-9][0-9 ()./:-]{5,28}[0-9](?![0-9])")
+NUMBERS = re.compile(r"[+(]?[0-9][0-9 ()./:-]{5,}+")
+GROUP = re.compile(r"[+(]?[0-9]++")
+#: Characters of the longest number, signs between its digits included.
+LONGEST = 31
+BESIDE = re.compile(r"([0-9]*)[ ()./:+-]{0,3}$"), re.compile(r"[ ()./:+-]{0,3}([0-9]*)")
 
 AROUND = 40
 WORDS = {
@@ -92,10 +96,18 @@ def candidates(text: str) -> list[Span]:
             low = max(0, sign.start() - 66)
             found += [("email", low + m.start(), low + m.end()) for m in SPELT.finditer(text[low : sign.end() + 200]) if low + m.start() <= sign.start() < low + m.end()]
     if DIGIT.search(text):
-        for m in NUMBER.finditer(text):
-            n = len(_digits(m[0]))
-            kinds = ["ip"] * (m[0].count(".") == 3 and n <= 12) + ["phone"] * (7 <= n <= 15) + ["card"] * (13 <= n <= 19)
-            found += [(kind, *m.span()) for kind in kinds]
+        for run in NUMBERS.finditer(text):
+            # Numbers may follow each other, so one may begin with any group of digits and end with any later one.
+            groups = [(m.start(), m.end(), len(m[0].lstrip("+("))) for m in GROUP.finditer(text, *run.span())]
+            for i, (start, _, _) in enumerate(groups):
+                n = 0
+                for _, end, more in groups[i:]:
+                    n += more
+                    if n > 19 or end - start > LONGEST:
+                        break
+                    if end - start >= 7:
+                        kinds = ["ip"] * (n <= 12 and text.count(".", start, end) == 3) + ["phone"] * (7 <= n <= 15) + ["card"] * (13 <= n <= 19)
+                        found += [(kind, start, end) for kind in kinds]
     return list(dict.fromkeys(found))
 
 
@@ -110,7 +122,7 @@ def features(text: str, span: Span) -> list[float]:
         *(kind == k for k in KINDS), len(inside), len(digits), len(groups), max(map(len, groups)), min(map(len, groups)), len(groups[0]),
         *(inside.count(c) for c in " -./:(@"), inside.startswith("+"), bool(digits) and luhn(digits), digits[:2] in ("19", "20"), bool(re.search(r"\bdot\b", inside)),
         max([int(g) for g in groups if g and len(g) < 5], default=0) > 255, edge(before[-1:]), edge(after[:1]),
-        *(bool(h.search(before)) for h in HINTS), sum("0" <= c <= "9" for c in before + after),
+        len(BESIDE[0].search(before)[1]), len(BESIDE[1].match(after)[1]), *(bool(h.search(before)) for h in HINTS), sum("0" <= c <= "9" for c in before + after),
     ]
 
 
@@ -156,11 +168,16 @@ def train(docs: DataFrame, text: str = "text", passages: int = 1000, examples: i
         passage = r.choice(around)
         cut = passage.find(" ", r.randrange(len(passage) + 1)) + 1
         start = cut + len(lead)
-        whole = passage[:cut] + lead + value + r.choice([" ", ". ", ", "]) + passage[cut:]
+        # Some numbers stand next to another one: a phone number before or after them, or a card's expiry date.
+        phone = f"{r.randint(200, 999)}-{r.randint(200, 999)}-{r.randint(1000, 9999)}"
+        ahead, beside = r.choice([("", "")] * 3 + [(phone + " ", ""), ("", " " + phone), ("", f" {r.randint(1, 12):02}/{r.randint(20, 39)}")]) if kind in ("card", "phone") else ("", "")
+        start += len(ahead)
+        whole = passage[:cut] + lead + ahead + value + beside + r.choice([" ", ". ", ", "]) + passage[cut:]
         for span in candidates(whole):
             if span[1] < start + len(value) and span[2] > start and span[0] == kind:
                 rows.append(features(whole, span))
-                truth.append(personal)
+                # Part of a number, or a number with some of the next one, is not what is looked for.
+                truth.append(personal and (kind in ("email", "ip") or span[1:] == (start, start + len(value))))
     x, y = np.array(rows, float), np.array(truth, float)
     trees = BoostedTrees().fit(x, y)
     apart = np.arange(len(x)) % 4 == 3

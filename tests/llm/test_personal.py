@@ -48,6 +48,13 @@ def test_added_spans(trained):
     assert found("order 4111111111111112 of 2024-05-06, version 10.2.300.4") == set()
 
 
+def test_numbers_next_to_each_other(trained):
+    # Numbers made up for the test.
+    found = lambda text: [text[a:b] for _, a, b, _ in personal.spans(text, *trained)]
+    assert found("paid with card 4111 1111 1111 1111 12/27 today") == ["4111 1111 1111 1111"]
+    assert found("call 212-555-1234 212-555-5678 today") == ["212-555-1234", "212-555-5678"]
+
+
 def test_unseen_examples(trained):
     trees, threshold = trained
     r, right, total = random.Random(99), 0, 0
