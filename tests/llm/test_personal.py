@@ -55,6 +55,12 @@ def test_numbers_next_to_each_other(trained):
     assert found("call 212-555-1234 212-555-5678 today") == ["212-555-1234", "212-555-5678"]
 
 
+def test_spelt_addresses_in_capitals():
+    # Addresses made up for the test.
+    for text in ("write to jane (AT) sample (DOT) com", "WRITE TO JANE AT SAMPLE DOT COM"):
+        assert any(kind == "email" and text[a:b].lower().startswith("jane") for kind, a, b in personal.candidates(text)), text
+
+
 def test_unseen_examples(trained):
     trees, threshold = trained
     r, right, total = random.Random(99), 0, 0
