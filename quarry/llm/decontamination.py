@@ -1,7 +1,7 @@
 """Finds benchmark items in documents, also with other numbers, names and units.
 
 Texts are reduced to templates: numbers, units after numbers and, in a second
-reading, capitalised words become typed placeholders. Windows of five words are
+reading, runs of capitalised words become typed placeholders. Windows of five words are
 joined by their hash. Where a document's windows line up with an item's, the
 values behind the placeholders must match one to one, so "Ann has 3 kg" fits
 "Bob has 5 lb" only if Ann stays Bob throughout.
@@ -27,6 +27,7 @@ WINDOW, LITERAL = 5, 2
 FILTER_BITS = 1 << 24
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 NUMBER = re.compile(r"\d[\d.,:/]*(st|nd|rd|th|s|k|m|%)?")
+ATTACHED = re.compile(r"(\d[\d.,:/]*)([a-z]+)")
 UNITS = frozenset(
     "mm cm m km inch inches foot feet ft yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons tonne tonnes "
     "ml l liter liters litre litres gallon gallons pint pints cup cups second seconds sec minute minutes min hour hours hr day days week weeks month months year years "
@@ -34,50 +35,59 @@ UNITS = frozenset(
 )
 RECORD = [("own", np.uint64), ("kind", np.uint64)]
 PLAIN, NUM, UNIT, NAME = range(4)
-WINDOWS = "pos int, hash long, slots array<long>"
+WINDOWS = "named long, pos int, hash long, slots array<long>"
 
 
 def _record(word: bytes) -> bytes:
-    """The hash of a word without the signs around it, and what it could be; nothing for signs alone."""
+    """The hash of a word without the signs around it, and what it could be; nothing for signs alone, and two records for a number with its unit."""
     word = EDGES.sub("", word.decode(errors="replace"))
     if not word:
         return b""
     low = word.lower()
+    own = lambda part: xxh64_intdigest(part.encode(errors="replace"))
+    both = ATTACHED.fullmatch(low)
+    if both and both[2] in UNITS:
+        return np.array([(own(EDGES.sub("", both[1])), NUM), (own(both[2]), UNIT)], RECORD).tobytes()
     kind = NUM if NUMBER.fullmatch(low) else UNIT if low in UNITS else NAME if word[0].isupper() else PLAIN
-    return np.array([(xxh64_intdigest(low.encode(errors="replace")), kind)], RECORD).tobytes()
+    return np.array([(own(low), kind)], RECORD).tobytes()
 
 
-def windows(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For both readings: positions, hashes and placeholder values of the windows with enough literal words."""
+def windows(text: str | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For both readings: whether names are placeholders, then positions, hashes and placeholder values of the windows with enough literal words."""
     words: WordRecords = per_worker("templates", lambda: WordRecords(_record, RECORD))
     found = words.of((text or "").encode(errors="replace").split())
     own, kind = found["own"], found["kind"]
-    n = len(own) - WINDOW + 1
-    if n < 1:
-        return
     number = kind == NUM
-    fixed = number | (kind == UNIT) & np.append(False, number[:-1])
-    for named in (False, True):
-        slot = fixed | (kind == NAME) if named else fixed
+    fixed = number | (kind == UNIT) & np.append(False, number[:-1])[: len(own)]
+    for named in (0, 1):
+        slot = fixed
+        if named:
+            name = kind == NAME
+            if not name.any():
+                return
+            # A run of names is one, however many words it has.
+            first = np.flatnonzero(~(name & np.append(False, name[:-1])))
+            own, kind, slot = np.add.reduceat(own, first), kind[first], (fixed | name)[first]
+        n = len(own) - WINDOW + 1
+        if n < 1:
+            continue
         code = np.where(slot, kind, own)
-        if named and not (kind == NAME).any():
-            return
         total, literal = np.zeros(n, np.uint64), np.zeros(n, np.int8)
         for i in range(WINDOW):
             total = total * np.uint64(0x9E3779B97F4A7C15) + code[i : i + n]
             literal += ~slot[i : i + n]
         total ^= total >> np.uint64(29)
         at = np.flatnonzero(literal >= LITERAL)
-        yield at, total[at], np.where(slot, own, np.uint64(0))
+        yield named, at, total[at], np.where(slot, own, np.uint64(0))
 
 
 def _rows(keys: list, text: str | None, among: np.ndarray | None = None) -> Iterator[tuple]:
-    for at, hashes, slots in windows(text):
+    for named, at, hashes, slots in windows(text):
         if among is not None:
             hit = among[(hashes % np.uint64(FILTER_BITS)).astype(np.int64)]
             at, hashes = at[hit], hashes[hit]
         for i, h in zip(at.tolist(), hashes.view(np.int64).tolist()):
-            yield *keys, i, h, slots[i : i + WINDOW].view(np.int64).tolist()
+            yield *keys, named, i, h, slots[i : i + WINDOW].view(np.int64).tolist()
 
 
 def _listed(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -91,14 +101,16 @@ def matches(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str
     """Rows (key, item_id, share) for each distinct text that holds an item; ``key`` is the text's :func:`text_key`.
 
     An item is found if at least ``share`` of its five-word windows are in the
-    text. Items with fewer than five words, or with too few literal ones, are
+    text, in one of the readings. That with placeholders for names counts only if
+    it has half as many windows as the plain one; fewer would fit other texts
+    too. Items with fewer than five words, or with too few literal ones, are
     never found; so are null and empty texts. Items with the same id count as one.
     """
 
     def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, value in zip(*(c.to_pylist() for c in batch.columns)):
-                yield from _listed(_rows([i], value), ["item", "pos", "hash", "slots"])
+                yield from _listed(_rows([i], value), ["item", "named", "pos", "hash", "slots"])
 
     wanted = items.select(F.col(item_id).cast("long"), item_text).dropna().dropDuplicates().mapInArrow(of_items, "item long, " + WINDOWS)
     among = np.zeros(FILTER_BITS, bool)
@@ -111,18 +123,20 @@ def matches(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str
         filled = np.unpackbits(sent.value).astype(bool)
         for batch in batches:
             for a, b, value in zip(batch.column(0), batch.column(1), batch.column(2)):
-                yield from _listed(_rows([a.as_py(), b.as_py()], value.as_py(), filled), ["a", "b", "pos", "hash", "slots"])
+                yield from _listed(_rows([a.as_py(), b.as_py()], value.as_py(), filled), ["a", "b", "named", "pos", "hash", "slots"])
 
     keyed = docs.filter(F.col(text).isNotNull()).select(text_key(F.col(text)).alias("key"), F.col(text).alias("text")).select("key.*", "text")
-    found = keyed.mapInArrow(of_texts, "a long, b long, " + WINDOWS).dropDuplicates(["a", "b", "pos", "hash"])
-    hits = found.withColumnRenamed("slots", "values").withColumnRenamed("pos", "at").join(wanted, "hash")
+    found = keyed.mapInArrow(of_texts, "a long, b long, " + WINDOWS).dropDuplicates(["a", "b", "named", "pos", "hash"])
+    hits = found.withColumnRenamed("slots", "values").withColumnRenamed("pos", "at").join(wanted, ["named", "hash"])
     pairs = F.filter(F.arrays_zip("slots", "values"), lambda x: x["slots"] != 0)
-    lined = hits.groupBy("a", "b", "item", (F.col("at") - F.col("pos")).alias("shift")).agg(F.collect_set("pos").alias("pos"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+    lined = hits.groupBy("a", "b", "item", "named", (F.col("at") - F.col("pos")).alias("shift")).agg(F.collect_set("pos").alias("pos"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     distinct = lambda side: F.size(F.array_distinct(F.col(f"pairs.{side}")))
     fitting = lined.filter((F.size("pairs") == distinct("slots")) & (F.size("pairs") == distinct("values")))
-    covered = fitting.select("a", "b", "item", F.explode("pos").alias("pos")).distinct().groupBy("a", "b", "item").count()
-    sizes = wanted.groupBy("item").agg(F.countDistinct("pos").alias("size"))
-    return covered.join(sizes, "item").withColumn("share", F.col("count") / F.col("size")).filter(F.col("share") >= share).select(F.struct("a", "b").alias("key"), F.col("item").alias("item_id"), "share")
+    covered = fitting.select("a", "b", "item", "named", F.explode("pos").alias("pos")).distinct().groupBy("a", "b", "item", "named").count()
+    size = lambda named: F.countDistinct(F.when(F.col("named") == named, F.col("pos")))
+    sizes = wanted.groupBy("item").agg(size(0).alias("plain"), size(1).alias("other")).withColumn("other", F.when(2 * F.col("other") >= F.col("plain"), F.col("other")))
+    shares = covered.join(sizes, "item").withColumn("share", F.col("count") / F.when(F.col("named") == 1, F.col("other")).otherwise(F.col("plain")))
+    return shares.filter(F.col("share") >= share).groupBy(F.struct("a", "b").alias("key"), F.col("item").alias("item_id")).agg(F.max("share").alias("share"))
 
 
 def without_items(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:

@@ -31,6 +31,11 @@ def test_reparameterised_items_are_found(spark):
     assert found(spark, [], [(1, ITEM)]) == []
 
 
+def test_longer_names_and_attached_units_are_found(spark):
+    rows = [(1, ITEM.replace("Mary", "Mary Ann").replace("Tom", "Juan de Souza".title()), "x"), (2, ITEM.replace("12 kg", "15kg"), "x"), (3, TEXTS[6], "x")]
+    assert found(spark, rows, [(1, ITEM)]) == [3]
+
+
 def test_every_verbatim_item_is_found_in_the_tables(spark):
     plain = lambda t: " ".join(t.lower().split())
     docs = [(r.doc_id, plain(r.text)) for r in spark.read.parquet(f"{SF_DIR}/documents.parquet").collect()]
