@@ -74,14 +74,14 @@ def judge(pages: DataFrame, url: str = "url", rules: dict[str, str] = RULES) ->
     Where no rule fits, the verdict is ``block`` if the URL's mean log ratio is
     below the middle between accepted and rejected URLs. That limit comes from
     a fifth of the hosts, which the models don't learn from. Null and empty
-    URLs have ratio 0. Every distinct URL is scored once. The table of
+    URLs have ratio 0. The models read the whole URL, the rules only host and path. Every distinct URL is scored once. The table of
     four-character sequences is broadcast: it has at most 36 ** 4 rows.
     """
     added = ("host", "path", "rule", "verdict", "ratio")
     pages = pages.drop(*(c for c in added if c != url))
     seen, score = free_name(pages, "seen"), free_name(pages, "ratio")
     host, path = parts(F.col(url))
-    ruled = pages.withColumns({"host": host, "path": path}).withColumn("rule", rule_for(F.col("host"), F.col("path"), rules)).withColumn(seen, F.concat("host", "path"))
+    ruled = pages.withColumns({"host": host, "path": path, seen: F.col(url)}).withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     fixed = reduce(lambda found, r: F.when(F.col("rule") == r[0], r[1]).otherwise(found), rules.items(), F.lit(None).cast("string"))
     apart = F.crc32(F.col("host").cast("binary")) % 5 == 0
     distinct = ruled.select(F.col(seen).alias("seen"), fixed.alias("fixed"), apart.alias("apart")).distinct()

@@ -67,6 +67,13 @@ def test_url_parts_and_rules(spark):
     assert urls.judge(pages.limit(0)).count() == 0
 
 
+def test_url_models_read_the_whole_url(spark):
+    seen = [f"https://a{i}.org/page?id=news{i}" for i in range(40)] + [f"https://b{i}.com/de/page?buy=pills{i}" for i in range(40)]
+    new = ["https://c.net/page?id=news", "https://c.net/page?buy=pills", "c.net/page?id=news", "c.net/page?buy=pills"]
+    got = {r.url: r.ratio for r in urls.judge(spark.createDataFrame([(u,) for u in [*seen, *new]], "url string")).collect()}
+    assert got[new[0]] > got[new[1]] and got[new[2]] > got[new[3]]
+
+
 def test_url_models_generalise(spark):
     random.seed(7)
     name = lambda: "".join(random.choices("abcdefgh", k=6))
