@@ -5,6 +5,7 @@ from quarry.functions.text import (
     blank_as,
     count_blank,
     extract,
+    extract_last,
     whole_number,
 )
 from quarry.functions.time import date_parts, days_between, parse_timestamp, parse_yearless
@@ -16,6 +17,7 @@ __all__ = [
     "date_parts",
     "days_between",
     "extract",
+    "extract_last",
     "parse_timestamp",
     "parse_yearless",
     "whole_number",

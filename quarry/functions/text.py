@@ -43,6 +43,15 @@ def extract(c: ColumnOrName, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract(_col(c), pattern, group)
 
 
+def extract_last(c: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """Capture group ``group`` of the last match of ``pattern``; '' when nothing matches.
+
+    Matches don't overlap: what the next one may start with belongs in a lookahead.
+    """
+    found = F.regexp_extract_all(_col(c), F.lit(pattern), F.lit(group))
+    return F.coalesce(F.try_element_at(found, F.lit(-1)), F.lit(""))
+
+
 def count_blank(c: ColumnOrName) -> Column:
     """Aggregate: number of rows whose value is the empty string (NULL is not blank)."""
     return F.count_if(_col(c) == F.lit(""))
