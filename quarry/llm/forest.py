@@ -10,7 +10,9 @@ and no task needs more than a stretch of an order at once.
 
 Signatures only propose links. A link counts if the texts' whole shingle sets
 are as alike as asked. Links within a group that is already connected would add
-nothing, so each stretch proposes forests of its best links, not all pairs.
+nothing, so each stretch proposes forests of its best links, not all pairs. A text
+may still be apart from a large group that holds one text just alike enough among
+thousands that are not quite. Such texts are compared with every text of the group.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ NEAREST, PREFIX = 64, 2
 STRETCH = 50_000
 #: How many forests of links a stretch proposes. None holds a link of another, so a wrong link in the first has substitutes.
 FORESTS = 2
+#: Texts of a group, and texts compared with them, that meet in one task.
+CELL = 2048
 
 _draw = np.random.default_rng(12)
 FACTORS = _draw.integers(1 << 62, 1 << 63, WIDTH, dtype=np.uint64) | np.uint64(1)
@@ -109,8 +113,11 @@ def spanning(label: np.ndarray, a: np.ndarray, b: np.ndarray, score: np.ndarray,
     return rank[chosen]
 
 
-def _candidates(sets: DataFrame, orders: range, least: int) -> DataFrame:
-    """Pairs (x, y) of neighbours in any of the sorted ``orders`` of the rows (no, root, marks) with ``least`` equal bytes and different roots."""
+def _candidates(sets: DataFrame, orders: range, least: int, close: int) -> DataFrame:
+    """Pairs (x, y) of neighbours in any of the sorted ``orders`` of the rows (no, root, marks) with ``least`` equal bytes and different roots.
+
+    With ``whole``, ``y`` is the root of a group in which ``x`` has a neighbour with ``close`` equal bytes.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,8 +146,11 @@ def _candidates(sets: DataFrame, orders: range, least: int) -> DataFrame:
             # The least place of each root stands for what is connected already; a text is there once per order.
             _, first, group = np.unique(root, return_index=True, return_inverse=True)
             kept = spanning(first[group], a, b, equal)
+            near = equal >= close
+            groups = np.unique(np.hstack([np.stack([no[x[near]], root[y[near]]]) for x, y in ((a, b), (b, a))]), axis=1)
             a, b = no[a[kept]], no[b[kept]]
-            return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["x", "y"])
+            pairs = np.hstack([np.sort(np.stack([a, b]), axis=0), groups])
+            return pa.RecordBatch.from_arrays([*map(pa.array, pairs), pa.array(np.arange(pairs.shape[1]) >= len(a))], ["x", "y", "whole"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -153,7 +163,7 @@ def _candidates(sets: DataFrame, orders: range, least: int) -> DataFrame:
             yield found(pa.Table.from_batches(held))
 
     placed = sets.mapInArrow(deal, "place int, marks binary, no long, root long")
-    return placed.repartitionByRange("place", "marks").sortWithinPartitions("place", "marks").mapInArrow(compare, "x long, y long").distinct()
+    return placed.repartitionByRange("place", "marks").sortWithinPartitions("place", "marks").mapInArrow(compare, "x long, y long, whole boolean").distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -173,6 +183,49 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, p
     return met.filter(alike("both")).select(F.col("x").alias("a"), F.col("y").alias("b"))
 
 
+def alike_sets(ones: list[np.ndarray], others: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """For each of ``ones`` that has a set among ``others`` with ``percent`` of their union in common: its place and that of the first such set."""
+    sizes = np.array([*map(len, ones)])
+    flat, owner = np.concatenate(ones), np.repeat(np.arange(len(ones)), sizes)
+    order = np.argsort(flat, kind="stable")
+    flat, owner, apart = flat[order], owner[order], np.ones(len(ones), bool)
+    for j, other in enumerate(others):
+        low, high = (np.searchsorted(flat, other, side) for side in ("left", "right"))
+        met = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())
+        common = np.bincount(owner[met], minlength=len(ones))
+        for i in np.flatnonzero(apart & (100 * common >= percent * (sizes + len(other) - common))):
+            apart[i] = False
+            yield int(i), j
+
+
+def _links_to_groups(pairs: DataFrame, rooted: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between each text ``x`` of ``pairs`` and the group of ``y``, if any text there is alike.
+
+    Of two groups, the texts of the smaller one are compared with all of the
+    larger one. Either side is dealt out in parts, and each two parts meet in a task.
+    """
+    groups = rooted.groupBy("root").agg(F.count("*").alias("n"))
+    sized = rooted.select("no", "root").join(groups, "root")
+    ends = [sized.select(F.col("no").alias(c), F.col("root").alias(f"root_{c}"), F.struct("n", "root").alias(f"size_{c}")) for c in "xy"]
+    asked = pairs.join(ends[0], "x").join(ends[1], "y").filter("root_x != root_y and size_x < size_y").select(F.col("x").alias("no"), F.col("root_y").alias("group")).distinct()
+    asked = stored(asked, "asked")
+    parts = asked.groupBy("group").agg(F.ceil(F.count("*") / CELL).cast("int").alias("askers")).join(groups.withColumnRenamed("root", "group"), "group").select("group", "askers", F.ceil(F.col("n") / CELL).cast("int").alias("members"))
+    part = lambda of: F.pmod(F.xxhash64("no"), F.col(of)).cast("int")
+    every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+    sides = asked.join(parts, "group").select("no", "group", F.lit(True).alias("asks"), part("askers").alias("i"), every("members").alias("j"))
+    sides = sides.union(rooted.select("no", F.col("root").alias("group")).join(parts, "group").select("no", "group", F.lit(False), every("askers"), part("members")))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        asks = rows["asks"].to_numpy()
+        no, sets = rows["no"].to_numpy(), [shingles(x.as_py(), size) for x in rows["text"]]
+        one, other = np.flatnonzero(asks), np.flatnonzero(~asks)
+        found = [*alike_sets([sets[i] for i in one], [sets[i] for i in other], percent)] if len(one) else []
+        return pa.table({"a": pa.array([no[one[i]] for i, _ in found], pa.int64()), "b": pa.array([no[other[j]] for _, j in found], pa.int64())})
+
+    named = sides.join(rooted.select("no", "first.*"), "no").join(texts, ["id", "a", "b"])
+    return named.select("no", "group", "asks", "i", "j", "text").groupBy("group", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, percent: int = 80) -> DataFrame:
     """A row (doc_id, n_shingles, component_id, kept) for each row of ``docs``.
 
@@ -188,12 +241,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = signed.filter(linkable).groupBy("c", "d").agg(F.min(F.struct("id", "a", "b")).alias("first"), F.first("marks").alias("marks"))
     sets = stored(sets.withColumn("no", F.monotonically_increasing_id()), "sets")
     texts = named.filter("id is not null").select("id", text_key(F.coalesce("text", F.lit(""))).alias("key"), "text").select("id", "key.*", "text")
-    rooted, links = sets.withColumn("root", F.col("no")), None
+    rooted = sets.withColumn("root", F.col("no"))
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+
+    def grown(new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        both = links.union(stored(new, "links"))
+        return both, sets.join(components(both).withColumnRenamed("node", "no"), "no", "left").withColumn("root", F.coalesce("root", "no"))
+
     for orders in ORDERS:
-        pairs = stored(_candidates(rooted.select("no", "root", "marks"), orders, WIDTH * (percent - 24) // 100), "candidates")
-        new = stored(_confirmed(pairs, sets, texts, shingle, percent), "links")
-        links = links.union(new) if links else new
-        rooted = sets.join(components(links).withColumnRenamed("node", "no"), "no", "left").withColumn("root", F.coalesce("root", "no"))
+        # Alike texts have at least this many equal bytes, but for one pair in some ten thousand.
+        pairs = stored(_candidates(rooted.select("no", "root", "marks"), orders, WIDTH * (percent - 24) // 100, WIDTH * (percent - 11) // 100), "candidates")
+        links, rooted = grown(_confirmed(pairs.filter("not whole"), sets, texts, shingle, percent))
+    links, rooted = grown(_links_to_groups(pairs.filter("whole").select("x", "y"), rooted, texts, shingle, percent))
     least = rooted.groupBy("root").agg(F.min("first.id").alias("component"))
     grouped = rooted.select("c", "d", "root").join(least, "root").select("c", "d", "component")
     found = signed.filter(linkable).join(grouped, ["c", "d"]).select("id", "n", "component")
