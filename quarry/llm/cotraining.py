@@ -1,8 +1,10 @@
 """Document quality by co-training a classifier of the text with one of the metadata.
 
-Both are logistic regressions. They start from the same labels; in each round
-either one labels the documents it is sure of for the other. Their calibrated
-probabilities are then combined for every document.
+Both weigh features by how often good and bad documents have them. They start
+from the same labels. In each round either one labels all documents that it is
+sure of, and the other counts these as well. The counts are summed up in Spark,
+so every document takes part, whatever their number. In the end the calibrated
+odds of both views are combined for every document.
 """
 
 from __future__ import annotations
@@ -15,50 +17,66 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from quarry.llm.common import free_name, stored, with_field
 from quarry.session import read_table
 
 BYTES = {"upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "symbol": b"#*$%&|<>{}[]=_~^\\", "mark": b"!?", "digit": b"0123456789", "stop": b".,;:"}
 OF_BYTE = np.array([[b in signs for signs in BYTES.values()] for b in range(256)], float)
-SOURCES = 64
+#: Numbered features of each kind: steps of a text's measures, words and pairs of words, and values of the metadata.
+SHAPES, WORDS, PAGES = 512, 1 << 16, 1 << 16
+STEPS = 32
+KINDS = np.cumsum([0, SHAPES, WORDS, PAGES])
 
 
-def text_view(text: str | None) -> list[float]:
-    """Shape of a text: lengths, repetition and shares of kinds of characters."""
+def shape_features(words: list[bytes], data: bytes) -> list[int]:
+    """Length, repetition and shares of kinds of characters, each as a step on a scale."""
+    n, different = len(words), len(set(words))
+    again = sum(map(bytes.__eq__, words, words[1:])) / n
+    shares = np.bincount(np.frombuffer(data, np.uint8), minlength=256) @ OF_BYTE / len(data)
+    scaled = [2 * np.log2(n), 2 * sum(map(len, words)) / n, 31 * different / n, 31 * different / n**0.8 / 3, *2.5 * np.log2(1 + 1000 * np.array([again, *shares]))]
+    return [i * STEPS + min(STEPS - 1, int(x)) for i, x in enumerate(scaled)]
+
+
+def text_features(text: str | None) -> bytes:
+    """The numbers of a text's features: its shape, then its distinct words and pairs of neighbouring words, A-Z in lower case."""
     data = (text or "").encode(errors="replace")
     words = data.split()
     if not words:
-        return [0.0] * (6 + len(BYTES))
-    n = len(words)
-    signs = np.bincount(np.frombuffer(data, np.uint8), minlength=256) @ OF_BYTE / len(data)
-    again = sum(map(bytes.__eq__, words, words[1:])) / n
-    return [1.0, np.log(n), sum(map(len, words)) / n / 10, len(set(words)) / n, len(set(words)) / n**0.8, again, *signs]
+        return np.array([SHAPES - 1], np.uint32).tobytes()
+    low = [*map(bytes.lower, words)]
+    hashes = np.fromiter(map(crc32, low), np.uint32, len(low))
+    pairs = hashes[:-1] * np.uint32(0x9E3779B1) + hashes[1:]
+    seen = np.unique(np.concatenate([hashes, pairs]) >> np.uint32(16))
+    return np.concatenate([np.array(shape_features(words, data), np.uint32), KINDS[1] + seen]).astype(np.uint32).tobytes()
 
 
-def metadata_view(source: str | None, lang: str | None, n_chars: int | None) -> list[float]:
-    """Source and language as numbered columns, and the length's order of magnitude."""
-    row = [0.0] * (2 * SOURCES + 12)
-    row[crc32((source or "").encode()) % SOURCES] = 1.0
-    row[SOURCES + crc32((lang or "").encode()) % SOURCES] = 1.0
-    row[2 * SOURCES + min(11, int(np.log2(max(1, n_chars or 0)) // 2))] = 1.0
-    return row
+def page_features(source: str | None, lang: str | None, n_chars: int | None) -> bytes:
+    """The numbers of a page's features: its source, its language and its length's order of magnitude."""
+    named = [f"source {source}", f"lang {lang}", f"length {int(np.log2(max(1, n_chars or 0)))}"]
+    return np.array([KINDS[2] + crc32(x.encode(errors="replace")) % PAGES for x in named], np.uint32).tobytes()
 
 
 @dataclass
 class View:
-    """A logistic regression over standardised features and their squares, with a calibrated margin."""
+    """A weight for each feature, and how much the sums of a document's shape, words and metadata count."""
 
-    mean: np.ndarray
-    spread: np.ndarray
     weights: np.ndarray
-    scale: float = 1.0
-    shift: float = 0.0
+    scale: np.ndarray
 
-    def margin(self, x: np.ndarray) -> np.ndarray:
-        z = np.clip((x - self.mean) / self.spread, -8, 8)
-        return self.scale * (np.hstack([np.ones((len(z), 1)), z, z * z]) @ self.weights) + self.shift
+    def sums(self, features: list[bytes]) -> np.ndarray:
+        """For each document 1, then per kind of feature the weights' sum; for words their mean, as texts differ in length."""
+        sizes = np.array([len(f) // 4 for f in features])
+        flat = np.frombuffer(b"".join(features), np.uint32)
+        row = np.repeat(np.arange(len(features)), sizes)
+        kind = np.searchsorted(KINDS, flat, side="right") - 1
+        found = np.bincount(row * 3 + kind, self.weights[flat], 3 * len(features)).reshape(-1, 3)
+        found[:, 1] /= np.maximum(1, np.bincount(row, kind == 1, len(features)) / 20)
+        return np.hstack([np.ones((len(features), 1)), found])
+
+    def margin(self, features: list[bytes]) -> np.ndarray:
+        return self.sums(features) @ self.scale
 
 
 def _newton(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
@@ -69,84 +87,102 @@ def _newton(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
     return w
 
 
-def _view(x: np.ndarray, y: np.ndarray) -> View:
-    mean, spread = x.mean(0), x.std(0) + 1e-6
-    view = View(mean, spread, np.zeros(2 * x.shape[1] + 1))
-    z = np.clip((x - mean) / spread, -8, 8)
-    view.weights = _newton(np.hstack([np.ones((len(z), 1)), z, z * z]), y, 1.0)
+def fitted(counts: np.ndarray, documents: np.ndarray, features: list[bytes], good: np.ndarray) -> View:
+    """A view from its features' counts among bad and good ``documents``, calibrated on labelled ones that aren't among these."""
+    shares = (counts + 1.0) / (documents[:, None] + 2.0)
+    view = View(np.log(shares[1]) - np.log(shares[0]), np.zeros(4))
+    view.weights[counts.sum(0) == 0] = 0.0
+    view.scale = _newton(view.sums(features), good, 0.1)
     return view
 
 
-def cotrain(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = 4, sure: float = 0.97, share: float = 0.2) -> tuple[View, View, float]:
-    """Both views, and the log odds of a good document.
+def _count(rows: DataFrame, columns: tuple[str, str], truth: str, apart: str, views: list[View] | None, sure: float) -> tuple[np.ndarray, np.ndarray]:
+    """For both views: how many bad and good documents have each feature, and how many there are.
 
-    ``labels`` is 0 or 1, or negative where unknown. A round hands over at most
-    ``share`` of the unlabelled rows per class. Every fourth labelled row is
-    kept for the calibration.
+    A document without a label counts for a view if the other one is ``sure`` of it.
     """
-    known = np.flatnonzero(labels >= 0)
-    apart, taught = known[3::4], np.setdiff1d(known, known[3::4])
-    own = [labels.astype(float).copy() for _ in views]
-    for y in own:
-        y[apart] = -1
-    most = int(share * (labels < 0).sum()) + 1
-    for _ in range(rounds):
-        margins = [_view(x[y >= 0], y[y >= 0]).margin(x) for x, y in zip(views, own)]
-        for margin, other in zip(margins, own[::-1]):
-            free = (labels < 0) & (other < 0)
-            for sign in (-1, 1):
-                good = np.flatnonzero(free & (sign * margin > np.log(sure / (1 - sure))))
-                other[good[np.argsort(-sign * margin[good])][:most]] = sign > 0
-    final = [_view(x[y >= 0], y[y >= 0]) for x, y in zip(views, own)]
-    held = apart if len(apart) else taught
-    for view, x in zip(final, views):
-        w = _newton(np.stack([view.margin(x[held]), np.ones(len(held))], 1), labels[held], 0.1)
-        view.scale, view.shift = float(max(w[0], 0)), float(w[1])
-    good = (labels[held].sum() + 1) / (len(held) + 2)
-    return *final, float(np.log(good / (1 - good)))
-
-
-def score(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", metadata: tuple[str, str, str] = ("source", "lang", "n_chars"), quality: str = "quality", sample: int = 6000, to: str = "score") -> DataFrame:
+    sent = rows.sparkSession.sparkContext.broadcast(views)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        limit, sums, whole = np.log(sure / (1 - sure)), np.zeros((2, 2, KINDS[-1]), np.int64), np.zeros((2, 2), np.int64)
+        for batch in batches:
+            known = batch.column(truth).fill_null(-1).to_numpy(zero_copy_only=False)
+            features = [batch.column(c).to_pylist() for c in columns]
+            for k in (0, 1):
+                label = known.copy()
+                if sent.value and batch.num_rows:
+                    margin = sent.value[1 - k].margin(features[1 - k])
+                    label = np.where(known >= 0, known, np.where(margin > limit, 1, np.where(margin < -limit, 0, -1)))
+                label[batch.column(apart).to_numpy(zero_copy_only=False)] = -1
+                for good in (0, 1):
+                    at = np.flatnonzero(label == good)
+                    sums[k, good] += np.bincount(np.frombuffer(b"".join(features[k][i] for i in at), np.uint32), minlength=KINDS[-1])
+                    whole[k, good] += len(at)
+        view, good, feature = np.nonzero(sums)
+        # The number of documents stands after the last feature.
+        ends = np.indices((2, 2)).reshape(2, -1)
+        columns_ = np.append(view, ends[0]), np.append(good, ends[1]), np.append(feature, [KINDS[-1]] * 4), np.append(sums[view, good, feature], whole.ravel())
+        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns_], ["view", "good", "feature", "n"])
+
+    found = rows.select(*columns, truth, apart).mapInArrow(count, "view long, good long, feature long, n long")
+    table = found.groupBy("view", "good", "feature").agg(F.sum("n").alias("n")).toArrow()
+    sums = np.zeros((2, 2, KINDS[-1] + 1), np.int64)
+    sums[tuple(table[c].to_numpy() for c in ("view", "good", "feature"))] = table["n"].to_numpy()
+    return sums[:, :, :-1], sums[:, :, -1]
+
+
+def score(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", metadata: tuple[str, str, str] = ("source", "lang", "n_chars"), quality: str = "quality", sample: int = 6000, rounds: int = 3, sure: float = 0.97, to: str = "score") -> DataFrame:
     """``docs`` without its text, and with the probability ``to`` that a document is good.
 
-    The classifiers are fitted on about ``sample`` labelled and as many
-    unlabelled rows, drawn at random; only their features reach the Spark
-    driver. Without labels of both classes, every document gets 0.5.
+    All labelled documents teach both views, but for about ``sample`` or a quarter
+    of them, if that is less; these calibrate the views. Then all documents without a
+    label take part in each of the ``rounds``. Of several labels for one id the
+    majority counts. Null and empty texts are a kind of their own, null metadata
+    a value like others, and repeated rows get equal results. Without enough
+    labels of both classes, every document gets 0.5.
     """
-    column = free_name(docs, "features")
-    reduced = docs.drop(*(c for c in (to,) if c != text))
+    names = [free_name(docs, n) for n in ("text_features", "page_features", "good", "apart", "known")]
+    reduced = docs.drop(*(c for c in (to,) if c not in (text, doc_id, *metadata)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index(text)
-            found = pa.array([text_view(x.as_py()) for x in batch.column(at)], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([c for i, c in enumerate(batch.columns) if i != at] + [found], [n for n in batch.schema.names if n != text] + [column])
-
-    schema = with_field(reduced.drop(text), column, DoubleType())
-    measured = stored(reduced.mapInArrow(measure, ", ".join(f"`{f.name}` {f.dataType.simpleString() if f.name != column else 'array<double>'}" for f in schema)), "features")
-    truth = labels.filter(F.col(quality).isNotNull() & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("id")).agg((F.avg(quality) >= 0.5).cast("int").alias("good"))
-    rows = measured.select(F.col(doc_id).alias("id"), *(F.col(m).alias(n) for m, n in zip(metadata, ("source", "lang", "n_chars"))), F.col(column).alias("x")).join(truth, "id", "left")
-    sizes = rows.agg(F.count("good"), F.count("*")).first()
-    share = F.when(F.col("good").isNotNull(), sample / max(1, sizes[0])).otherwise(sample / max(1, sizes[1] - sizes[0]))
-    drawn = rows.filter(F.rand(3) < share).select("source", "lang", "n_chars", "x", F.coalesce("good", F.lit(-1)).alias("good")).toArrow().to_pandas()
-    known = drawn.good[drawn.good >= 0]
-    if known.nunique() < 2 or len(known) < 8:
-        return measured.drop(column).withColumn(to, F.lit(0.5))
-    other = np.array([metadata_view(*r) for r in zip(drawn.source, drawn.lang, drawn.n_chars.fillna(0))])
-    sent = docs.sparkSession.sparkContext.broadcast(cotrain((np.stack(drawn.x), other), drawn.good.to_numpy()))
+            get = lambda name: batch.column(batch.schema.get_field_index(name))
+            content = pa.array([text_features(x.as_py()) for x in get(text)], pa.binary())
+            page = pa.array([page_features(*r) for r in zip(*(get(m).to_pylist() for m in metadata))], pa.binary())
+            kept = [n for n in batch.schema.names if n != text]
+            yield pa.RecordBatch.from_arrays([*map(get, kept), content, page], [*kept, *names[:2]])
+
+    schema = StructType([*reduced.drop(text).schema, *(StructField(n, BinaryType()) for n in names[:2])])
+    known = labels.filter(F.col(quality).isNotNull() & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias(names[4])).agg((F.avg(quality) >= 0.5).cast("int").alias(names[2]))
+    n_known = known.count()
+    share = min(0.25, sample / max(1, n_known))
+    known = known.withColumn(names[3], F.pmod(F.xxhash64(names[4]), F.lit(1 << 20)) < share * (1 << 20))
+    joined = reduced.mapInArrow(measure, schema).join(known, F.col(doc_id) == F.col(names[4]), "left")
+    rows = stored(joined.drop(names[4]).fillna(False, [names[3]]), "features")
+    held = rows.filter(names[3]).select(*names[:3]).toArrow()
+    good = held[names[2]].to_numpy().astype(float)
+    clean = rows.drop(*names[:4])
+    if len(set(good)) < 2:
+        return clean.withColumn(to, F.lit(0.5))
+    views = None
+    for _ in range(rounds + 1):
+        counts, documents = _count(rows, tuple(names[:2]), names[2], names[3], views, sure)
+        if not documents.all():
+            return clean.withColumn(to, F.lit(0.5))
+        views = [fitted(c, n, held[name].to_pylist(), good) for c, n, name in zip(counts, documents, names)]
+    prior = np.log((good.sum() + 1) / (len(good) - good.sum() + 1))
+    sent = docs.sparkSession.sparkContext.broadcast((views, prior))
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content, page, prior = sent.value
+        (content, page), prior = sent.value
         for batch in batches:
             if batch.num_rows:
                 get = lambda name: batch.column(batch.schema.get_field_index(name))
-                x = get(column).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-                y = np.array([metadata_view(*r) for r in zip(*(get(m).to_pylist() for m in metadata))])
-                odds = content.margin(x) + page.margin(y) - prior
-                kept = [n for n in batch.schema.names if n != column]
+                odds = content.margin(get(names[0]).to_pylist()) + page.margin(get(names[1]).to_pylist()) - prior
+                kept = [n for n in batch.schema.names if n not in (*names[:4], to)]
                 yield pa.RecordBatch.from_arrays([*map(get, kept), pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))], [*kept, to])
 
-    return measured.mapInArrow(combine, with_field(measured.drop(column), to, DoubleType()))
+    return rows.mapInArrow(combine, with_field(clean.drop(to), to, DoubleType()))
 
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:

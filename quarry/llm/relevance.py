@@ -1,9 +1,11 @@
 """Scores documents by how much better a target model predicts them than a background model.
 
 Both are word-pair models over one vocabulary, all words that occur often
-enough. The background model counts every document, the target model every
-good one. A document's score is the mean difference of the two losses per
-word: the lower, the more it resembles the target.
+enough. The target model counts the target's documents, the background model
+others, drawn at random until there is as much text on either side. A document's
+score is the mean difference of the two losses per word: the lower, the more it
+resembles the target. What a document itself added to a model is taken out
+before that model judges it, so that belonging to the target is no advantage.
 
 Vocabulary and pair counts grow with the documents, so no process holds them
 whole. Documents are packed into chunks. A chunk sends each of its words, and
@@ -22,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from quarry.llm.common import stored
@@ -32,7 +34,7 @@ from quarry.session import read_table
 OTHER, START = np.uint64(0), np.uint64(1)
 #: Words of a chunk, and of all documents for each range of hashes; there are at least so many ranges.
 CHUNK, RANGE, RANGES = 500_000, 4_000_000, 256
-TOTALS = "chunk long, range int, totals binary"
+TOTALS = "chunk long, range int, totals binary, rest array<long>"
 
 
 def _bytes(values: np.ndarray) -> bytes:
@@ -57,26 +59,23 @@ def _keys(data: bytes) -> np.ndarray:
 
 
 def _pack(docs: DataFrame) -> DataFrame:
-    """Chunks of the rows (id, text, good): the sorted hashes of their words, and every text as places among these."""
+    """Chunks of the rows (id, text): the ids and lengths, the sorted hashes of all words, and every text as places among these."""
     kind = ArrayType(docs.schema["id"].dataType)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, ids, good, texts, held = defaultdict(count().__next__), [], [], [], 0
+        codes, ids, texts, held = defaultdict(count().__next__), [], [], 0
 
         def out() -> pa.RecordBatch:
             words, place = np.unique(np.fromiter(map(xxh64_intdigest, codes), np.uint64, len(codes)), return_inverse=True)
-            lengths, flags = np.array([*map(len, texts)], np.int64), np.array(good, bool)
-            whole = pa.concat_arrays(ids)
-            n = [len(flags), lengths.sum(), lengths[flags].sum(), (lengths > 0).sum(), (lengths[flags] > 0).sum()]
-            columns = [pa.ListArray.from_arrays([0, len(whole)], whole), *([x] for x in (_bytes(flags), _bytes(lengths), _steps(words), _bytes(place.astype(np.int32)[np.concatenate(texts)])))]
-            return pa.RecordBatch.from_arrays([columns[0], *(pa.array(c, pa.binary()) for c in columns[1:]), *(pa.array([int(x)], pa.int64()) for x in n[1:])], names)
+            lengths, whole = np.array([*map(len, texts)], np.int32), pa.concat_arrays(ids)
+            lists = [pa.ListArray.from_arrays([0, len(x)], x) for x in (whole, pa.array(lengths))]
+            return pa.RecordBatch.from_arrays([*lists, *(pa.array([x], pa.binary()) for x in (_steps(words), _bytes(place.astype(np.int32)[np.concatenate(texts)])))], ["ids", "lengths", "words", "places"])
 
         for batch in batches:
             start = 0
-            for i, (value, flag) in enumerate(zip(batch.column(1), batch.column(2).to_pylist()), 1):
+            for i, value in enumerate(batch.column(1), 1):
                 words = (value.as_py() or "").encode(errors="replace").lower().split()
                 texts.append(np.fromiter(map(codes.__getitem__, words), np.int32, len(words)))
-                good.append(flag)
                 held += len(words) + 1
                 if held >= CHUNK or i == batch.num_rows:
                     ids.append(batch.column(0).slice(start, i - start))
@@ -84,24 +83,40 @@ def _pack(docs: DataFrame) -> DataFrame:
                 if held >= CHUNK:
                     yield out()
                     codes, held = defaultdict(count().__next__), 0
-                    for kept in (ids, good, texts):
-                        kept.clear()
+                    ids.clear()
+                    texts.clear()
         if texts:
             yield out()
 
-    names = ["ids", "good", "lengths", "words", "places", "n_all", "n_target", "starts_all", "starts_target"]
-    schema = StructType([StructField("ids", kind)])
-    for name in names[1:]:
-        schema.add(name, "binary" if name in names[:5] else "long")
+    schema = StructType([StructField("ids", kind), StructField("lengths", ArrayType(IntegerType())), StructField("words", BinaryType()), StructField("places", BinaryType())])
     return docs.mapInArrow(pack, schema).withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _totals(chunks: DataFrame, count: object, ranges: int, least: int = 1) -> DataFrame:
+def _roles(chunks: DataFrame, target: DataFrame) -> tuple[DataFrame, list[int], list[int]]:
+    """Which texts of each chunk teach the target and which the background model, and both models' numbers of words and of texts with a word.
+
+    The larger side is thinned out at random, by whole texts, to the length of the other.
+    """
+    texts = chunks.select("chunk", F.posexplode(F.arrays_zip("ids", "lengths")).alias("at", "doc")).select("chunk", "at", F.col("doc.ids").alias("id"), F.col("doc.lengths").alias("n"))
+    flagged = texts.join(target, "id", "left").select("chunk", "at", "n", F.col("good").isNotNull().alias("good"))
+    sizes = {r.good: r.n or 0 for r in flagged.groupBy("good").agg(F.sum("n").alias("n")).collect()}
+    least = min(sizes.get(side, 0) for side in (True, False)) or sum(sizes.values())
+    drawn = F.pmod(F.xxhash64("chunk", "at"), F.lit(1 << 30)) / (1 << 30)
+    teaches = drawn < F.when(F.col("good"), least / max(1, sizes.get(True, 0))).otherwise(least / max(1, sizes.get(False, 0)))
+    sides = {"target": F.col("good") & teaches, "background": ~F.col("good") & teaches}
+    sums = [F.sum(F.when(side, x).otherwise(0)) for x in (F.col("n"), (F.col("n") > 0).cast("int")) for side in sides.values()]
+    # Stored, so that Spark knows its size and copies it to the chunks if that is small.
+    roles = stored(flagged.groupBy("chunk").agg(*(F.collect_list(F.when(side, F.col("at"))).alias(name) for name, side in sides.items()), F.array(*sums).alias("sums")), "roles")
+    words_and_starts = [x or 0 for x in roles.agg(*(F.sum(F.col("sums")[i]) for i in range(4))).first()]
+    return roles.drop("sums"), words_and_starts[:2], words_and_starts[2:]
+
+
+def _totals(chunks: DataFrame, count: object, ranges: int, least: int = 0) -> DataFrame:
     """For each chunk and range of hashes, the totals of the chunk's own keys over all chunks, in the order of the keys.
 
     ``count`` turns a row of ``chunks`` into sorted keys and rows of counts.
-    Keys with a first total below ``least`` get zeros. A row without a chunk
-    holds for each range how many keys are left, and the sums of the others.
+    Keys with a first total below ``least`` get zeros. For each range, one row
+    without a chunk holds in ``rest`` how many keys are left, and the sums of the others.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +139,7 @@ def _totals(chunks: DataFrame, count: object, ranges: int, least: int = 1) -> Da
         sums[:, rare] = 0
         ends = np.cumsum([len(k) for k in parts])
         out = [_bytes(sums[:, place[e - len(k) : e]]) for e, k in zip(ends, parts)]
-        return pa.table({"chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()), "range": pa.array([table["range"][0].as_py()] * (len(out) + 1), pa.int32()), "totals": pa.array([*out, _bytes(left)], pa.binary())})
+        return pa.table({"chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()), "range": pa.array([table["range"][0].as_py()] * (len(out) + 1), pa.int32()), "totals": pa.array([*out, None], pa.binary()), "rest": pa.array([*[None] * len(out), left], pa.list_(pa.int64()))})
 
     return chunks.mapInArrow(deal, "chunk long, range int, keys binary, counts binary").groupBy("range").applyInArrow(add, TOTALS)
 
@@ -137,25 +152,28 @@ def _joined(parts: list[bytes], rows: int) -> np.ndarray:
     return np.concatenate([_numbers(p).reshape(rows, -1) for p in parts], axis=1)
 
 
-def _sides(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lengths of a chunk's texts, then for each word its place and that of the word before it; a text's start is the place after the last."""
-    lengths, second = _numbers(row["lengths"]), _numbers(row["places"], np.int32)
+def _sides(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lengths of a chunk's texts, which of them teach either model, then for each word its place and that of the word before it; a text's start is the place after the last."""
+    lengths, second = np.array(row["lengths"], np.int64), _numbers(row["places"], np.int32)
     first = np.roll(second, 1)
     first[(np.cumsum(lengths) - lengths)[lengths > 0]] = int.from_bytes(row["words"][:8], "little") // 8
-    return lengths, first, second
+    teaches = np.zeros((2, len(lengths)), np.int64)
+    for side, name in zip(teaches, ("target", "background")):
+        side[row[name] or []] = 1
+    return lengths, teaches, first, second
 
 
 def _count_words(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    """How often each word follows and is followed, in all texts and in the good ones."""
-    lengths, first, second = _sides(row)
-    words, good = _keys(row["words"]), np.repeat(_numbers(row["good"], bool), lengths)
-    return words, np.stack([np.bincount(x, minlength=len(words) + 1)[:-1] for x in (second, second[good], first, first[good])])
+    """How often each word occurs in all texts, then how often in those of either model, then how often it is followed there."""
+    lengths, teaches, first, second = _sides(row)
+    words, taught = _keys(row["words"]), np.repeat(teaches, lengths, axis=1) > 0
+    return words, np.stack([np.bincount(x, minlength=len(words) + 1)[:-1] for x in (second, *(x[t] for x in (second, first) for t in taught))])
 
 
 def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted keys of a chunk's word pairs, the place of each word's pair among them, and the words' totals."""
-    _, first, second = _sides(row)
-    totals = _joined(row["word_totals"], 4) if row["word_totals"] else np.zeros((4, 0), np.int64)
+    _, _, first, second = _sides(row)
+    totals = _joined(row["word_totals"], 5) if row["word_totals"] else np.zeros((5, 0), np.int64)
     named = np.append(np.where(totals[0] > 0, _keys(row["words"]), OTHER), START)
     keys, place = np.unique((named[first] * np.uint64(0x9E3779B97F4A7C15) + named[second]) * np.uint64(0xD6E8FEB86659FD93), return_inverse=True)
     return keys, place, totals
@@ -163,8 +181,14 @@ def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _count_pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
     keys, place, _ = _pairs(row)
-    good = np.repeat(_numbers(row["good"], bool), _numbers(row["lengths"]))
-    return keys, np.stack([np.bincount(x, minlength=len(keys)) for x in (place, place[good])])
+    lengths, teaches, _, _ = _sides(row)
+    return keys, np.stack([np.bincount(place[t], minlength=len(keys)) for t in np.repeat(teaches, lengths, axis=1) > 0])
+
+
+def _own(text: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """For each word: how often its ``value`` occurs in the same text."""
+    _, place, times = np.unique(text * (value.max(initial=0) + 1) + value, return_inverse=True, return_counts=True)
+    return times[place]
 
 
 def score(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str = "text", least: int = 5, weight: float = 20.0) -> DataFrame:
@@ -175,16 +199,16 @@ def score(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str
     times in all documents count as one. A pair's probability is smoothed with
     that of its second word, which counts for ``weight`` observations. Losses
     are means per word; a text without a word, null ones included, has none (null).
-    The target's ids are broadcast, so that no text is shuffled.
+    A model without text gives all words the same loss. Repeated rows stay and
+    count as texts of their own.
     """
-    good = target.select(F.col(doc_id).alias("good")).dropna().distinct()
-    flagged = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(good), F.col("id") == F.col("good"), "left")
-    chunks = stored(_pack(flagged.select("id", "text", F.col("good").isNotNull().alias("good"))), "chunks")
-    sizes = chunks.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n_all", "n_target", "starts_all", "starts_target"))).first()
-    ranges = max(RANGES, sizes[0] // RANGE)
-    chunks = chunks.drop("n_all", "n_target", "starts_all", "starts_target")
+    good = target.select(F.col(doc_id).alias("id"), F.lit(True).alias("good")).dropna().distinct()
+    packed = stored(_pack(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))), "chunks")
+    roles, sizes, starts = _roles(packed, good)
+    chunks = packed.join(roles, "chunk", "left")
+    ranges = max(RANGES, sum(sizes) // RANGE)
     words = stored(_totals(chunks.drop("ids"), _count_words, ranges, least), "words")
-    left = np.sum([np.zeros(5, np.int64), *(_numbers(r.totals) for r in words.filter("chunk is null").select("totals").collect())], axis=0)
+    known, *rare = (x or 0 for x in words.agg(*(F.sum(F.col("rest")[i]) for i in range(6))).first())
     # Both uses take all columns of this, so that Spark shuffles it only once.
     coded = chunks.join(_by_chunk(words, "word_totals"), "chunk", "left")
     pairs = _by_chunk(_totals(coded, _count_pairs, ranges), "pair_totals")
@@ -194,16 +218,21 @@ def score(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {n: c[i].as_py() for n, c in zip(batch.schema.names, batch.columns) if n != "ids"}
-                lengths, first, second = _sides(row)
+                lengths, teaches, first, second = _sides(row)
                 _, place, totals = _pairs(row)
-                totals = np.where(totals[0] > 0, totals, left[1:, None])
                 both = _joined(row["pair_totals"], 2) if row["pair_totals"] else np.zeros((2, 0), np.int64)
+                # Rare words share the place after all others, and texts start at the one after that.
+                other = totals.shape[1]
+                shared = np.append(np.where(totals[0] > 0, np.arange(other), other), other + 1)
+                first, second = shared[first], shared[second]
                 text, n = np.repeat(np.arange(len(lengths)), lengths), np.maximum(lengths, 1)
+                own = [_own(text, x) for x in (place, first, second)]
                 means = []
-                for k in (1, 0):
-                    single = (totals[k] + 1) / (sizes[k] + left[0] + 2)
-                    before = np.append(totals[2 + k], sizes[2 + k])
-                    loss = -np.log((both[k][place] + weight * single[second]) / (before[first] + weight))
+                for k in (0, 1):
+                    pair, before, single = (x * teaches[k][text] for x in own)
+                    followed, seen = (np.append(totals[at + k], [rare[at + k], starts[k]]) for at in (3, 1))
+                    alone = (seen[second] - single + 1) / (sizes[k] - (lengths * teaches[k])[text] + known + 2)
+                    loss = -np.log((both[k][place] - pair + weight * alone) / (followed[first] - before + weight))
                     means.append(np.bincount(text, loss, len(lengths)) / n)
                 columns = [pa.array(m, mask=lengths == 0) for m in (*means, means[0] - means[1])]
                 yield pa.RecordBatch.from_arrays([batch.column("ids")[i].values, pa.array(lengths), *columns], [doc_id, "n_words", *names])

@@ -1,8 +1,10 @@
 """Quality and relevance scores: held-out accuracy, a plain version of the losses, and odd rows."""
 
 import math
+import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from quarry.llm import cotraining, relevance
 from tests.support import ODD_DIR, SF_DIR
@@ -28,13 +30,13 @@ def test_quality_of_odd_rows(spark):
 
 
 def test_losses_equal_a_plain_version(spark):
-    texts = {1: "a b a b c", 2: "A b\tb rare", 3: None, 4: "", 5: "c c c a", 6: "a b"}
+    texts = {1: "a b a b c", 2: "A b\tb rare", 3: None, 4: "", 5: "c c a", 6: "a b"}  # seven words in the target, seven outside
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: r for r in relevance.score(docs, docs.filter("doc_id in (1, 6)").select("doc_id"), least=2).collect()}
     seen = {i: ["^", *(w if w in "abc" else "?" for w in (t or "").lower().split())] for i, t in texts.items()}
 
     def loss(model, i):
-        pairs = [p for d in model for p in zip(seen[d], seen[d][1:])]
+        pairs = [p for d in model if d != i for p in zip(seen[d], seen[d][1:])]
         single = lambda w: (sum(b == w for _, b in pairs) + 1) / (len(pairs) + 5)
         p = lambda a, b: (pairs.count((a, b)) + 20 * single(b)) / (sum(x == a for x, _ in pairs) + 20)
         return np.mean([-math.log(p(a, b)) for a, b in zip(seen[i], seen[i][1:])])
@@ -43,8 +45,37 @@ def test_losses_equal_a_plain_version(spark):
         if len(seen[i]) == 1:
             assert (r.n_words, r.difference) == (0, None)
         else:
-            assert np.allclose((r.target_loss, r.background_loss), (loss((1, 6), i), loss(texts, i)), atol=1e-4)
-    assert found[6].difference < found[5].difference
+            assert np.allclose((r.target_loss, r.background_loss), (loss((1, 6), i), loss((2, 5), i)), atol=1e-4)
+
+
+def test_belonging_to_the_target_is_no_advantage(spark):
+    """Of texts from one source, those in the target score neither better nor worse; texts like them score better than others."""
+    draw = random.Random(8)
+    text = lambda words, n=60: " ".join(draw.choices(words, [1 / (i + 1) for i in range(len(words))], k=n))
+    here, there = [f"a{i}" for i in range(800)], [f"b{i}" for i in range(300)] + [f"a{i}" for i in range(300)]
+    alike = spark.createDataFrame([(i, text(here)) for i in range(1000)], "doc_id long, text string")
+    wins = share_of_wins(alike, alike.filter("doc_id % 2 = 0").select("doc_id"), lambda i: i % 2 == 0, lambda i: i % 2 == 1)
+    assert 0.45 < wins < 0.55
+    mixed = spark.createDataFrame([(i, text(here if i % 3 else there)) for i in range(1200)], "doc_id long, text string")
+    target = mixed.filter("doc_id % 3 = 0 and doc_id % 2 = 0").select("doc_id")
+    assert share_of_wins(mixed, target, lambda i: i % 6 == 3, lambda i: i % 3) > 0.99
+    assert 0.4 < share_of_wins(mixed, target, lambda i: i % 6 == 0, lambda i: i % 6 == 3) < 0.6
+
+
+def share_of_wins(docs, target, one, other):
+    """In how many pairs of a document of ``one`` kind and one of the ``other`` the first resembles the target more."""
+    found = [(r.doc_id, r.difference) for r in relevance.score(docs, target).collect()]
+    a, b = (np.array([d for i, d in found if kind(i)]) for kind in (one, other))
+    return (a[:, None] < b).mean()
+
+
+def test_good_documents_score_alike_whether_taught_or_not(spark):
+    docs, labels = (spark.read.parquet(f"{SF_DIR}/{t}.parquet") for t in ("documents", "labels"))
+    # Copies of taught documents would resemble the target for another reason.
+    once = docs.join(docs.groupBy("text").agg(F.min("doc_id").alias("doc_id")), "doc_id", "left_semi")
+    good = {r.doc_id for r in labels.filter("quality = 1").collect()}
+    wins = share_of_wins(once, labels.filter("quality = 1 and doc_id % 2 = 0").select("doc_id"), lambda i: i in good and i % 2 == 0, lambda i: i in good and i % 2 == 1)
+    assert 0.4 < wins < 0.6
 
 
 def test_models_grow_with_the_documents(spark, monkeypatch):
