@@ -184,13 +184,13 @@ def ingest(spark: SparkSession, csv_path: str, parquet_path: str, table: str) ->
 def export_formats(spark: SparkSession, prepared: DataFrame, root: str) -> DataFrame:
     """Write the rows as JSON lines, header-less CSV and Avro, read each back and count its rows."""
     counts = []
-    for fmt, options in (("json", {}), ("csv", {"header": False}), ("avro", {})):
+    for fmt, options in (("json", {}), ("csv", files.LOSSLESS_CSV), ("avro", {})):
         path = f"{root}/{fmt}"
         files.write(prepared, path, fmt, **options)
         if fmt == "json":
             back = files.read_json(spark, path)
         elif fmt == "csv":
-            back = files.read_csv(spark, path, header=False, infer_types=False)
+            back = files.read_csv(spark, path, header=False, infer_types=False, **options)
         else:
             back = files.read_avro(spark, path)
         n_rows = back.groupBy().agg(F.count(F.lit(1)).alias("n_rows"))

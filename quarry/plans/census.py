@@ -51,7 +51,7 @@ SHARE_DISTRICTS = ("ALBARIZA", "PEÑALTA", "CERRO GORDO")
 OVERWRITE_DISTRICTS = ("ALBARIZA", "PEÑALTA")
 
 # A raw line of the regex route: twelve double-quoted fields joined by ';'.
-RECORD_PATTERN = "^" + ";".join(['"([^"]*)"'] * 12) + "$"
+RECORD_PATTERN = ";".join(['"([^"]*)"'] * 12)
 # A header line of the regex route: its first field is the first column name.
 HEADER_LINE_PATTERN = r'^"\s*(?i:cod_distrito)\s*"'
 
@@ -228,7 +228,7 @@ def ctas_tables(spark: SparkSession, raw: DataFrame, database: str) -> DataFrame
     clean(raw).createOrReplaceTempView(view)
     text_table, parquet_table = f"{database}.census_text", f"{database}.census_parquet"
     try:
-        tables.create_as(spark, text_table, f"SELECT * FROM `{view}`", fmt="csv")
+        tables.create_as(spark, text_table, f"SELECT * FROM `{view}`", fmt="csv", **files.LOSSLESS_CSV)
     finally:
         spark.catalog.dropTempView(view)
     tables.create_as(spark, parquet_table, f"SELECT * FROM {text_table}", fmt="parquet")
@@ -239,9 +239,10 @@ def partition_append(spark: SparkSession, census: DataFrame, table: str, split_a
     """Create a partitioned table if absent and append the rows in two loads (young, then the rest)."""
     tables.create_partitioned(spark, table, SCHEMA, PARTITION_KEYS)
     young = F.col("cod_edad_int") < split_age
-    tables.insert_partitioned(spark, census.where(young), table)
-    tables.insert_partitioned(spark, census.where(~F.coalesce(young, F.lit(False))), table)
-    return spark.table(table)
+    named = tables.partition_names(census, PARTITION_KEYS)
+    tables.insert_partitioned(spark, named.where(young), table)
+    tables.insert_partitioned(spark, named.where(~F.coalesce(young, F.lit(False))), table)
+    return tables.from_partition_names(spark.table(table), PARTITION_KEYS)
 
 
 def partition_overwrite(
@@ -257,17 +258,17 @@ def partition_overwrite(
     Partitions without new rows keep their old content.
     """
     tables.create_partitioned(spark, table, SCHEMA, PARTITION_KEYS)
-    tables.insert_partitioned(spark, census, table, overwrite=True, touched_only=False)
+    tables.insert_partitioned(spark, tables.partition_names(census, PARTITION_KEYS), table, overwrite=True, touched_only=False)
     update = census.where(F.col("desc_distrito").isin(list(districts)) & (F.col("cod_edad_int") < below_age))
-    tables.insert_partitioned(spark, update, table, overwrite=True, touched_only=True)
-    return spark.table(table)
+    tables.insert_partitioned(spark, tables.partition_names(update, PARTITION_KEYS), table, overwrite=True, touched_only=True)
+    return tables.from_partition_names(spark.table(table), PARTITION_KEYS)
 
 
 def layout_footprint(spark: SparkSession, census: DataFrame, path: str) -> DataFrame:
     """Write the rows partitioned by district, neighbourhood and report rows, files, bytes per partition."""
-    files.write(census, path, "parquet", partition_by=PARTITION_KEYS)
+    files.write(tables.partition_names(census, PARTITION_KEYS), path, "parquet", partition_by=PARTITION_KEYS)
     stored = files.read_parquet(spark, path, schema=T.StructType([SCHEMA[c] for c in PARTITIONED_COLUMNS]))
-    return tables.footprint(stored, list(PARTITION_KEYS))
+    return tables.from_partition_names(tables.footprint(stored, list(PARTITION_KEYS)), PARTITION_KEYS)
 
 
 def layouts_agree(
@@ -283,11 +284,13 @@ def layouts_agree(
     parquet_table = f"{database}.census_parquet"
     tables.save_table(census, parquet_table)
     stored = spark.table(parquet_table)
-    tables.save_table(stored, f"{database}.census_text", fmt="csv")
-    tables.save_table(stored, f"{database}.census_partitioned", partition_by=PARTITION_KEYS)
+    tables.save_table(stored, f"{database}.census_text", fmt="csv", **files.LOSSLESS_CSV)
+    tables.save_table(tables.partition_names(stored, PARTITION_KEYS), f"{database}.census_partitioned", partition_by=PARTITION_KEYS)
     out = None
     for layout in ("text", "parquet", "partitioned"):
         copy = spark.table(f"{database}.census_{layout}")
+        if layout == "partitioned":
+            copy = tables.from_partition_names(copy, PARTITION_KEYS)
         part = district_totals(copy, districts).select(F.lit(layout).alias("layout"), "*")
         out = part if out is None else out.unionByName(part)
     return out

@@ -70,9 +70,7 @@ def history(
     dropped. Rows without a matching employee or department drop out.
     Sorted by employee and salary start unless ``ordered`` is False.
     """
-    # The departments are a short fixed list; joining them first keeps a large department's history from being shuffled.
-    names = F.broadcast(departments.select("dept_no", "dept_name"))
-    dept = _periods(dept_emp, "dept", "dept_no").join(names, "dept_no")
+    dept = _periods(dept_emp, "dept", "dept_no")
     title = _periods(titles, "title", "title")
     salary = _periods(salaries, "salary", "salary")
     dept_period, title_period = ("from_date_dept", "to_date_dept"), ("from_date_title", "to_date_title")
@@ -80,6 +78,8 @@ def history(
     rows = join_contained(dept, title, ["emp_no"], dept_period, title_period)
     rows = join_contained(rows, salary, ["emp_no"], title_period, salary_period)
     rows = rows.join(employees.select(*EMPLOYEE_COLUMNS), "emp_no")
+    # The departments come last: everything before is joined by employee, without a shuffle where it is stored that way.
+    rows = rows.join(departments.select("dept_no", "dept_name"), "dept_no")
     out = rows.select(*HISTORY_COLUMNS)
     return out.orderBy("emp_no", "from_date_salary") if ordered else out
 

@@ -27,6 +27,19 @@ Schema = T.StructType | str | None
 # text, only the unquoted empty field is NULL.
 KEEP_EMPTY_STRINGS = "\u0000"
 
+# CSV options that give back every value as it was written: NULL apart from '',
+# padding, quotes, backslashes and line breaks. Only the text \N itself reads
+# back as NULL, and a NUL character after a quote is lost. Use them for writing and for reading. Files whose values may hold
+# line breaks can't be split between tasks, so keep each of them small.
+LOSSLESS_CSV = {
+    "nullValue": "\\N",
+    "escape": '"',
+    "multiLine": True,
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 # Largest number of rows in one file of a partitioned write.
 PARTITION_FILE_ROWS = 5_000_000
 
@@ -109,9 +122,9 @@ def read_regex_records(
 ) -> DataFrame:
     """Text lines split into fields by a record pattern.
 
-    Capture group *i* of ``pattern`` becomes string column ``columns[i-1]``.
-    A line the pattern does not match gives a row of NULLs. Lines matching
-    ``skip`` (such as repeated header lines) are dropped.
+    ``pattern`` describes a whole line. Its capture group *i* becomes string
+    column ``columns[i-1]``. A line the pattern does not match gives a row of
+    NULLs. Lines matching ``skip`` (such as repeated header lines) are dropped.
     """
     lines = read_text(spark, path)
     return regex_records(lines, pattern, columns, skip)
@@ -120,14 +133,17 @@ def read_regex_records(
 def regex_records(
     lines: DataFrame, pattern: str, columns: Sequence[str], skip: str | None = None
 ) -> DataFrame:
-    """Split the ``value`` column of ``lines`` into fields by a record pattern (see above)."""
+    """Split the ``value`` column of ``lines`` into fields by a record pattern (see above).
+
+    Each line is matched once: the match is replaced by its fields with line
+    breaks around them, which a line itself can't hold, and then split there.
+    """
     value = F.col("value")
     if skip is not None:
         lines = lines.where(~F.coalesce(value.rlike(skip), F.lit(False)))
-    matched = value.rlike(pattern)
-    return lines.select(
-        *[F.when(matched, F.regexp_extract(value, pattern, i + 1)).alias(c) for i, c in enumerate(columns)]
-    )
+    marked = "".join(f"\n${i}" for i in range(1, len(columns) + 1))
+    fields = F.split(F.regexp_replace(value, f"\\A(?:{pattern})\\z", marked), "\n", len(columns) + 1)
+    return lines.select(fields.alias("fields")).select(*[F.get("fields", F.lit(i + 1)).alias(c) for i, c in enumerate(columns)])
 
 
 def read_json(spark: SparkSession, path: str, schema: Schema = None, strict: bool = False) -> DataFrame:
@@ -160,9 +176,12 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.format(AVRO_FORMAT_CLASS).load(path)
 
 
-def read_images(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Decoded images, one row per file: path, size, channels, OpenCV mode, plus partition columns."""
-    reader = spark.read.format("image").option("dropInvalid", True)
+def read_images(spark: SparkSession, path: str, glob: str | None = None, drop_unreadable: bool = False) -> DataFrame:
+    """Decoded images, one row per file: path, size, channels, OpenCV mode, plus partition columns.
+
+    A file that isn't a readable image has -1 in all of these, or no row with ``drop_unreadable``.
+    """
+    reader = spark.read.format("image").option("dropInvalid", drop_unreadable)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(path)

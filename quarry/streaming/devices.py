@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.devices import SCHEMA
 from quarry.session import fresh_path
-from quarry.streaming.runner import file_stream, overwrite_with_batch, read_result, run_available, table_folder
+from quarry.streaming.runner import add_changes, file_stream, read_changes, read_result, run_available, table_folder
 
 WINDOW_MS = 600_000
 # What decides between readings of one device with the same time.
@@ -28,7 +28,7 @@ def co2_alerts(
     ``window_start`` is the epoch-millisecond start of the reading's own
     window. Without ``lateness_ms`` a late reading still counts where it
     belongs: counts live in checkpointed state (one row per window and
-    country) and each micro-batch rewrites the complete result at
+    country) and each micro-batch adds the counts that it changed to
     ``out_path``. With ``lateness_ms`` the stream keeps a watermark that far
     behind the newest reading, drops state for closed windows, appends each
     closed window once, and ignores readings that arrive after their window
@@ -39,18 +39,17 @@ def co2_alerts(
     window_start = (F.floor(F.col("timestamp") / F.lit(WINDOW_MS)) * F.lit(WINDOW_MS)).cast("bigint")
     if lateness_ms is None:
         counts = alerts.groupBy(window_start.alias("window_start"), "cca3").agg(F.count(F.lit(1)).alias("n_alerts"))
-        writer = counts.writeStream.outputMode("complete").foreachBatch(overwrite_with_batch(out_path))
-    else:
-        event_time = F.timestamp_millis(F.col("timestamp"))
-        counts = (
-            alerts.withColumn("_event", event_time)
-            .withWatermark("_event", f"{int(lateness_ms)} milliseconds")
-            .groupBy(F.window("_event", "10 minutes").alias("w"), "cca3")
-            .agg(F.count(F.lit(1)).alias("n_alerts"))
-            .select(F.unix_millis(F.col("w.start")).alias("window_start"), "cca3", "n_alerts")
-        )
-        writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    run_available(writer, checkpoint)
+        run_available(counts.writeStream.outputMode("update").foreachBatch(add_changes(out_path)), checkpoint)
+        return read_changes(spark, out_path, counts.schema, ["window_start", "cca3"])
+    event_time = F.timestamp_millis(F.col("timestamp"))
+    counts = (
+        alerts.withColumn("_event", event_time)
+        .withWatermark("_event", f"{int(lateness_ms)} milliseconds")
+        .groupBy(F.window("_event", "10 minutes").alias("w"), "cca3")
+        .agg(F.count(F.lit(1)).alias("n_alerts"))
+        .select(F.unix_millis(F.col("w.start")).alias("window_start"), "cca3", "n_alerts")
+    )
+    run_available(counts.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint)
     return read_result(spark, out_path, counts.schema)
 
 
@@ -60,14 +59,14 @@ def latest_readings(spark: SparkSession, readings_folder: str, out_path: str, ch
     The state is one reading per device, so late and repeated readings change
     nothing. Of readings with the same time, the one with the greatest CO2,
     temperature, humidity, battery level and name wins, NULL being lowest.
-    Each micro-batch replaces the rows at ``out_path``.
+    Each micro-batch adds the rows that it changed to ``out_path``.
     """
     readings = file_stream(spark, readings_folder, schema=SCHEMA)
     # Structs compare field by field, in this order.
     latest = readings.groupBy("device_id").agg(F.max(F.struct("timestamp", *TIE_ORDER)).alias("r"))
     current = latest.select("device_id", *(f"r.{c}" for c in ("timestamp", "device_name", *TIE_ORDER[:-1])))
-    run_available(current.writeStream.outputMode("complete").foreachBatch(overwrite_with_batch(out_path)), checkpoint)
-    return read_result(spark, out_path, current.schema)
+    run_available(current.writeStream.outputMode("update").foreachBatch(add_changes(out_path)), checkpoint)
+    return read_changes(spark, out_path, current.schema, ["device_id"])
 
 
 def latest_readings_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.logs import PARSE_SQL, parse
 from quarry.session import fresh_path
-from quarry.streaming.runner import file_stream, overwrite_with_batch, read_result, run_available, table_folder
+from quarry.streaming.runner import add_changes, file_stream, read_changes, read_result, run_available, table_folder
 
 # Raw log lines: one text column.
 LINE_SCHEMA = "value STRING"
@@ -40,8 +40,8 @@ def hourly_status(
     Without ``lateness`` a line counts in its own hour however late it
     arrives: counts are kept in checkpointed state with no watermark (one
     row per hour and status seen, growing with the time span covered, not
-    with the number of lines), and each micro-batch rewrites the complete
-    result at ``out_path``.
+    with the number of lines), and each micro-batch adds the counts that it
+    changed to ``out_path``.
 
     With ``lateness`` (such as ``"2 hours"``) the stream keeps a watermark
     that far behind the newest line: state for an hour is dropped once the
@@ -53,16 +53,15 @@ def hourly_status(
         counts = records.groupBy(F.date_trunc("hour", "date").alias("window_start"), "status").agg(
             F.count(F.lit(1)).alias("n_logs")
         )
-        writer = counts.writeStream.outputMode("complete").foreachBatch(overwrite_with_batch(out_path))
-    else:
-        counts = (
-            records.withWatermark("date", lateness)
-            .groupBy(F.window("date", "1 hour").alias("w"), "status")
-            .agg(F.count(F.lit(1)).alias("n_logs"))
-            .select(F.col("w.start").alias("window_start"), "status", "n_logs")
-        )
-        writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    run_available(writer, checkpoint)
+        run_available(counts.writeStream.outputMode("update").foreachBatch(add_changes(out_path)), checkpoint)
+        return read_changes(spark, out_path, counts.schema, ["window_start", "status"])
+    counts = (
+        records.withWatermark("date", lateness)
+        .groupBy(F.window("date", "1 hour").alias("w"), "status")
+        .agg(F.count(F.lit(1)).alias("n_logs"))
+        .select(F.col("w.start").alias("window_start"), "status", "n_logs")
+    )
+    run_available(counts.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint)
     return read_result(spark, out_path, counts.schema)
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -62,6 +63,28 @@ def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
+def add_changes(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink for output mode ``update``: each micro-batch's changed rows get a folder of their own.
+
+    What earlier batches wrote is never touched, so readers always find a whole
+    result, and a batch costs as much as it changes. A batch that is repeated
+    after a failure replaces its own folder.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return write
+
+
+def read_changes(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The current rows of a result kept by :func:`add_changes`: of each key the one written last."""
+    changes = read_result(spark, path, StructType([*schema, StructField("batch", LongType())]))
+    values = [c for c in schema.names if c not in keys]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+    return latest.select(*(F.col(c) if c in keys else F.col(f"latest.{c}").alias(c) for c in schema.names))
+
+
 def table_folder(tables_dir: str, name: str) -> str:
     """A path for ``file_stream`` that leads to table ``name``, whether it is stored as one file or as a folder of them.
 
@@ -69,12 +92,3 @@ def table_folder(tables_dir: str, name: str) -> str:
     pattern that only this table's path matches.
     """
     return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
-
-
-def overwrite_with_batch(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink that replaces ``path`` with each complete result."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
