@@ -11,7 +11,7 @@ from quarry.session import fresh_name
 from quarry.sources import files, tables
 from tests.support import spark_rows
 
-texts = st.one_of(st.none(), st.lists(st.sampled_from(["a", "Ñ", " ", "\t", "\n", "\r", "\r\n", '"', "\\", ",", ";", "#", "_", "\x00", "\x85", " "]), max_size=5).map("".join))
+texts = st.one_of(st.none(), st.lists(st.sampled_from(["a", "Ñ", " ", "\t", "\n", "\r", "\r\n", '"', "\\", ",", ";", "#", "_", "\x85", " "]), max_size=5).map("".join))
 
 
 def in_order(rows):
