@@ -2,23 +2,29 @@
 
 Texts are reduced to templates: numbers, units after numbers and, in a second
 reading, runs of capitalised words become typed placeholders. Windows of five words are
-joined by their hash. Where a document's windows line up with an item's, the
-values behind the placeholders must match one to one, so "Ann has 3 kg" fits
-"Bob has 5 lb" only if Ann stays Bob throughout.
+joined by their hash. In all places where a document's windows line up with an
+item's, the values behind the placeholders must match one to one, so "Ann has 3 kg"
+fits "Bob has 5 lb" only if Ann stays Bob throughout. Items too short for that, or of
+little but placeholders, are looked for word by word. Scripts without spaces
+count a word for each character.
+
+Many items share phrases such as "which of the following is". A text that holds
+enough of an item also holds one of its rarest windows, so only these are looked
+up among all texts; the others are compared where one was found.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from quarry.llm.common import WordRecords, per_worker, text_key
+from quarry.llm.common import WordRecords, per_worker, stored, text_key
 from quarry.session import read_table
 
 #: Words of a window, and how many of them must be literal words.
@@ -33,16 +39,27 @@ UNITS = frozenset(
     "ml l liter liters litre litres gallon gallons pint pints cup cups second seconds sec minute minutes min hour hours hr day days week weeks month months year years "
     "dollar dollars cent cents euro euros degree degrees percent kph mph watt watts kw kwh volt volts".split()
 )
+#: Characters of scripts without spaces between words: Chinese, Japanese, Thai, Lao, Burmese and Khmer.
+UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\U00020000-\U0003ffff]")
 RECORD = [("own", np.uint64), ("kind", np.uint64)]
 PLAIN, NUM, UNIT, NAME = range(4)
-WINDOWS = "named long, pos int, hash long, slots array<long>"
+#: Ways to read a text: with placeholders for numbers and units, for names too, or as it is, in windows of so many words as are added.
+NUMBERS, NAMES, EXACT = range(3)
+#: Items of fewer words fit too many texts.
+SHORTEST = 4
+WINDOWS = "reading int, pos int, hash long, slots array<long>"
+Found = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+#: Words that are compared in one go.
+CHUNK = 200_000
 
 
 def _record(word: bytes) -> bytes:
-    """The hash of a word without the signs around it, and what it could be; nothing for signs alone, and two records for a number with its unit."""
+    """The hash of a word without the signs around it, and what it could be; nothing for signs alone, and several records for a number with its unit or words without spaces."""
     word = EDGES.sub("", word.decode(errors="replace"))
     if not word:
         return b""
+    if not word.isascii() and len(word) > 1 and UNSPACED.search(word):
+        return b"".join(_record(part.encode()) for part in UNSPACED.sub(r" \g<0> ", word).split())
     low = word.lower()
     own = lambda part: xxh64_intdigest(part.encode(errors="replace"))
     both = ATTACHED.fullmatch(low)
@@ -52,49 +69,104 @@ def _record(word: bytes) -> bytes:
     return np.array([(own(low), kind)], RECORD).tobytes()
 
 
-def windows(text: str | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For both readings: whether names are placeholders, then positions, hashes and placeholder values of the windows with enough literal words."""
+def _windows(texts: list[str | None], lengths: list[int], among: np.ndarray | None = None) -> Iterator[Found]:
+    """For each reading of the ``texts`` that has any windows: their texts, positions, hashes and placeholder values.
+
+    Windows of templates have five words and enough literal ones; those of exact
+    words have one of the ``lengths``. With ``among``, only those in that filter are returned.
+    """
     words: WordRecords = per_worker("templates", lambda: WordRecords(_record, RECORD))
-    found = words.of((text or "").encode(errors="replace").split())
-    own, kind = found["own"], found["kind"]
-    number = kind == NUM
-    fixed = number | (kind == UNIT) & np.append(False, number[:-1])[: len(own)]
-    for named in (0, 1):
-        slot = fixed
-        if named:
-            name = kind == NAME
-            if not name.any():
-                return
-            # A run of names is one, however many words it has.
-            first = np.flatnonzero(~(name & np.append(False, name[:-1])))
-            own, kind, slot = np.add.reduceat(own, first), kind[first], (fixed | name)[first]
-        n = len(own) - WINDOW + 1
+    parts = [b"".join(map(words.__getitem__, (t or "").encode(errors="replace").split())) for t in texts]
+    found = np.frombuffer(b"".join(parts), RECORD)
+    text = np.repeat(np.arange(len(parts)), [len(x) // found.itemsize for x in parts])
+
+    def cut(reading: int, text: np.ndarray, code: np.ndarray, slot: np.ndarray, own: np.ndarray, length: int) -> Iterator[Found]:
+        n = len(code) - length + 1
         if n < 1:
-            continue
-        code = np.where(slot, kind, own)
-        total, literal = np.zeros(n, np.uint64), np.zeros(n, np.int8)
-        for i in range(WINDOW):
+            return
+        total = np.full(n, reading, np.uint64)
+        for i in range(length):
             total = total * np.uint64(0x9E3779B97F4A7C15) + code[i : i + n]
-            literal += ~slot[i : i + n]
         total ^= total >> np.uint64(29)
-        at = np.flatnonzero(literal >= LITERAL)
-        yield named, at, total[at], np.where(slot, own, np.uint64(0))
+        fits = text[:n] == text[length - 1 :]
+        if among is not None:
+            fits &= among[(total & np.uint64(FILTER_BITS - 1)).astype(np.int64)]
+        at = np.flatnonzero(fits)
+        if reading > EXACT:
+            slots = np.zeros((len(at), WINDOW), np.uint64)
+        else:
+            placed = slot[at[:, None] + np.arange(WINDOW)]
+            literal = placed.sum(1) <= WINDOW - LITERAL
+            at, placed = at[literal], placed[literal]
+            slots = np.where(placed, own[at[:, None] + np.arange(WINDOW)], np.uint64(0))
+        if len(at):
+            yield reading, text[at], (at - np.searchsorted(text, text[at])).astype(np.int32), total[at].view(np.int64), slots.view(np.int64)
 
+    own, kind = found["own"], found["kind"]
+    same = np.append(False, text[1:] == text[:-1])[: len(text)]
+    number = kind == NUM
+    slot = number | (kind == UNIT) & same & np.append(False, number[:-1])[: len(own)]
+    yield from cut(NUMBERS, text, np.where(slot, kind, own), slot, own, WINDOW)
+    for n in lengths:
+        yield from cut(EXACT + n, text, own, slot, own, n)
+    name = kind == NAME
+    if name.any():
+        # A run of names is one, however many words it has.
+        first = np.flatnonzero(~(name & same & np.append(False, name[:-1])))
+        joined, slot = np.add.reduceat(own, first), (slot | name)[first]
+        yield from cut(NAMES, text[first], np.where(slot, kind[first], joined), slot, joined, WINDOW)
+
+
+def _item_windows(texts: list[str | None]) -> Iterator[Found]:
+    """The windows that find each item: templates, those for names only if there are half as many of them, or else exact words."""
+    for i, text in enumerate(texts):
+        found = {reading: rows for reading, *rows in _windows([text], [])}
+        if 2 * len(found.get(NAMES, [[]])[0]) < len(found.get(NUMBERS, [[]])[0]) or NUMBERS not in found:
+            found.pop(NAMES, None)
+        for n in range(WINDOW, SHORTEST - 1, -1):
+            found = found or {reading: rows for reading, *rows in _windows([text], [n]) if reading == EXACT + n}
+        for reading, (at, *rows) in found.items():
+            yield reading, at + i, *rows
+
+
+def _listed(batches: Iterator[pa.RecordBatch], keys: list[str], windows: Callable[[list[str | None]], Iterator[Found]]) -> Iterator[pa.RecordBatch]:
+    """The ``windows`` of the column ``text``, each with the columns ``keys`` of its row."""
+    for batch in batches:
+        texts = batch.column("text").to_pylist()
+        chunk = np.cumsum([len(t or "") for t in texts]) // (6 * CHUNK)
+        for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(chunk)) + 1) if texts else ():
+            for reading, text, pos, hashes, slots in windows([texts[i] for i in part]):
+                offsets = pa.array(np.arange(len(text) + 1, dtype=np.int32) * WINDOW)
+                values = [pa.array(np.full(len(text), reading, np.int32)), pa.array(pos), pa.array(hashes), pa.ListArray.from_arrays(offsets, pa.array(slots.ravel()))]
+                rows = pa.array(part[text])
+                yield pa.RecordBatch.from_arrays([*(batch.column(k).take(rows) for k in keys), *values], [*keys, "reading", "pos", "hash", "slots"])
+
+
+def _wanted(items: DataFrame, share: float) -> DataFrame:
+    """The windows of the items (no, text), each with the number ``least`` of them that a text must hold, and whether it is ``rare``.
+
+    So many are rare that a text with ``least`` of them holds a rare one, too.
+    """
+    found = stored(items.mapInArrow(lambda b: _listed(b, ["no"], _item_windows), f"no long, {WINDOWS}"), "item-windows")
+    common = found.groupBy("reading", "hash").agg(F.count("*").alias("n"))
+    item = Window.partitionBy("no", "reading")
+    counted = found.join(common, ["reading", "hash"]).withColumn("of", F.count("*").over(item)).withColumn("least", F.ceil(F.round(share * F.col("of"), 6)))
+    return counted.withColumn("rare", F.row_number().over(item.orderBy("n", "pos")) <= F.col("of") - F.col("least") + 1).drop("n")
 
-def _rows(keys: list, text: str | None, among: np.ndarray | None = None) -> Iterator[tuple]:
-    for named, at, hashes, slots in windows(text):
-        if among is not None:
-            hit = among[(hashes % np.uint64(FILTER_BITS)).astype(np.int64)]
-            at, hashes = at[hit], hashes[hit]
-        for i, h in zip(at.tolist(), hashes.view(np.int64).tolist()):
-            yield *keys, named, i, h, slots[i : i + WINDOW].view(np.int64).tolist()
 
+def _covered(lined: Column) -> Column:
+    """How many of an item's windows a text holds, of its places (size, pos, pairs) where they line up.
+
+    Starting with the largest, a place counts if its placeholders' values fit those so far one to one.
+    """
+    none = F.struct(F.lit([]).cast("array<int>").alias("pos"), F.lit([]).cast("array<struct<item: bigint, text: bigint>>").alias("pairs"))
 
-def _listed(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
-    rows = list(rows)
-    kinds = [pa.int64()] * (len(names) - 3) + [pa.int32(), pa.int64(), pa.list_(pa.int64())]
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+    def add(so_far: Column, place: Column) -> Column:
+        pairs = F.array_union(so_far["pairs"], place["pairs"])
+        one_to_one = [F.size(F.array_distinct(F.transform(pairs, lambda p: p[side]))) == F.size(pairs) for side in ("item", "text")]
+        return F.when(one_to_one[0] & one_to_one[1], F.struct(F.array_union(so_far["pos"], place["pos"]).alias("pos"), pairs.alias("pairs"))).otherwise(so_far)
+
+    return F.aggregate(F.sort_array(lined, asc=False), none, add, lambda x: F.size(x["pos"]))
 
 
 def matches(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", share: float = 0.8) -> DataFrame:
@@ -103,44 +175,38 @@ def matches(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str
     An item is found if at least ``share`` of its five-word windows are in the
     text, in one of the readings. That with placeholders for names counts only if
     it has half as many windows as the plain one; fewer would fit other texts
-    too. Items with fewer than five words, or with too few literal ones, are
-    never found; so are null and empty texts. Items with the same id count as one.
+    too. Items of four words, and those of little but placeholders, must be there
+    word by word. Shorter ones are never found; nor is anything in null and empty
+    texts. Null items and those without an id are left out. Ids may have any type;
+    of items with the same id, the one found best counts.
     """
-
-    def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, value in zip(*(c.to_pylist() for c in batch.columns)):
-                yield from _listed(_rows([i], value), ["item", "named", "pos", "hash", "slots"])
-
-    wanted = items.select(F.col(item_id).cast("long"), item_text).dropna().dropDuplicates().mapInArrow(of_items, "item long, " + WINDOWS)
+    named = items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).dropna().distinct()
+    numbered = stored(named.withColumn("no", F.monotonically_increasing_id()), "items")
+    wanted = stored(_wanted(numbered.select("no", "text"), share), "wanted")
+    lengths = [r.reading - EXACT for r in wanted.filter(F.col("reading") > EXACT).select("reading").distinct().collect()]
     among = np.zeros(FILTER_BITS, bool)
     # At most FILTER_BITS numbers reach the driver, whatever the number of items.
-    bits = wanted.select(F.expr(f"cast(pmod(pmod(hash, {FILTER_BITS}), {FILTER_BITS}) as int)").alias("bit")).distinct().toArrow()
-    among[bits["bit"].to_numpy()] = True
+    among[wanted.select(F.col("hash").bitwiseAND(FILTER_BITS - 1).alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
     sent = docs.sparkSession.sparkContext.broadcast(np.packbits(among))
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = np.unpackbits(sent.value).astype(bool)
-        for batch in batches:
-            for a, b, value in zip(batch.column(0), batch.column(1), batch.column(2)):
-                yield from _listed(_rows([a.as_py(), b.as_py()], value.as_py(), filled), ["a", "b", "named", "pos", "hash", "slots"])
+        return _listed(batches, ["a", "b"], lambda texts: _windows(texts, lengths, filled))
 
     keyed = docs.filter(F.col(text).isNotNull()).select(text_key(F.col(text)).alias("key"), F.col(text).alias("text")).select("key.*", "text")
-    found = keyed.mapInArrow(of_texts, "a long, b long, " + WINDOWS).dropDuplicates(["a", "b", "named", "pos", "hash"])
-    hits = found.withColumnRenamed("slots", "values").withColumnRenamed("pos", "at").join(wanted, ["named", "hash"])
-    pairs = F.filter(F.arrays_zip("slots", "values"), lambda x: x["slots"] != 0)
-    lined = hits.groupBy("a", "b", "item", "named", (F.col("at") - F.col("pos")).alias("shift")).agg(F.collect_set("pos").alias("pos"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-    distinct = lambda side: F.size(F.array_distinct(F.col(f"pairs.{side}")))
-    fitting = lined.filter((F.size("pairs") == distinct("slots")) & (F.size("pairs") == distinct("values")))
-    covered = fitting.select("a", "b", "item", "named", F.explode("pos").alias("pos")).distinct().groupBy("a", "b", "item", "named").count()
-    size = lambda named: F.countDistinct(F.when(F.col("named") == named, F.col("pos")))
-    sizes = wanted.groupBy("item").agg(size(0).alias("plain"), size(1).alias("other")).withColumn("other", F.when(2 * F.col("other") >= F.col("plain"), F.col("other")))
-    shares = covered.join(sizes, "item").withColumn("share", F.col("count") / F.when(F.col("named") == 1, F.col("other")).otherwise(F.col("plain")))
-    return shares.filter(F.col("share") >= share).groupBy(F.struct("a", "b").alias("key"), F.col("item").alias("item_id")).agg(F.max("share").alias("share"))
+    found = stored(keyed.mapInArrow(of_texts, f"a long, b long, {WINDOWS}").dropDuplicates(["a", "b", "reading", "pos", "hash"]), "text-windows")
+    asked = found.join(wanted.filter("rare"), ["reading", "hash"]).select("a", "b", "reading", "no").distinct()
+    hits = asked.join(wanted.select("no", "reading", "hash", "pos", "slots", "of", "least"), ["no", "reading"]).join(found.select("a", "b", "reading", "hash", F.col("pos").alias("at"), F.col("slots").alias("values")), ["a", "b", "reading", "hash"])
+    pairs = F.transform(F.filter(F.arrays_zip("slots", "values"), lambda x: x["slots"] != 0), lambda x: F.struct(x["slots"].alias("item"), x["values"].alias("text")))
+    group = ["a", "b", "no", "reading", "of", "least"]
+    lined = hits.groupBy(*group, (F.col("at") - F.col("pos")).alias("shift")).agg(F.collect_set("pos").alias("pos"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+    places = lined.groupBy(*group).agg(F.collect_list(F.struct(F.size("pos").alias("size"), "pos", "pairs")).alias("places"))
+    held = places.withColumn("n", _covered(F.col("places"))).filter(F.col("n") >= F.col("least")).join(numbered.select("no", "item_id"), "no")
+    return held.groupBy(F.struct("a", "b").alias("key"), "item_id").agg(F.max(F.col("n") / F.col("of")).alias("share"))
 
 
 def without_items(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark item; null texts stay."""
+    """The rows of ``docs`` whose text holds no benchmark item. Null and empty texts stay, and so do all copies of a text or none."""
     keys = matches(docs, items, text, **options).select("key").distinct()
     return docs.join(keys, text_key(docs[text]) == keys["key"], "left_anti")
 
