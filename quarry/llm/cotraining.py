@@ -24,8 +24,8 @@ from quarry.session import read_table
 
 BYTES = {"upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "symbol": b"#*$%&|<>{}[]=_~^\\", "mark": b"!?", "digit": b"0123456789", "stop": b".,;:"}
 OF_BYTE = np.array([[b in signs for signs in BYTES.values()] for b in range(256)], float)
-#: Numbered features of each kind: steps of a text's measures, words and pairs of words, and values of the metadata.
-SHAPES, WORDS, PAGES = 512, 1 << 16, 1 << 16
+#: Numbered features of each kind: steps of a text's measures, words, and values of the metadata. Each takes two bytes.
+SHAPES, WORDS, PAGES = 512, 48_640, 16_384
 STEPS = 32
 KINDS = np.cumsum([0, SHAPES, WORDS, PAGES])
 
@@ -40,22 +40,20 @@ def shape_features(words: list[bytes], data: bytes) -> list[int]:
 
 
 def text_features(text: str | None) -> bytes:
-    """The numbers of a text's features: its shape, then its distinct words and pairs of neighbouring words, A-Z in lower case."""
+    """The numbers of a text's features: its shape, then its distinct words, A-Z in lower case."""
     data = (text or "").encode(errors="replace")
     words = data.split()
     if not words:
-        return np.array([SHAPES - 1], np.uint32).tobytes()
-    low = [*map(bytes.lower, words)]
-    hashes = np.fromiter(map(crc32, low), np.uint32, len(low))
-    pairs = hashes[:-1] * np.uint32(0x9E3779B1) + hashes[1:]
-    seen = np.unique(np.concatenate([hashes, pairs]) >> np.uint32(16))
-    return np.concatenate([np.array(shape_features(words, data), np.uint32), KINDS[1] + seen]).astype(np.uint32).tobytes()
+        return np.array([SHAPES - 1], np.uint16).tobytes()
+    different = {*data.lower().split()}
+    seen = {crc32(w) % WORDS + SHAPES for w in different}
+    return np.array([*shape_features(words, data), *sorted(seen)], np.uint16).tobytes()
 
 
 def page_features(source: str | None, lang: str | None, n_chars: int | None) -> bytes:
     """The numbers of a page's features: its source, its language and its length's order of magnitude."""
     named = [f"source {source}", f"lang {lang}", f"length {int(np.log2(max(1, n_chars or 0)))}"]
-    return np.array([KINDS[2] + crc32(x.encode(errors="replace")) % PAGES for x in named], np.uint32).tobytes()
+    return np.array([KINDS[2] + crc32(x.encode(errors="replace")) % PAGES for x in named], np.uint16).tobytes()
 
 
 @dataclass
@@ -67,8 +65,8 @@ class View:
 
     def sums(self, features: list[bytes]) -> np.ndarray:
         """For each document 1, then per kind of feature the weights' sum; for words their mean, as texts differ in length."""
-        sizes = np.array([len(f) // 4 for f in features])
-        flat = np.frombuffer(b"".join(features), np.uint32)
+        sizes = np.array([len(f) // 2 for f in features])
+        flat = np.frombuffer(b"".join(features), np.uint16)
         row = np.repeat(np.arange(len(features)), sizes)
         kind = np.searchsorted(KINDS, flat, side="right") - 1
         found = np.bincount(row * 3 + kind, self.weights[flat], 3 * len(features)).reshape(-1, 3)
@@ -116,7 +114,7 @@ def _count(rows: DataFrame, columns: tuple[str, str], truth: str, apart: str, vi
                 label[batch.column(apart).to_numpy(zero_copy_only=False)] = -1
                 for good in (0, 1):
                     at = np.flatnonzero(label == good)
-                    sums[k, good] += np.bincount(np.frombuffer(b"".join(features[k][i] for i in at), np.uint32), minlength=KINDS[-1])
+                    sums[k, good] += np.bincount(np.frombuffer(b"".join(features[k][i] for i in at), np.uint16), minlength=KINDS[-1])
                     whole[k, good] += len(at)
         view, good, feature = np.nonzero(sums)
         # The number of documents stands after the last feature.

@@ -38,7 +38,7 @@ STRETCH = 50_000
 #: How many forests of links a stretch proposes. None holds a link of another, so a wrong link in the first has substitutes.
 FORESTS = 2
 #: Texts of a group, and texts compared with them, that meet in one task.
-CELL = 2048
+CELL = 512
 
 _draw = np.random.default_rng(12)
 FACTORS = _draw.integers(1 << 62, 1 << 63, WIDTH, dtype=np.uint64) | np.uint64(1)
@@ -249,8 +249,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return both, sets.join(components(both).withColumnRenamed("node", "no"), "no", "left").withColumn("root", F.coalesce("root", "no"))
 
     for orders in ORDERS:
-        # Alike texts have at least this many equal bytes, but for one pair in some ten thousand.
-        pairs = stored(_candidates(rooted.select("no", "root", "marks"), orders, WIDTH * (percent - 24) // 100, WIDTH * (percent - 11) // 100), "candidates")
+        # Alike texts have at least this many equal bytes, but for one pair in some ten thousand. Whole groups are only asked for once they are known.
+        close = WIDTH * (percent - 11) // 100 if orders == ORDERS[-1] else WIDTH + 1
+        pairs = stored(_candidates(rooted.select("no", "root", "marks"), orders, WIDTH * (percent - 24) // 100, close), "candidates")
         links, rooted = grown(_confirmed(pairs.filter("not whole"), sets, texts, shingle, percent))
     links, rooted = grown(_links_to_groups(pairs.filter("whole").select("x", "y"), rooted, texts, shingle, percent))
     least = rooted.groupBy("root").agg(F.min("first.id").alias("component"))

@@ -10,6 +10,7 @@ over its words, so a worker computes each distinct word only once.
 from __future__ import annotations
 
 import re
+import sys
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -26,7 +27,9 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from quarry.llm.common import WordRecords, per_worker
 from quarry.session import read_table
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Signs such as ½, ² and Ⅷ, which patterns count among the characters of words although they are no letters.
+NUMERIC = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+WORD = re.compile(rf"[^\W_{NUMERIC}]+")
 FEATURES = 1 << 18
 UNKNOWN = "und"
 #: Added to the number of n-grams in a text, so that a few words give weaker scores than many.

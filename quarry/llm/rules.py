@@ -11,14 +11,21 @@ from quarry.session import read_table
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-#: Frequent words of English, French, German and Spanish.
+#: Frequent words of English, French, German, Spanish, Italian, Portuguese, Dutch, Polish, Swedish, Turkish and Indonesian.
 STOP_WORDS = (
     "the of and to in that is was for it with as on be at by this a not or are from "
     "le la les de des et un une que est dans pour qui en du au sur par "
     "der die das und ist nicht ein eine zu mit den von sich dem auf "
-    "el los las y del se por con una para es lo al su"
+    "el los las y del se por con una para es lo al su "
+    "il di che non un per sono della "
+    "o os da do em um uma com que "
+    "het een van op dat zijn voor met "
+    "w i na nie z do jest to się że "
+    "och att som det av för inte den på "
+    "ve bir bu da de için ile çok "
+    "yang dan itu dengan untuk ini dari tidak"
 ).split()
-#: Ratio, least and greatest value (None: no limit). A text outside any limit is dropped.
+#: Ratio, least and greatest value (None: no limit). A text outside any limit is dropped. The share of stop words only counts where most of a text is in Latin letters.
 LIMITS = (
     ("chars_per_word", 2.0, 15.0),
     ("symbols_per_word", None, 0.3),
@@ -58,6 +65,7 @@ def measures(text: Column) -> Column:
         "n_repeat_words": _repeated_words(words),
         "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_latin": F.regexp_count(text, F.lit(r"\p{IsLatin}")),
     }
     words = F.array_remove(F.split(text, SPACE + "+"), "")
     return let(words, lambda w: F.struct(*(c.cast("long").alias(n) for n, c in counts(w).items())))
@@ -76,7 +84,7 @@ def judge(docs: DataFrame, text: str = "text", limits: tuple = LIMITS, to: str =
         ratios = {
             "chars_per_word": per_word("word_chars"),
             "symbols_per_word": per_word("n_symbols"),
-            "stop_word_share": per_word("n_stop_words"),
+            "stop_word_share": F.when(2 * m["n_latin"] >= m["word_chars"], per_word("n_stop_words")),
             "duplicate_line_share": m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1)),
             "capital_share": m["n_capitals"] / F.greatest(m["word_chars"], F.lit(1)),
         }

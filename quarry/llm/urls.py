@@ -54,15 +54,15 @@ def ratios(grams: DataFrame, weight: float = 10.0) -> DataFrame:
     models together; each has its share, so that what neither has seen speaks
     for neither.
     """
-    table = grams.groupBy("gram").agg(*(F.count(F.when(F.col("verdict") == v, 1)).alias(v) for v in ("allow", "block")))
-    table = stored(table, "grams")
-    totals = table.agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")).first().asDict()
+    counts = grams.groupBy("gram").agg(*(F.count(F.when(F.col("verdict") == v, 1)).alias(v) for v in ("allow", "block")))
+    table = counts = stored(counts, "grams")
+    totals = counts.agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")).first().asDict()
     shares = {v: weight * max(n or 0, 1) / max(sum(x or 0 for x in totals.values()), 1) for v, n in totals.items()}
     logs = dict.fromkeys(("allow", "block"), F.lit(1 / (len(KNOWN) + 2)))
     for k in range(1, ORDER + 1):  # the last k characters: k - 1 of context
         tail = F.substring("gram", ORDER - k + 1, k)
         for kind, columns in (("seen", tail), ("all", F.substring("gram", ORDER - k + 1, k - 1))):
-            sums = table.groupBy(columns.alias(f"{kind}{k}")).agg(*(F.sum(v).alias(f"{v}_{kind}{k}") for v in logs))
+            sums = counts.groupBy(columns.alias(f"{kind}{k}")).agg(*(F.sum(v).alias(f"{v}_{kind}{k}") for v in logs))
             table = table.withColumn(f"{kind}{k}", columns).join(F.broadcast(sums), f"{kind}{k}")
         logs = {v: (F.col(f"{v}_seen{k}") + shares[v] * p) / (F.col(f"{v}_all{k}") + shares[v]) for v, p in logs.items()}
     return table.select("gram", (F.log(logs["allow"]) - F.log(logs["block"])).alias("ratio"))

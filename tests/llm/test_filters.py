@@ -1,5 +1,6 @@
 """Quality rules, chat formatting and URL filters against plain Python versions."""
 
+import math
 import random
 import re
 
@@ -50,6 +51,53 @@ def test_chats_that_begin_longer_ones_are_dropped(spark):
     assert chats.format_chats(table.limit(0)).count() == 0 and chats.chats_job(spark, ODD_DIR).count() > 0
 
 
+def test_chats_equal_a_plain_comparison(spark, monkeypatch):
+    """Many short made-up conversations out of few different turns, also when each is dealt out in several stretches."""
+    monkeypatch.setattr(chats, "STRETCH", 3)
+    draw = random.Random(9)
+    logged = {i: [(draw.choice("ua"), draw.choice(["x", "y", None])) for _ in range(draw.randint(1, 9))] for i in range(120)}
+    logged |= {i + 120: turns[: draw.randint(1, len(turns))] for i, turns in logged.items()}
+    plain = {i: [(role, text or "") for role, text in turns] for i, turns in logged.items()}
+    want = {}
+    for i, turns in plain.items():
+        if not any(other[: len(turns)] == turns and len(other) > len(turns) for other in plain.values()):
+            same = [k for k, other in plain.items() if other == turns]
+            want[min(same)] = (len(turns), len(same), "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns))
+    rows = [(i, 2 * n, *turn) for i, turns in logged.items() for n, turn in enumerate(turns)]
+    draw.shuffle(rows)
+    got = chats.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.conv_id: (r.n_turns, r.n_copies, r.text) for r in got} == want
+
+
+def test_other_languages_need_no_stop_words(spark):
+    russian = "Старик рыбачил один на своей лодке в море и вот уже восемьдесят четыре дня не поймал ни одной рыбы а мальчик ходил с ним первые сорок дней"
+    turkish = "yaşlı adam denizde tek başına balık avlıyordu ve seksen dört gün boyunca bir tek balık tutamamıştı ama çocuk ilk kırk gün onunla birlikte gitmişti"
+    docs = spark.createDataFrame([(russian,), (turkish,), (None,), ("a " * 2_000_000,)], "text string")
+    assert [r.quality.kept for r in rules.judge(docs).collect()] == [True, True, False, False]
+    assert rules.judge(docs.limit(0)).collect() == []
+
+
+def test_url_ratios_equal_a_plain_version(spark):
+    """Each context is smoothed with the next shorter one; the plan joins each length once."""
+    draw = random.Random(11)
+    seen = [("".join(draw.choices("ab/", k=4)), draw.choice(["allow", "block", "allow", None])) for _ in range(300)]
+    table = spark.createDataFrame(seen, "gram string, verdict string")
+    totals = {v: sum(w == v for _, w in seen) for v in ("allow", "block")}
+
+    def p(gram, verdict, k):
+        if not k:
+            return 1 / (len(urls.KNOWN) + 2)
+        share = 10 * totals[verdict] / sum(totals.values())
+        of = [g for g, v in seen if v == verdict]
+        tail = gram[4 - k :]
+        return (sum(g[4 - k :] == tail for g in of) + share * p(gram, verdict, k - 1)) / (sum(g[4 - k : 3] == tail[:-1] for g in of) + share)
+
+    found = urls.ratios(table)
+    for r in found.collect():
+        assert abs(r.ratio - math.log(p(r.gram, "allow", 4) / p(r.gram, "block", 4))) < 1e-9
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 2 * urls.ORDER
+
+
 def test_url_parts_and_rules(spark):
     # Invented addresses.
     want = {

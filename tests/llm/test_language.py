@@ -25,3 +25,10 @@ def test_odd_rows(spark):
 
 def test_job_keeps_every_row(spark):
     assert language.identify_job(spark, ODD_DIR).count() == spark.read.parquet(f"{ODD_DIR}/documents.parquet").count()
+
+
+def test_numeric_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([("the cat", "en"), ("le chat", "fr")] * 20 + [("½ ² ¾ Ⅷ", None), ("9ª", None), ("der" * 1_000_000, None)], "text string, lang string")
+    found = {r.text[:9]: r for r in language.identify(docs, language.train(docs)).collect()}
+    assert (found["½ ² ¾ Ⅷ"].lang_pred, found["½ ² ¾ Ⅷ"].score) == ("und", 0.0)
+    assert found["9ª"].lang_pred != "und" and found["derderder"].lang_pred != "und"

@@ -19,6 +19,19 @@ def test_quality_of_documents_without_a_known_label(spark):
     assert len(held) > 50 and sum((scores[i] >= 0.5) == truth[i] for i in held) / len(held) > 0.95
 
 
+def test_words_of_documents_without_labels_count(spark):
+    """The metadata view teaches the text view words that no labelled document has."""
+    draw = random.Random(2)
+    text = lambda topic: " ".join(f"{topic}{draw.randrange(30)}x" for _ in range(40))
+    rows = [(i, text("ab"[i % 2]), ["good.example", "bad.example"][i % 2]) for i in range(200)]
+    rows += [(i, text("cd"[i % 2]), ["good.example", "bad.example"][i % 2]) for i in range(200, 600)]
+    rows += [(i, text("cd"[i % 2]), "new.example") for i in range(600, 640)]
+    docs = spark.createDataFrame([(*r, "en", 160) for r in rows], "doc_id long, text string, source string, lang string, n_chars long")
+    labels = docs.filter("doc_id < 200").selectExpr("doc_id", "1 - doc_id % 2 as quality")
+    scores = {r.doc_id: r.score for r in cotraining.score(docs, labels).collect()}
+    assert sum((scores[i] > 0.5) == (i % 2 == 0) for i in range(600, 640)) >= 38
+
+
 def test_quality_of_odd_rows(spark):
     rows = [(None, None, None, None, None), (1, "", "en", "s", 0), (1, "", "en", "s", 0), (2, "word " * 50, "en", "s", 250)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, score long")
