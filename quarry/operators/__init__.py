@@ -11,7 +11,8 @@ from quarry.operators.aggregates import (
     totals,
 )
 from quarry.operators.buckets import bucket
-from quarry.operators.joins import join_contained
+from quarry.operators.graphs import components, shortest_ways
+from quarry.operators.joins import join_contained, with_value_in_force
 from quarry.operators.ordering import top
 from quarry.operators.records import check_schema, conform, filter_map
 from quarry.operators.sessions import sessionize
@@ -22,6 +23,7 @@ __all__ = [
     "blank_counts",
     "bucket",
     "check_schema",
+    "components",
     "conform",
     "distinct_counts",
     "filter_map",
@@ -30,9 +32,11 @@ __all__ = [
     "pivot_sum",
     "row_shares",
     "sessionize",
+    "shortest_ways",
     "stats",
     "top",
     "totals",
     "with_group_total",
     "with_latest",
+    "with_value_in_force",
 ]

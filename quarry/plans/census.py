@@ -14,14 +14,14 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import ascii_only, whole_number
 from quarry.operators.aggregates import blank_counts, distinct_counts, pivot_sum, row_shares, stats, totals
 from quarry.operators.windows import with_group_total
-from quarry.session import fresh_name, fresh_path, read_table
+from quarry.session import fresh_name, fresh_path, read_table, stored
 from quarry.sources import files, tables
 
 CODE_COLUMNS = ("cod_distrito", "cod_dist_barrio", "cod_barrio", "cod_dist_seccion", "cod_seccion", "cod_edad_int")
@@ -199,6 +199,42 @@ def name_lengths(census: DataFrame) -> DataFrame:
     return census.withColumn("longitud", F.length("desc_distrito").cast("int"))
 
 
+def indicators(census: DataFrame) -> DataFrame:
+    """Population, foreign share, median age and dependency ratio of the city, its districts and its neighbourhoods.
+
+    The rows are read once: people per neighbourhood and age are cached while
+    the three levels are computed and stored, then released. People of unknown
+    age count only in ``population`` and ``foreign_share``. The median age is the
+    least one that half of those with a known age don't exceed. The dependency
+    ratio compares people under 15 or over 64 with the others. A ratio is NULL if
+    there is nobody to divide by.
+    """
+    people = [F.coalesce(F.col(c).cast("bigint"), F.lit(0)) for c in COUNT_COLUMNS]
+    sums = census.groupBy(*NAME_COLUMNS, F.col("cod_edad_int").alias("age")).agg(
+        F.sum(sum(people[1:], people[0])).alias("people"), F.sum(people[2] + people[3]).alias("foreigners")
+    )
+    with tables.cached(sums) as shared:
+        levels = [_level(shared, level, NAME_COLUMNS[:depth]) for depth, level in enumerate(("city", "district", "neighbourhood"))]
+        return stored(reduce(DataFrame.unionByName, levels), "census_indicators")
+
+
+def _level(sums: DataFrame, level: str, names: Sequence[str]) -> DataFrame:
+    """The indicators of each area that has the same ``names``."""
+    area = [F.lit(level).alias("level"), *(F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in NAME_COLUMNS)]
+    ages = sums.select(*area, "age", "people", "foreigners").groupBy("level", *NAME_COLUMNS, "age").agg(F.sum("people").alias("people"), F.sum("foreigners").alias("foreigners"))
+    whole = Window.partitionBy("level", *NAME_COLUMNS)
+    known = F.when(F.col("age").isNotNull(), F.col("people"))
+    half = ages.withColumn("up_to", F.sum(known).over(whole.orderBy("age"))).withColumn("known", F.sum(known).over(whole))
+    working = F.col("age").between(15, 64)
+    people = lambda which: F.sum(F.when(which, F.col("people")).otherwise(0))
+    return half.groupBy("level", *NAME_COLUMNS).agg(
+        F.sum("people").alias("population"),
+        F.try_divide(F.sum("foreigners"), F.sum("people")).alias("foreign_share"),
+        F.min(F.when((F.col("known") > 0) & (2 * F.col("up_to") >= F.col("known")) & F.col("age").isNotNull(), F.col("age"))).alias("median_age"),
+        F.try_divide(people(~working), people(working)).alias("dependency_ratio"),
+    )
+
+
 # ---------------------------------------------------------------- storage jobs
 
 
@@ -388,6 +424,10 @@ def layouts_agree_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return layouts_agree(spark, _clean_from(spark, source_dir), _job_database(spark, "census_layouts"))
 
 
+def indicators_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators(_clean_from(spark, source_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each statement reads the raw table as a view named census_raw and states
 # what the matching report returns, for comparison in tests.
@@ -495,3 +535,20 @@ LOAD_ISSUES_SQL = (
     "NOT is_header AND (" + " OR ".join(f"{c} IS NULL" for c in COLUMNS) + ") AS value_missing, n_rows > 1 AS is_repeated FROM r) "
     "SELECT * FROM f WHERE is_header OR code_unreadable OR count_unreadable OR value_missing OR is_repeated"
 )
+INDICATORS_SQL = f"""
+    WITH c AS (
+        SELECT desc_distrito AS d, desc_barrio AS b, cod_edad_int AS age, coalesce(extranjeroshombres, 0) + coalesce(extranjerosmujeres, 0) AS f,
+            coalesce(espanoleshombres, 0) + coalesce(espanolesmujeres, 0) + f AS n
+        FROM ({CLEAN_SQL})
+    ), areas AS (
+        SELECT 'city' AS level, NULL AS d, NULL AS b, age, f, n FROM c UNION ALL
+        SELECT 'district', d, NULL, age, f, n FROM c UNION ALL SELECT 'neighbourhood', d, b, age, f, n FROM c
+    ), halves AS (
+        SELECT *, sum(n) FILTER (age IS NOT NULL) OVER (PARTITION BY level, d, b ORDER BY age) AS up_to,
+            sum(n) FILTER (age IS NOT NULL) OVER (PARTITION BY level, d, b) AS known
+        FROM areas
+    )
+    SELECT level, d, b, sum(n)::BIGINT, sum(f)::DOUBLE / nullif(sum(n), 0), min(age) FILTER (known > 0 AND 2 * up_to >= known),
+        coalesce(sum(n) FILTER (age NOT BETWEEN 15 AND 64), 0)::DOUBLE / nullif(sum(n) FILTER (age BETWEEN 15 AND 64), 0)
+    FROM halves GROUP BY level, d, b
+"""

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.time import days_between
-from quarry.operators.joins import join_contained
+from quarry.operators.joins import join_contained, with_value_in_force
 from quarry.operators.windows import with_latest
 from quarry.session import read_table
 from quarry.sources import jdbc
@@ -216,6 +216,24 @@ def snapshot(
     return jdbc.snapshot(spark, url, SNAPSHOT_TABLES, properties, out_dir, num_partitions)
 
 
+def promotion_pay(titles: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Every change of title with the salary in force on that day and the raise that followed.
+
+    The old title is the latest one that began earlier, the greatest if several
+    began that day. Rows that repeat it are no change. ``raise_share`` is NULL
+    without both salaries.
+    """
+    earlier = Window.partitionBy("emp_no").orderBy(F.unix_date("from_date")).rangeBetween(Window.unboundedPreceding, -1)
+    changes = titles.select(
+        "emp_no",
+        F.col("from_date").alias("change_date"),
+        F.max(F.struct("from_date", "title")).over(earlier)["title"].alias("old_title"),
+        F.col("title").alias("new_title"),
+    ).where("old_title != new_title")
+    paid = with_value_in_force(changes, salaries, "emp_no", "change_date", "salary")
+    return paid.withColumn("raise_share", F.try_divide(F.col("next_salary") - F.col("salary"), F.col("salary")))
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
 # Each *_job(spark, tables_dir) loads the tables it needs from
 # <tables_dir>/<table>.parquet and runs the function above of the same name
@@ -253,6 +271,10 @@ def title_tenure_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return title_tenure(read_table(spark, source_dir, "titles"))
 
 
+def promotion_pay_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return promotion_pay(read_table(spark, source_dir, "titles"), read_table(spark, source_dir, "salaries"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 HISTORY_SQL = (
@@ -298,3 +320,15 @@ MONTHLY_STAFF_SQL = (
     "FROM r JOIN salaries s ON s.emp_no = r.emp_no AND s.from_date <= month AND month < s.to_date "
     "LEFT JOIN departments n ON n.dept_no = r.dept_no GROUP BY ALL"
 )
+PROMOTION_PAY_SQL = """
+    WITH changes AS (
+        SELECT t.emp_no, t.from_date AS change_date, max({'d': e.from_date, 't': e.title}).t AS old_title, t.title AS new_title
+        FROM titles t JOIN titles e ON e.emp_no = t.emp_no AND e.from_date < t.from_date GROUP BY ALL
+    ), paid AS (
+        SELECT c.*, (SELECT s.salary FROM salaries s WHERE s.emp_no = c.emp_no AND s.from_date <= change_date AND change_date < s.to_date
+                ORDER BY s.from_date DESC LIMIT 1) AS salary,
+            (SELECT s.salary FROM salaries s WHERE s.emp_no = c.emp_no AND s.from_date > change_date ORDER BY s.from_date LIMIT 1) AS next_salary
+        FROM changes c WHERE old_title <> new_title
+    )
+    SELECT *, (next_salary - salary)::DOUBLE / nullif(salary, 0) AS raise_share FROM paid
+"""

@@ -57,6 +57,17 @@ def fresh_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder below the shared root and read it back.
+
+    This fixes the rows, so that later jobs neither recompute them nor
+    depend on what a lost executor held.
+    """
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Load table ``name`` stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
