@@ -152,6 +152,8 @@ def score(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
     schema = StructType([*reduced.drop(text).schema, *(StructField(n, BinaryType()) for n in names[:2])])
     known = labels.filter(F.col(quality).isNotNull() & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias(names[4])).agg((F.avg(quality) >= 0.5).cast("int").alias(names[2]))
+    # Stored, so that Spark knows their size and doesn't shuffle the features for a few labels.
+    known = stored(known, "labels")
     n_known = known.count()
     share = min(0.25, sample / max(1, n_known))
     known = known.withColumn(names[3], F.pmod(F.xxhash64(names[4]), F.lit(1 << 20)) < share * (1 << 20))
