@@ -114,9 +114,9 @@ def spanning(label: np.ndarray, a: np.ndarray, b: np.ndarray, score: np.ndarray,
 
 
 def _candidates(sets: DataFrame, orders: range, least: int, close: int) -> DataFrame:
-    """Pairs (x, y) of neighbours in any of the sorted ``orders`` of the rows (no, root, marks) with ``least`` equal bytes and different roots.
+    """Pairs (x, y) of neighbours in any of the sorted ``orders`` of the rows (no, root, size, marks) with ``least`` equal bytes and different roots.
 
-    With ``whole``, ``y`` is the root of a group in which ``x`` has a neighbour with ``close`` equal bytes.
+    With ``whole``, ``y`` is the root of a group, at least as large as that of ``x``, in which ``x`` has a neighbour with ``close`` equal bytes.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,12 +124,12 @@ def _candidates(sets: DataFrame, orders: range, least: int, close: int) -> DataF
             marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint8).reshape(-1, WIDTH)
             for i in orders:
                 placed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(WIDTH), len(marks), [None, pa.py_buffer(np.ascontiguousarray(marks[:, PERMUTED[i]]))])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(marks), i, np.int32)), placed.cast(pa.binary()), batch.column("no"), batch.column("root")], ["place", "marks", "no", "root"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(marks), i, np.int32)), placed.cast(pa.binary()), *map(batch.column, ("no", "root", "size"))], ["place", "marks", "no", "root", "size"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(rows: pa.Table) -> pa.RecordBatch:
             marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(-1, WIDTH)
-            no, root, place = (rows[c].to_numpy() for c in ("no", "root", "place"))
+            no, root, size, place = (rows[c].to_numpy() for c in ("no", "root", "size", "place"))
             region = place.astype(np.int64)
             for i in range(PREFIX):
                 region = region << 8 | marks[:, i]
@@ -147,7 +147,9 @@ def _candidates(sets: DataFrame, orders: range, least: int, close: int) -> DataF
             _, first, group = np.unique(root, return_index=True, return_inverse=True)
             kept = spanning(first[group], a, b, equal)
             near = equal >= close
-            groups = np.unique(np.hstack([np.stack([no[x[near]], root[y[near]]]) for x, y in ((a, b), (b, a))]), axis=1)
+            x, y = a[near], b[near]
+            x, y = np.where((size[x] < size[y]) | (size[x] == size[y]) & (root[x] < root[y]), [x, y], [y, x])
+            groups = np.unique(np.stack([no[x], root[y]]), axis=1)
             a, b = no[a[kept]], no[b[kept]]
             pairs = np.hstack([np.sort(np.stack([a, b]), axis=0), groups])
             return pa.RecordBatch.from_arrays([*map(pa.array, pairs), pa.array(np.arange(pairs.shape[1]) >= len(a))], ["x", "y", "whole"])
@@ -162,7 +164,7 @@ def _candidates(sets: DataFrame, orders: range, least: int, close: int) -> DataF
         if held:
             yield found(pa.Table.from_batches(held))
 
-    placed = sets.mapInArrow(deal, "place int, marks binary, no long, root long")
+    placed = sets.mapInArrow(deal, "place int, marks binary, no long, root long, size long")
     return placed.repartitionByRange("place", "marks").sortWithinPartitions("place", "marks").mapInArrow(compare, "x long, y long, whole boolean").distinct()
 
 
@@ -201,15 +203,13 @@ def alike_sets(ones: list[np.ndarray], others: list[np.ndarray], percent: int) -
 def _links_to_groups(pairs: DataFrame, rooted: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between each text ``x`` of ``pairs`` and the group of ``y``, if any text there is alike.
 
-    Of two groups, the texts of the smaller one are compared with all of the
-    larger one. Either side is dealt out in parts, and each two parts meet in a task.
+    The texts that ask and those of the group are both dealt out in parts, and each two parts meet in a task.
     """
-    groups = rooted.groupBy("root").agg(F.count("*").alias("n"))
-    sized = rooted.select("no", "root").join(groups, "root")
-    ends = [sized.select(F.col("no").alias(c), F.col("root").alias(f"root_{c}"), F.struct("n", "root").alias(f"size_{c}")) for c in "xy"]
-    asked = pairs.join(ends[0], "x").join(ends[1], "y").filter("root_x != root_y and size_x < size_y").select(F.col("x").alias("no"), F.col("root_y").alias("group")).distinct()
+    ends = [rooted.select(F.col("no").alias(c), F.col("root").alias(f"root_{c}")) for c in "xy"]
+    asked = pairs.join(ends[0], "x").join(ends[1], "y").filter("root_x != root_y").select(F.col("x").alias("no"), F.col("root_y").alias("group")).distinct()
     asked = stored(asked, "asked")
-    parts = asked.groupBy("group").agg(F.ceil(F.count("*") / CELL).cast("int").alias("askers")).join(groups.withColumnRenamed("root", "group"), "group").select("group", "askers", F.ceil(F.col("n") / CELL).cast("int").alias("members"))
+    sizes = rooted.select(F.col("root").alias("group"), F.ceil(F.col("size") / CELL).cast("int").alias("members")).distinct()
+    parts = asked.groupBy("group").agg(F.ceil(F.count("*") / CELL).cast("int").alias("askers")).join(sizes, "group")
     part = lambda of: F.pmod(F.xxhash64("no"), F.col(of)).cast("int")
     every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
     sides = asked.join(parts, "group").select("no", "group", F.lit(True).alias("asks"), part("askers").alias("i"), every("members").alias("j"))
@@ -241,17 +241,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = signed.filter(linkable).groupBy("c", "d").agg(F.min(F.struct("id", "a", "b")).alias("first"), F.first("marks").alias("marks"))
     sets = stored(sets.withColumn("no", F.monotonically_increasing_id()), "sets")
     texts = named.filter("id is not null").select("id", text_key(F.coalesce("text", F.lit(""))).alias("key"), "text").select("id", "key.*", "text")
-    rooted = sets.withColumn("root", F.col("no"))
+    rooted = sets.withColumns({"root": F.col("no"), "size": F.lit(1).cast("long")})
     links = docs.sparkSession.createDataFrame([], "a long, b long")
 
     def grown(new: DataFrame) -> tuple[DataFrame, DataFrame]:
         both = links.union(stored(new, "links"))
-        return both, sets.join(components(both).withColumnRenamed("node", "no"), "no", "left").withColumn("root", F.coalesce("root", "no"))
+        grouped = sets.join(components(both).withColumnRenamed("node", "no"), "no", "left").withColumn("root", F.coalesce("root", "no"))
+        return both, grouped.join(grouped.groupBy("root").agg(F.count("*").alias("size")), "root")
 
     for orders in ORDERS:
         # Alike texts have at least this many equal bytes, but for one pair in some ten thousand. Whole groups are only asked for once they are known.
         close = WIDTH * (percent - 11) // 100 if orders == ORDERS[-1] else WIDTH + 1
-        pairs = stored(_candidates(rooted.select("no", "root", "marks"), orders, WIDTH * (percent - 24) // 100, close), "candidates")
+        pairs = stored(_candidates(rooted.select("no", "root", "size", "marks"), orders, WIDTH * (percent - 24) // 100, close), "candidates")
         links, rooted = grown(_confirmed(pairs.filter("not whole"), sets, texts, shingle, percent))
     links, rooted = grown(_links_to_groups(pairs.filter("whole").select("x", "y"), rooted, texts, shingle, percent))
     least = rooted.groupBy("root").agg(F.min("first.id").alias("component"))
