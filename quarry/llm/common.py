@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from quarry.session import fresh_path
+from quarry.session import stored
+
+
+__all__ = ["WordRecords", "free_name", "let", "per_worker", "stored", "text_key", "with_field"]
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -35,18 +38,6 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit("second"), text).alias("b"))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet to the shared folder and read it back.
-
-    This fixes the rows, so that later jobs neither recompute them nor
-    depend on what a lost executor held.
-    """
-    spark: SparkSession = df.sparkSession
-    path = fresh_path(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 class WordRecords(dict):
     """Words and a numpy record for each, made when a word is first seen and then remembered.
 
