@@ -27,23 +27,26 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, that with the least id; of repeated rows one.
+
+    Null texts and those without a word form one group.
+    """
     return simhash.deduplicate(docs, shingle=3, radius=3)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark; null and empty texts stay."""
     return decontamination.without_items(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and count the characters anew."""
+    """Replace personal data by placeholders and count the characters anew; null texts stay null. Repeated rows change alike."""
     clean = personal.redact(docs, *personal.train(docs))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts: a row with id, language, source and token ids for every document."""
+    """Encode the texts: a row with id, language, source and token ids for every document, repeated ones too; null texts count as empty."""
     return pieces.encode(docs.select("doc_id", "lang", "source", "text"), pieces.default_model()).drop("text")
 
 
