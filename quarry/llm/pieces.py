@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from quarry.llm.common import free_name, with_field
 from quarry.session import read_table
@@ -325,10 +326,10 @@ def _best_states(cells: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["key", "no", "a", "b", "c", "d"])
 
 
-def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids", unigram: bool = False, chunk_chars: int = 200_000) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids", chunk_chars: int = 200_000) -> DataFrame:
     """Add the column ``ids``: the piece ids of each text under a SentencePiece model.
 
-    ``model_file`` is read by the Spark driver and sent to the executors.
+    ``model_file`` is read by the Spark driver and sent to the executors; it says whether it is a byte-pair or a unigram model.
     Equal to the SentencePiece library's own ids for byte-pair models and,
     apart from paths of equal weight, for unigram models. A null text has
     null ids, an empty one an empty array. Rows keep their number and their
@@ -339,6 +340,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids
     spark = docs.sparkSession
     with open(model_file, "rb") as f:
         model = f.read()
+    unigram = ModelProto.FromString(model).trainer_spec.model_type == TrainerSpec.UNIGRAM
     longest = Vocabulary(model, unigram).longest
     if chunk_chars < 4 * longest:
         raise ValueError(f"chunk_chars must be at least {4 * longest}")

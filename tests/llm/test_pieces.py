@@ -68,7 +68,7 @@ def test_unigram_paths_have_the_best_score(spark, scratch):
     texts = ["".join(random.choices("abcde ", k=n)) for n in range(1, 150)]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     library = SentencePieceProcessor(model_file=model)
-    for row in pieces.encode(docs, model, unigram=True, chunk_chars=20).collect():
+    for row in pieces.encode(docs, model, chunk_chars=20).collect():
         score = sum(map(library.get_score, row.ids))
         assert score == pytest.approx(sum(map(library.get_score, library.encode(row.text))), abs=1e-3), row.text
         assert library.decode(row.ids) == row.text
