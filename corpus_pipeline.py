@@ -46,7 +46,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts: a row with id, language, source and token ids for every document, repeated ones too; null texts count as empty."""
+    """Encode the texts: a row with id, language, source and token ids for every document, repeated ones too; a null text has null ids."""
     return pieces.encode(docs.select("doc_id", "lang", "source", "text"), pieces.default_model()).drop("text")
 
 
