@@ -16,7 +16,7 @@ from quarry.operators.joins import join_contained, with_value_in_force
 from quarry.operators.ordering import top
 from quarry.operators.records import check_schema, conform, filter_map
 from quarry.operators.sessions import sessionize
-from quarry.operators.windows import with_group_total, with_latest
+from quarry.operators.windows import with_group_total, with_last_known, with_latest
 
 __all__ = [
     "average_all",
@@ -37,6 +37,7 @@ __all__ = [
     "top",
     "totals",
     "with_group_total",
+    "with_last_known",
     "with_latest",
     "with_value_in_force",
 ]

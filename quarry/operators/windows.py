@@ -97,3 +97,18 @@ def with_latest(
         raise ValueError(f"unknown method {method!r}")
     latest = df.groupBy(*keys).agg(*[F.max(pair).getField("v").alias(name) for name, pair in pairs.items()])
     return _attach(df, latest, keys, list(spec), True)
+
+
+def with_last_known(df: DataFrame, key: str, order: str, part: str, value: str, to: str, current: bool = True) -> DataFrame:
+    """Add ``to``: the latest non-NULL ``value`` of the same ``key`` in ``order``, of this row or an earlier one.
+
+    Without ``current`` only earlier rows count. ``part`` numbers stretches of the
+    order, such as days. Rows are sorted within a part, and the last value of each
+    part is carried to the later ones, so a key with most of the rows is spread over its parts.
+    """
+    known = F.max(F.when(F.col(value).isNotNull(), F.struct(order, value)))[value]
+    earlier = Window.partitionBy(key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    parts = df.groupBy(key, part).agg(known.alias("_last")).select(key, part, F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    within = Window.partitionBy(key, part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if current else -1)
+    found = F.coalesce(F.last(value, ignorenulls=True).over(within), F.col("_before"))
+    return df.join(parts, [key, part]).withColumn(to, found).drop("_before")
