@@ -5,7 +5,7 @@ from quarry.functions.text import (
     blank_as,
     count_blank,
     extract,
-    extract_last,
+    extract_backwards,
     whole_number,
 )
 from quarry.functions.time import date_parts, days_between, parse_timestamp, parse_yearless
@@ -17,7 +17,7 @@ __all__ = [
     "date_parts",
     "days_between",
     "extract",
-    "extract_last",
+    "extract_backwards",
     "parse_timestamp",
     "parse_yearless",
     "whole_number",

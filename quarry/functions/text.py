@@ -43,13 +43,12 @@ def extract(c: ColumnOrName, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract(_col(c), pattern, group)
 
 
-def extract_last(c: ColumnOrName, pattern: str, group: int = 1) -> Column:
-    """Capture group ``group`` of the last match of ``pattern``; '' when nothing matches.
+def extract_backwards(c: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """Capture group ``group`` of the last match; ``pattern`` is written backwards. '' when nothing matches.
 
-    Matches don't overlap: what the next one may start with belongs in a lookahead.
+    The text is read from its end, so what stands near the end is found at once.
     """
-    found = F.regexp_extract_all(_col(c), F.lit(pattern), F.lit(group))
-    return F.coalesce(F.try_element_at(found, F.lit(-1)), F.lit(""))
+    return F.reverse(F.regexp_extract(F.reverse(_col(c)), pattern, group))
 
 
 def count_blank(c: ColumnOrName) -> Column:
