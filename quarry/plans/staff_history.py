@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.files import open_together
 from quarry.streaming.runner import read_result
 
 OPEN_END = date(9999, 1, 1)
@@ -42,7 +43,8 @@ def take_snapshot(spark: SparkSession, snapshot: DataFrame, day: date, path: str
     begins = F.when(F.col("new").isNotNull(), F.struct(F.col("new").alias("of"), F.lit(day).alias("valid_from"), F.lit(OPEN_END).alias("valid_to")))
     periods = both.select("emp_no", F.explode(F.array_compact(F.when(same, F.array(goes_on)).otherwise(F.array(ends, begins)))).alias("p"))
     part = periods.select("emp_no", "p.of.*", "p.valid_from", "p.valid_to", (F.col("p.valid_to") == F.lit(OPEN_END)).alias("is_open"))
-    part.write.mode("overwrite").partitionBy("is_open").parquet(f"{path}/day={day}")
+    with open_together(spark, 2):
+        part.write.mode("overwrite").partitionBy("is_open").parquet(f"{path}/day={day}")
 
 
 def history(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quarry.operators.sessions import sessionize
@@ -82,6 +83,16 @@ def test_quarantine_plus_complete_is_everything(spark):
     assert all(r[0] for r in flags.collect())
 
 
+def test_quarantine_writes_both_folders_without_sorting(spark, scratch, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(int(spark.conf.get(setting))), write(*a, **k))[1])
+    lines = spark.createDataFrame([("junk",), ('h - - [01/Jul/1995:00:00:01 -0400] "GET / HTTP/1.0" 200 5',)], "value string")
+    assert [r.value for r in logs.quarantine(spark, lines, f"{scratch}/quarantine").collect()] == ["junk"]
+    assert seen == [2] and spark.conf.get(setting) == before
+    assert spark.read.parquet(f"{scratch}/quarantine/quarantined=false").count() == 1
+
+
 def test_peek_returns_input_lines(spark):
     lines = spark.read.parquet(f"{ODD_DIR}/access_log.parquet")
     got = [r[0] for r in logs.peek_job(spark, ODD_DIR).collect()]
