@@ -10,7 +10,6 @@ over its words, so a worker computes each distinct word only once.
 from __future__ import annotations
 
 import re
-import sys
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -27,15 +26,25 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from quarry.llm.common import WordRecords, per_worker
 from quarry.session import read_table
 
-#: Signs such as ½, ² and Ⅷ, which patterns count among the characters of words although they are no letters.
-NUMERIC = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-WORD = re.compile(rf"[^\W_{NUMERIC}]+")
+WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 18
 UNKNOWN = "und"
 #: Added to the number of n-grams in a text, so that a few words give weaker scores than many.
 DOUBT = 50
 
 
+def letter_words(text: str) -> list[str]:
+    """The unbroken runs of letters in a text, in lower case.
+
+    Patterns count signs such as ½, ² and Ⅷ among the characters of words
+    although they are no letters. Only where a text has some are they cut out.
+    """
+    words = WORD.findall(text.lower())
+    if words and not "".join(words).isalpha():
+        return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+    return words
+
+
 def features(word: str) -> list[int]:
     """The numbers of a word's n-grams, its start and end marked."""
     word = f" {word} "
@@ -70,7 +79,7 @@ class Model:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, text in zip(batch.column(0), batch.column(1)):
-            words = Counter(WORD.findall(text.as_py().lower()))
+            words = Counter(letter_words(text.as_py()))
             found: Counter[int] = Counter()
             for word, n in words.items():
                 for f in features(word):
@@ -144,7 +153,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text", lang: str = "lan
         for batch in batches:
             found = []
             for value in batch.column(batch.schema.get_field_index(text)):
-                letters = WORD.findall((value.as_py() or "").lower())
+                letters = letter_words(value.as_py() or "")
                 if not letters or not m.languages:
                     found.append((UNKNOWN, 0.0))
                     continue
