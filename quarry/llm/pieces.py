@@ -30,7 +30,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from quarry.llm.common import free_name, with_field
@@ -213,9 +213,6 @@ class Vocabulary(dict):
             return np.frombuffer(b"".join(map(self.after_space.__getitem__, text[1:].split(SPACE))), np.int32)
         return np.frombuffer(b"".join(map(self.__getitem__, self.words.findall(text))), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
-
     # Chunks: ``text`` is a chunk with some characters before and after it, which begins at ``first`` and ends at ``last``.
 
     def covering(self, text: str, at: int) -> list[tuple[int, int]]:
@@ -402,19 +399,16 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids
 
 
 def decode(docs: DataFrame, model_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """Add the column ``text``: what the piece ids spell; null for null ids. An earlier column of that name is replaced."""
-    with open(model_file, "rb") as f:
-        sent = docs.sparkSession.sparkContext.broadcast(f.read())
-    docs = docs.drop(text)
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v = vocabulary(sent.value, False)
-        for batch in batches:
-            column = batch.column(batch.schema.get_field_index(ids))
-            texts = pa.array([v.decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else None for x in column], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, text])
+    """Add the column ``text``: what the piece ids spell; null for null ids. An earlier column of that name is replaced.
 
-    return docs.mapInArrow(spell, with_field(docs, text, StringType()))
+    Spark's own functions do it, so that no further Python worker holds the texts and their ids.
+    """
+    with open(model_file, "rb") as f:
+        raw = Vocabulary(f.read()).raw
+    # Some pieces are single bytes of a character, so all are joined as hexadecimal digits.
+    pieces = F.split(F.lit(",".join(piece.hex() for piece in raw)), ",", -1)
+    spelt = F.make_valid_utf8(F.unhex(F.array_join(F.transform(ids, lambda i: pieces[i]), "")).cast("string"))
+    return docs.withColumn(text, F.regexp_replace(spelt, "^ ", ""))
 
 
 def default_model() -> str:

@@ -46,6 +46,14 @@ def test_decoding_restores_the_text(spark, model):
     assert back.filter(~back.text.eqNullSafe(back.decoded)).count() == 0
 
 
+def test_decoding_needs_no_python_worker(spark, model):
+    library = SentencePieceProcessor(model_file=model)
+    rows = [(library.encode("a é 字"),), ([],), (None,)]
+    back = pieces.decode(spark.createDataFrame(rows, "ids array<int>"), model)
+    assert [r.decoded for r in back.collect()] == ["a é 字", "", None]
+    assert "MapInArrow" not in back._jdf.queryExecution().executedPlan().toString()
+
+
 def unigram_model(path):
     """A small unigram vocabulary written by hand."""
     m = sentencepiece_model_pb2.ModelProto()
