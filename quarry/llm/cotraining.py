@@ -24,10 +24,32 @@ from quarry.session import read_table
 
 BYTES = {"upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "symbol": b"#*$%&|<>{}[]=_~^\\", "mark": b"!?", "digit": b"0123456789", "stop": b".,;:"}
 OF_BYTE = np.array([[b in signs for signs in BYTES.values()] for b in range(256)], float)
-#: Numbered features of each kind: steps of a text's measures, words, and values of the metadata. Each takes two bytes.
+#: Numbered features of each kind: steps of a text's measures, words, and values of the metadata. 65,536 at most in all.
 SHAPES, WORDS, PAGES = 512, 48_640, 16_384
 STEPS = 32
 KINDS = np.cumsum([0, SHAPES, WORDS, PAGES])
+#: Features are kept as distances from one number to the next, most of which fit one byte. A byte under ``NEAR`` ends a distance; before it, others add up to ``FAR`` times ``NEAR`` each.
+NEAR, FAR = 192, 63
+ADDED = np.array([b if b < NEAR else (b - NEAR + 1) * NEAR for b in range(256)], np.uint16)
+#: The bytes of every distance, filled up with 255.
+_far = np.clip(np.arange(65_536)[:, None] // NEAR - FAR * np.arange(6), 0, FAR)
+DISTANCES = np.column_stack([np.where(_far > 0, NEAR - 1 + _far, 255), np.arange(65_536) % NEAR]).astype(np.uint8)
+
+
+def packed(numbers: list[int]) -> bytes:
+    """Numbers below 65,536 in few bytes if they ascend; from a larger to a smaller one the distance leads past 65,535 to 0."""
+    flat = np.array([0, *numbers], np.uint16)
+    found = DISTANCES[flat[1:] - flat[:-1]].ravel()
+    return found[found < 255].tobytes()
+
+
+def unpacked(features: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all of ``features``, one after another, and how many each of them has."""
+    data, lengths = np.frombuffer(b"".join(features), np.uint8), np.fromiter(map(len, features), int)
+    stops, ends = np.append(0, np.cumsum(lengths)), data < NEAR
+    total = np.append(np.uint16(0), np.cumsum(ADDED[data], dtype=np.uint16))
+    numbers = total[1:] - np.repeat(total[stops[:-1]], lengths)
+    return numbers[ends], np.diff(np.append(0, np.cumsum(ends))[stops])
 
 
 def shape_features(words: list[bytes], data: bytes) -> list[int]:
@@ -44,16 +66,16 @@ def text_features(text: str | None) -> bytes:
     data = (text or "").encode(errors="replace")
     words = data.split()
     if not words:
-        return np.array([SHAPES - 1], np.uint16).tobytes()
+        return packed([SHAPES - 1])
     different = {*data.lower().split()}
     seen = {crc32(w) % WORDS + SHAPES for w in different}
-    return np.array([*shape_features(words, data), *sorted(seen)], np.uint16).tobytes()
+    return packed([*shape_features(words, data), *sorted(seen)])
 
 
 def page_features(source: str | None, lang: str | None, n_chars: int | None) -> bytes:
     """The numbers of a page's features: its source, its language and its length's order of magnitude."""
     named = [f"source {source}", f"lang {lang}", f"length {int(np.log2(max(1, n_chars or 0)))}"]
-    return np.array([KINDS[2] + crc32(x.encode(errors="replace")) % PAGES for x in named], np.uint16).tobytes()
+    return packed([SHAPES + WORDS + crc32(x.encode(errors="replace")) % PAGES for x in named])
 
 
 @dataclass
@@ -63,18 +85,16 @@ class View:
     weights: np.ndarray
     scale: np.ndarray
 
-    def sums(self, features: list[bytes]) -> np.ndarray:
+    def sums(self, flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """For each document 1, then per kind of feature the weights' sum; for words their mean, as texts differ in length."""
-        sizes = np.array([len(f) // 2 for f in features])
-        flat = np.frombuffer(b"".join(features), np.uint16)
-        row = np.repeat(np.arange(len(features)), sizes)
+        row = np.repeat(np.arange(len(sizes)), sizes)
         kind = np.searchsorted(KINDS, flat, side="right") - 1
-        found = np.bincount(row * 3 + kind, self.weights[flat], 3 * len(features)).reshape(-1, 3)
-        found[:, 1] /= np.maximum(1, np.bincount(row, kind == 1, len(features)) / 20)
-        return np.hstack([np.ones((len(features), 1)), found])
+        found = np.bincount(row * 3 + kind, self.weights[flat], 3 * len(sizes)).reshape(-1, 3)
+        found[:, 1] /= np.maximum(1, np.bincount(row, kind == 1, len(sizes)) / 20)
+        return np.hstack([np.ones((len(sizes), 1)), found])
 
-    def margin(self, features: list[bytes]) -> np.ndarray:
-        return self.sums(features) @ self.scale
+    def margin(self, flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return self.sums(flat, sizes) @ self.scale
 
 
 def _newton(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
@@ -90,43 +110,42 @@ def fitted(counts: np.ndarray, documents: np.ndarray, features: list[bytes], goo
     shares = (counts + 1.0) / (documents[:, None] + 2.0)
     view = View(np.log(shares[1]) - np.log(shares[0]), np.zeros(4))
     view.weights[counts.sum(0) == 0] = 0.0
-    view.scale = _newton(view.sums(features), good, 0.1)
+    view.scale = _newton(view.sums(*unpacked(features)), good, 0.1)
     return view
 
 
 def _count(rows: DataFrame, columns: tuple[str, str], truth: str, apart: str, views: list[View] | None, sure: float) -> tuple[np.ndarray, np.ndarray]:
-    """For both views: how many bad and good documents have each feature, and how many there are.
+    """How many bad and good documents have each feature, and for both views how many there are.
 
     A document without a label counts for a view if the other one is ``sure`` of it.
     """
     sent = rows.sparkSession.sparkContext.broadcast(views)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        limit, sums, whole = np.log(sure / (1 - sure)), np.zeros((2, 2, KINDS[-1]), np.int64), np.zeros((2, 2), np.int64)
+        limit, sums = np.log(sure / (1 - sure)), np.zeros((2, KINDS[-1] + 2), np.int64)
         for batch in batches:
             known = batch.column(truth).fill_null(-1).to_numpy(zero_copy_only=False)
-            features = [batch.column(c).to_pylist() for c in columns]
+            features = [unpacked(batch.column(c).to_pylist()) for c in columns]
             for k in (0, 1):
                 label = known.copy()
                 if sent.value and batch.num_rows:
-                    margin = sent.value[1 - k].margin(features[1 - k])
+                    margin = sent.value[1 - k].margin(*features[1 - k])
                     label = np.where(known >= 0, known, np.where(margin > limit, 1, np.where(margin < -limit, 0, -1)))
                 label[batch.column(apart).to_numpy(zero_copy_only=False)] = -1
+                flat, sizes = features[k]
+                of_feature = np.repeat(label, sizes)
                 for good in (0, 1):
-                    at = np.flatnonzero(label == good)
-                    sums[k, good] += np.bincount(np.frombuffer(b"".join(features[k][i] for i in at), np.uint16), minlength=KINDS[-1])
-                    whole[k, good] += len(at)
-        view, good, feature = np.nonzero(sums)
-        # The number of documents stands after the last feature.
-        ends = np.indices((2, 2)).reshape(2, -1)
-        columns_ = np.append(view, ends[0]), np.append(good, ends[1]), np.append(feature, [KINDS[-1]] * 4), np.append(sums[view, good, feature], whole.ravel())
-        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns_], ["view", "good", "feature", "n"])
-
-    found = rows.select(*columns, truth, apart).mapInArrow(count, "view long, good long, feature long, n long")
-    table = found.groupBy("view", "good", "feature").agg(F.sum("n").alias("n")).toArrow()
-    sums = np.zeros((2, 2, KINDS[-1] + 1), np.int64)
-    sums[tuple(table[c].to_numpy() for c in ("view", "good", "feature"))] = table["n"].to_numpy()
-    return sums[:, :, :-1], sums[:, :, -1]
+                    sums[good, :-2] += np.bincount(flat[of_feature == good], minlength=KINDS[-1])
+                    # The views' numbers of documents stand after the last feature.
+                    sums[good, k - 2] += np.count_nonzero(label == good)
+        feature = np.flatnonzero(sums.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (feature, *sums[:, feature])], ["feature", "bad", "good"])
+
+    found = rows.select(*columns, truth, apart).mapInArrow(count, "feature long, bad long, good long")
+    table = found.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
+    sums = np.zeros((2, KINDS[-1] + 2), np.int64)
+    sums[:, table["feature"].to_numpy()] = [table[c].to_numpy() for c in ("bad", "good")]
+    return sums[:, :-2], sums[:, -2:].T
 
 
 def score(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", metadata: tuple[str, str, str] = ("source", "lang", "n_chars"), quality: str = "quality", sample: int = 6000, rounds: int = 3, sure: float = 0.97, to: str = "score") -> DataFrame:
@@ -169,7 +188,7 @@ def score(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         counts, documents = _count(rows, tuple(names[:2]), names[2], names[3], views, sure)
         if not documents.all():
             return clean.withColumn(to, F.lit(0.5))
-        views = [fitted(c, n, held[name].to_pylist(), good) for c, n, name in zip(counts, documents, names)]
+        views = [fitted(counts, n, held[name].to_pylist(), good) for n, name in zip(documents, names)]
     prior = np.log((good.sum() + 1) / (len(good) - good.sum() + 1))
     sent = docs.sparkSession.sparkContext.broadcast((views, prior))
 
@@ -178,7 +197,7 @@ def score(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         for batch in batches:
             if batch.num_rows:
                 get = lambda name: batch.column(batch.schema.get_field_index(name))
-                odds = content.margin(get(names[0]).to_pylist()) + page.margin(get(names[1]).to_pylist()) - prior
+                odds = content.margin(*unpacked(get(names[0]).to_pylist())) + page.margin(*unpacked(get(names[1]).to_pylist())) - prior
                 kept = [n for n in batch.schema.names if n not in (*names[:4], to)]
                 yield pa.RecordBatch.from_arrays([*map(get, kept), pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))], [*kept, to])
 

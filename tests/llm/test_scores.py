@@ -32,6 +32,18 @@ def test_words_of_documents_without_labels_count(spark):
     assert sum((scores[i] > 0.5) == (i % 2 == 0) for i in range(600, 640)) >= 38
 
 
+def test_features_take_few_bytes():
+    draw = random.Random(3)
+    texts = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(n)) for n in (400, 1, 30, 400)] + ["", None]
+    packed = [cotraining.text_features(t) for t in texts]
+    numbers, sizes = cotraining.unpacked(packed)
+    assert len(packed[0]) < 1.5 * sizes[0] and sizes[0] > 390
+    assert all((np.diff(own.astype(int)) > 0).all() for own in np.split(numbers, np.cumsum(sizes)[:-1]))
+    odd = [[0, 65_535, 0, 0, 12_287, 12_288, 191, 192, 65_535], [], [7]]
+    numbers, sizes = cotraining.unpacked([cotraining.packed(x) for x in odd])
+    assert (numbers.tolist(), sizes.tolist()) == (sum(odd, []), [9, 0, 1])
+
+
 def test_quality_of_odd_rows(spark):
     rows = [(None, None, None, None, None), (1, "", "en", "s", 0), (1, "", "en", "s", 0), (2, "word " * 50, "en", "s", 250)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, score long")
