@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 
@@ -146,3 +147,13 @@ def test_stored_log_records_prune_by_day(spark):
     stored = spark.read.parquet(path)
     plan = physical(stored.where(F.col("day") == F.lit("2024-07-04").cast("date")).groupBy("status").count())
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_error_bursts_move_the_log_lines_once(spark, scratch):
+    rows = [("h", datetime(2024, 7, 1), 404, "/a"), ("h", datetime(2024, 7, 1), 200, "/b")]
+    path = f"{scratch}/records"
+    files.write(spark.createDataFrame(rows, "host string, date timestamp, status int, resource string"), path)
+    found = logs.error_bursts(files.read_parquet(spark, path))
+    found.collect()
+    plan = physical(found).partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
