hr_monthly_staff: shuffle periods instead of months

Symptom: hr_monthly_staff wrote 132 MB of shuffle data for 0.4 million rows of staff periods.
Evidence: every title and salary period became a row for each of its months before the join, 3.5 million rows on each side, and the titles' rows were shuffled twice.
Fix: each table goes to its employees once, as periods. Headcount and payroll are added where a period begins and taken off where it ends; only the totals per department and title are spread over the months.
Effect: at 1 GB of input CPU 389 -> 168 s, shuffle 1.69 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 638 -> 192 MB; at 6 GB of input CPU 1624 -> 277 s, shuffle 6.32 -> 0.39 GB, spill 4.39 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 60 -> 11 s, peak JVM execution memory of a task 2747 -> 512 MB; with hot keys, at 1 GB of input CPU 410 -> 171 s, shuffle 1.69 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 638 -> 192 MB.

@@ -10,9 +10,9 @@ values are found by one aggregation per employee and joined back.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.time import days_between
@@ -126,35 +126,80 @@ def department_salaries(dept_emp: DataFrame, departments: DataFrame, salaries: D
     )
 
 
+def _changes(periods: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """What each period adds to ``values`` at its ``start`` and takes off at its ``stop``, the first day without it."""
+
+    def change(day: str, sign: int) -> Column:
+        return F.struct(F.col(day).alias("start"), *[(sign * F.col(v)).alias(v) for v in values])
+
+    return periods.select(*keys, F.inline(F.array(change("start", 1), change("stop", -1))))
+
+
+def _in_force(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the totals of ``values`` from each day with changes to the next, where ``n`` periods are in force.
+
+    Totals hold all changes of a day. Of several changes on one day, only the
+    last reaches to another day, so one row is left.
+    """
+    along = Window.partitionBy(*keys).orderBy("start")
+    totals = [F.sum(v).over(along).alias(v) for v in values]
+    return changes.select(*keys, "start", F.lead("start").over(along).alias("stop"), *totals).where("n > 0 and start < stop")
+
+
 def monthly_staff(dept_emp: DataFrame, departments: DataFrame, titles: DataFrame, salaries: DataFrame) -> DataFrame:
     """Headcount and payroll per department and title on the first day of every month.
 
     A period holds its first day but not its last. The months reach from the
     earliest to the latest start of a salary. An employee counts once per
     department and title held on the day, each salary row of the day once.
+
+    Rows are shuffled once, by employee, as periods. Only the totals per
+    department and title are spread over their months.
     """
     first, last = salaries.agg(F.min("from_date"), F.max("from_date")).first()
 
-    def monthly(df: DataFrame, *values: str) -> DataFrame:
-        """A row for each first day of a month that lies in a row's period."""
-        month_from = lambda day: F.add_months(F.trunc(F.date_sub(day, 1), "month"), 1)
-        low = month_from(F.greatest("from_date", F.lit(first).cast("date")))
-        high = F.trunc(F.least(F.date_sub("to_date", 1), F.lit(last).cast("date")), "month")
-        months = F.when(low <= high, F.sequence(low, high, F.expr("interval 1 month")))
-        return df.select("emp_no", *values, F.explode(months).alias("month"))
+    def monthly(df: DataFrame, *values: str | Column) -> DataFrame:
+        """Each period from the first month whose first day it holds to the month after the last one."""
+        month_after = lambda day: F.add_months(F.trunc(day, "month"), 1)
+        start = month_after(F.date_sub(F.greatest("from_date", F.lit(first).cast("date")), 1))
+        stop = month_after(F.least(F.date_sub("to_date", 1), F.lit(last).cast("date")))
+        return df.select("emp_no", *values, start.alias("start"), stop.alias("stop"), F.lit(1).alias("n")).where("start < stop")
 
     dept = dept_emp.select("emp_no", "dept_no", F.col("from_date").alias("dept_from"), F.col("to_date").alias("dept_to"))
-    both = titles.join(dept, "emp_no").select(
+    both = titles.repartition("emp_no").join(dept.repartition("emp_no"), "emp_no").select(
         "emp_no",
         "dept_no",
         "title",
         F.greatest("from_date", "dept_from").alias("from_date"),
         F.least("to_date", "dept_to").alias("to_date"),
     )
-    roles = monthly(both, "dept_no", "title").distinct()
-    pay = monthly(salaries, "salary").groupBy("emp_no", "month").agg(F.sum("salary").alias("salary"))
-    staff = roles.join(pay, ["emp_no", "month"]).groupBy("month", "dept_no", "title")
-    counts = staff.agg(F.count(F.lit(1)).alias("n_employees"), F.sum("salary").cast("bigint").alias("payroll"))
+    role = ["emp_no", "dept_no", "title"]
+    roles = _in_force(_changes(monthly(both, "dept_no", "title"), role, ["n"]), role, ["n"])
+
+    # Missing salaries are counted apart, as a payroll of nothing else is NULL.
+    amounts = [F.coalesce("salary", F.lit(0)).alias("salary"), F.col("salary").isNotNull().cast("int").alias("n_paid")]
+    sums = ["n", "n_paid", "salary"]
+    pay = _in_force(_changes(monthly(salaries.repartition("emp_no"), *amounts), ["emp_no"], sums), ["emp_no"], sums)
+    pay = pay.select("emp_no", F.col("start").alias("paid_from"), F.col("stop").alias("paid_to"), "n_paid", "salary")
+
+    staff = roles.join(pay, "emp_no").select(
+        "dept_no",
+        "title",
+        F.greatest("start", "paid_from").alias("start"),
+        F.least("stop", "paid_to").alias("stop"),
+        F.lit(1).alias("n"),
+        "n_paid",
+        "salary",
+    )
+    group = ["dept_no", "title"]
+    changes = _changes(staff.where("start < stop"), group, sums).groupBy(*group, "start").agg(*[F.sum(v).alias(v) for v in sums])
+    counts = _in_force(changes, group, sums).select(
+        F.explode(F.sequence("start", F.add_months("stop", -1), F.expr("interval 1 month"))).alias("month"),
+        "dept_no",
+        "title",
+        F.col("n").alias("n_employees"),
+        F.when(F.col("n_paid") > 0, F.col("salary")).cast("bigint").alias("payroll"),
+    )
     named = counts.join(departments.select("dept_no", "dept_name"), "dept_no", "left")
     return named.select("month", "dept_no", "dept_name", "title", "n_employees", "payroll")
 

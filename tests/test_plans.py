@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime
 
 import pytest
@@ -157,3 +158,9 @@ def test_error_bursts_move_the_log_lines_once(spark, scratch):
     found.collect()
     plan = physical(found).partition("Initial Plan")[0]
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
+def test_monthly_staff_shuffles_periods_not_months(spark):
+    plan = physical(hr.monthly_staff_job(spark, SMALL_DIR))
+    by_employee = re.findall(r"hashpartitioning\((emp_no#[^)]*)\)", plan)
+    assert by_employee and not [keys for keys in by_employee if keys.count("#") > 1]
